@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import fold
+from fundlake.operators import analytics as AN
 from fundlake.operators import capital as C
+from fundlake.operators import graph as G
 from fundlake.operators import income as I
 from fundlake.operators import listings as L
 from fundlake.operators import quotes as Q
 from fundlake.operators import resolution as R
+from fundlake.plans import daily as D
 from fundlake.plans.annual import ANNUAL_FLOOR, AS_OF_YEAR, AnnualPlan
+from fundlake.session import run_folder
 from fundlake.sources import archives as A
 from fundlake.sources import feeds as FD
 from fundlake.sources import html as H
@@ -38,23 +42,16 @@ def feed_errors(spark: SparkSession, folder: str) -> DataFrame:
     return FD.feed_errors(Landed(spark, folder).name_feeds)
 
 
-def _quote_inputs(spark: SparkSession, folder: str):
-    t = Landed(spark, folder)
-    pages = t.screener_pages
-    return H.screener_table_rows(pages), Q.page_meta(pages), FD.feed_names(t.name_feeds)
-
-
 def stock_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.stock_quotes(*_quote_inputs(spark, folder))
+    return AnnualPlan(spark, folder).stock_quotes
 
 
 def fund_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.fund_quotes(*_quote_inputs(spark, folder))
+    return AnnualPlan(spark, folder).fund_quotes
 
 
 def quote_history(spark: SparkSession, folder: str) -> DataFrame:
-    rows, meta, names = _quote_inputs(spark, folder)
-    return Q.quote_history(Q.stock_quotes(rows, meta, names), Q.fund_quotes(rows, meta, names))
+    return AnnualPlan(spark, folder).quote_history
 
 
 def active_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,3 +189,117 @@ def annual_publish_gate(spark: SparkSession, folder: str, floor: int = ANNUAL_FL
 
 def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     return AnnualPlan(spark, folder).coverage
+
+
+# ---------------------------------------------------------------- monitoring and analysis
+
+def _parsed(spark: SparkSession, folder: str):
+    pages = Landed(spark, folder).screener_pages
+    return H.parse_pages(pages), Q.page_meta(pages)
+
+
+def page_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.page_errors(*_parsed(spark, folder))
+
+
+def locale_number_typing(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.locale_number_typing(H.screener_table_rows(Landed(spark, folder).screener_pages))
+
+
+def capture_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.capture_completeness(*_parsed(spark, folder))
+
+
+def late_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.late_pages(Q.page_meta(Landed(spark, folder).screener_pages))
+
+
+def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.approx_distinct_tickers(*_parsed(spark, folder))
+
+
+def quote_publish_gate(spark: SparkSession, folder: str, stock_floor: int = D.STOCK_FLOOR,
+                       fund_floor: int = D.FUND_FLOOR) -> DataFrame:
+    plan = AnnualPlan(spark, folder)
+    return D.quote_publish_gate(plan.page_meta, plan.stock_quotes, plan.fund_quotes, stock_floor, fund_floor)
+
+
+def daily_quote_refresh(spark: SparkSession, folder: str, stock_floor: int = D.STOCK_FLOOR,
+                        fund_floor: int = D.FUND_FLOOR, target: str | None = None) -> DataFrame:
+    """Runs the daily job into `target` (a fresh run folder by default) and returns its status table."""
+    plan = AnnualPlan(spark, folder)
+    target = target or run_folder(spark, "daily")
+    return D.run_daily(spark, plan.stock_quotes, plan.fund_quotes, plan.page_meta, target, stock_floor, fund_floor)
+
+
+def quotes_snapshot_export(spark: SparkSession, folder: str, stock_floor: int = D.STOCK_FLOOR,
+                           fund_floor: int = D.FUND_FLOOR) -> DataFrame:
+    plan = AnnualPlan(spark, folder)
+    status = D.refresh_status(plan.page_meta, plan.stock_quotes, plan.fund_quotes, stock_floor, fund_floor)
+    return D.export_rows(plan.stock_quotes, plan.fund_quotes, status.where("passed").select("capture_date"))
+
+
+def top_liquidity(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.top_k(AnnualPlan(spark, folder).stock_quotes, ["capture_date"], "liquidity")
+
+
+def top_dividend_yield(spark: SparkSession, folder: str) -> DataFrame:
+    history = AnnualPlan(spark, folder).quote_history
+    return AN.top_k(history, ["capture_date", "kind"], "dividend_yield")
+
+
+def fund_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.fund_segment_summary(AnnualPlan(spark, folder).fund_quotes)
+
+
+def price_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.price_returns(AnnualPlan(spark, folder).quote_history)
+
+
+def approx_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    q = AN.approx_quantiles(AnnualPlan(spark, folder).quote_history, ["capture_date", "kind"], "dividend_yield",
+                            [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    return q.drop("n")
+
+
+def delisting_candidates(spark: SparkSession, folder: str, days: int = 20) -> DataFrame:
+    plan = AnnualPlan(spark, folder)
+    return AN.delisting_candidates(plan.stock_rows, plan.page_meta, plan.stock_quotes, days)
+
+
+def approx_income_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    q = AN.approx_quantiles(AnnualPlan(spark, folder).net_income, ["year"], "value", [0.1, 0.5, 0.9],
+                            ["q10", "q50", "q90"])
+    return q.select(F.col("year").cast("int"), F.col("n").cast("long"), "q10", "q50", "q90")
+
+
+def filing_eps_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.filing_eps_by_year(AnnualPlan(spark, folder).fundamentals)
+
+
+def earnings_growth_5y(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.earnings_growth(AnnualPlan(spark, folder).net_income)
+
+
+def income_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.income_yoy_change(AnnualPlan(spark, folder).net_income)
+
+
+def filing_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    plan = AnnualPlan(spark, folder)
+    return AN.filing_valuation(plan.fundamentals, plan.latest_stocks)
+
+
+def screener_vs_filing_eps(spark: SparkSession, folder: str) -> DataFrame:
+    plan = AnnualPlan(spark, folder)
+    return AN.screener_vs_filing_eps(plan.latest_stocks, AN.filing_eps_by_year(plan.fundamentals))
+
+
+def issuer_components(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return G.issuer_components(t.listing_rows, t.ticker_aliases)
+
+
+def alias_closure(spark: SparkSession, folder: str) -> DataFrame:
+    plan = AnnualPlan(spark, folder)
+    return G.alias_closure(plan.t.ticker_aliases, plan.merged_listings)

@@ -113,3 +113,62 @@ def capital_anomalies(parsed: DataFrame) -> DataFrame:
         .select("cnpj", F.lit("bad_version").alias("issue"))
     )
     return invalid.unionByName(above).unionByName(bad).distinct()
+
+
+# Reference SQL (DuckDB) of company_currency_scale.
+COMPANY_CURRENCY_SCALE_SQL = r"""
+WITH files AS (
+  SELECT arg_min(source_file, member_no) AS source_file,
+         CAST(regexp_extract(archive, '(\d{4})\.zip$', 1) AS INT) AS year, 0 AS rank
+  FROM archive_members WHERE archive LIKE 'dfp_%' AND contains(lower(member), 'dre_con') GROUP BY archive
+  UNION ALL
+  SELECT arg_min(source_file, member_no), CAST(regexp_extract(archive, '(\d{4})\.zip$', 1) AS INT), 1
+  FROM archive_members WHERE archive LIKE 'dfp_%' AND contains(lower(member), 'dre_ind') GROUP BY archive
+), x AS (
+  SELECT f.year, regexp_replace(l.cnpj_cia, '^\s+|\s+$', '', 'g') AS cnpj, f.rank, l.row_no,
+         CASE upper(regexp_replace(l.escala_moeda, '^\s+|\s+$', '', 'g'))
+           WHEN 'MIL' THEN 1000.0 WHEN 'UNIDADE' THEN 1.0 END AS m
+  FROM statement_lines l JOIN files f USING (source_file)
+)
+SELECT year, cnpj, arg_min(m, (rank, row_no)) AS multiplier
+FROM x WHERE m IS NOT NULL AND cnpj IS NOT NULL GROUP BY year, cnpj
+"""
+
+# Reference SQL (DuckDB) of share_capital for as_of_year 2026.
+SHARE_CAPITAL_SQL = f"""
+WITH yr AS (
+  SELECT max(y) AS year FROM (
+    SELECT CAST(regexp_extract(archive, '(\\d{{4}})\\.zip$', 1) AS INT) AS y FROM archive_members
+    WHERE archive LIKE 'dfp_%') WHERE y IN (2024, 2025)
+), f AS (
+  SELECT arg_min(source_file, member_no) AS source_file, arg_min(lower(header), member_no) AS header,
+         CAST(regexp_extract(archive, '(\\d{{4}})\\.zip$', 1) AS INT) AS year
+  FROM archive_members WHERE archive LIKE 'dfp_%' AND contains(lower(member), 'composicao_capital')
+  GROUP BY archive
+), cf AS (SELECT f.* FROM f JOIN yr USING (year)),
+sc AS ({COMPANY_CURRENCY_SCALE_SQL}),
+r AS (
+  SELECT c.row_no, regexp_replace(c.cnpj_cia, '^\\s+|\\s+$', '', 'g') AS cnpj, cf.year,
+         contains(cf.header, 'qt_acao_total_cap_integr') AS has_total,
+         c.versao, c.qt_acao_total_cap_integr AS t, c.qt_acao_ordin_cap_integr AS o,
+         c.qt_acao_pref_cap_integr AS p, c.qt_acao_total_tesouro AS tr
+  FROM capital_rows c JOIN cf USING (source_file)
+), n AS (
+  SELECT r.row_no, r.cnpj, r.year, r.has_total,
+    coalesce(CASE WHEN regexp_full_match(trim(versao), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+                  THEN CAST(trim(versao) AS DOUBLE) END, 0) AS v,
+    coalesce(sc.multiplier, 1000.0) AS m,
+    CASE WHEN regexp_full_match(trim(t), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(t) AS DOUBLE) END AS t,
+    CASE WHEN regexp_full_match(trim(o), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(o) AS DOUBLE) END AS o,
+    CASE WHEN regexp_full_match(trim(p), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(p) AS DOUBLE) END AS p,
+    CASE WHEN regexp_full_match(trim(tr), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(tr) AS DOUBLE) END AS tr
+  FROM r LEFT JOIN sc ON sc.year = r.year AND sc.cnpj = r.cnpj
+), latest AS (
+  SELECT cnpj, arg_max_null(row(has_total, t * m, o * m, p * m, tr * m, year), (v, row_no)) AS x
+  FROM n GROUP BY cnpj
+), vals AS (
+  SELECT cnpj, CASE WHEN x[1] THEN x[2] ELSE x[3] + x[4] END AS total, coalesce(x[5], 0.0) AS treasury, x[6] AS year
+  FROM latest
+)
+SELECT cnpj, total, treasury, year FROM vals WHERE coalesce(cnpj, '') <> '' AND total > 0
+"""

@@ -153,3 +153,60 @@ def duplicate_statement_lines(lines: DataFrame) -> DataFrame:
         "source_file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("landed_twice"),
         F.col("repeated_lines").cast("long"),
     )
+
+
+# Reference SQL (DuckDB) of scaled_statement_lines for as_of_year 2026 (closed years 2021-2025).
+SCALED_STATEMENT_LINES_SQL = r"""
+WITH files AS (
+  SELECT arg_min(source_file, member_no) AS source_file,
+         CAST(regexp_extract(archive, '(\d{4})\.zip$', 1) AS INT) AS year, 'con' AS scope
+  FROM archive_members WHERE archive LIKE 'dfp_%' AND contains(lower(member), 'dre_con') GROUP BY archive
+  UNION ALL
+  SELECT arg_min(source_file, member_no), CAST(regexp_extract(archive, '(\d{4})\.zip$', 1) AS INT), 'ind'
+  FROM archive_members WHERE archive LIKE 'dfp_%' AND contains(lower(member), 'dre_ind') GROUP BY archive
+), l AS (
+  SELECT DISTINCT ON (source_file, row_no) * FROM statement_lines
+), t AS (
+  SELECT l.source_file, l.row_no, f.year, f.scope,
+         regexp_replace(cnpj_cia, '^\s+|\s+$', '', 'g') AS cnpj,
+         regexp_replace(cd_conta, '^\s+|\s+$', '', 'g') AS code,
+         coalesce(lower(regexp_replace(regexp_replace(strip_accents(replace(replace(ds_conta, 'º', 'o'), 'ª', 'a')),
+                  '[^\x00-\x7F]', '', 'g'), '^\s+|\s+$', '', 'g')), '') AS description,
+         regexp_replace(vl_conta, '^\s+|\s+$', '', 'g') AS vl,
+         upper(regexp_replace(escala_moeda, '^\s+|\s+$', '', 'g')) AS scale,
+         upper(regexp_replace(ordem_exerc, '^\s+|\s+$', '', 'g')) AS period
+  FROM l JOIN files f USING (source_file)
+  WHERE f.year BETWEEN 2021 AND 2025
+)
+SELECT source_file, row_no, cnpj, year, scope, code, description,
+       CASE WHEN regexp_full_match(vl, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(vl AS DOUBLE) END
+         * CASE WHEN scale = 'UNIDADE' THEN 1.0 ELSE 1000.0 END AS amount
+FROM t WHERE period = 'ÚLTIMO'
+"""
+
+# Reference SQL (DuckDB) of net_income_by_year, over the scaled lines above.
+NET_INCOME_BY_YEAR_SQL = f"""
+WITH s AS ({SCALED_STATEMENT_LINES_SQL}),
+r AS (
+  SELECT *,
+    code IN ('3.11', '3.09') AND (contains(description, 'lucro') OR contains(description, 'prejuizo'))
+      AND amount IS NOT NULL AS by_code,
+    starts_with(code, '3.') AND (contains(description, 'lucro liquido') OR contains(description, 'prejuizo liquido')
+      OR contains(description, 'lucro/prejuizo') OR contains(description, 'resultado liquido')) AS by_desc,
+    length(code) - length(replace(code, '.', '')) AS depth
+  FROM s
+), a AS (
+  SELECT cnpj, year,
+    arg_max(amount, row_no) FILTER (WHERE scope = 'con' AND by_code) AS con_code,
+    arg_max_null(amount, (depth, code, row_no)) FILTER (WHERE scope = 'con' AND by_desc) AS con_desc,
+    arg_max(amount, row_no) FILTER (WHERE scope = 'ind' AND by_code) AS ind_code,
+    arg_max_null(amount, (depth, code, row_no)) FILTER (WHERE scope = 'ind' AND by_desc) AS ind_desc
+  FROM r GROUP BY cnpj, year
+)
+SELECT cnpj, year,
+  coalesce(con_code, con_desc, ind_code, ind_desc) AS value,
+  CASE WHEN con_code IS NOT NULL OR con_desc IS NOT NULL THEN 'con' ELSE 'ind' END AS scope,
+  CASE WHEN con_code IS NOT NULL THEN 'code' WHEN con_desc IS NOT NULL THEN 'description'
+       WHEN ind_code IS NOT NULL THEN 'code' ELSE 'description' END AS rule
+FROM a WHERE coalesce(con_code, con_desc, ind_code, ind_desc) IS NOT NULL
+"""

@@ -95,3 +95,34 @@ def listing_changes(entries: DataFrame, prev_year: int, new_year: int) -> DataFr
     prev = per_year.where(F.col("year") == prev_year).select("ticker", F.col("cnpj").alias("cnpj_prev"))
     new = per_year.where(F.col("year") == new_year).select("ticker", F.col("cnpj").alias("cnpj_new"))
     return prev.join(new, "ticker").where(F.col("cnpj_prev") != F.col("cnpj_new"))
+
+
+# Reference SQL (DuckDB) of merged_listings for as_of_year 2026 (binding by the listing header names).
+MERGED_LISTINGS_SQL = """
+WITH files AS (
+  SELECT arg_min(source_file, member_no) AS source_file,
+         CAST(regexp_extract(archive, '(\\d{4})\\.zip$', 1) AS INT) AS year
+  FROM archive_members
+  WHERE archive LIKE 'fca_%' AND contains(lower(member), 'valor_mobiliario')
+  GROUP BY archive
+), e AS (
+  SELECT f.year, l.row_no,
+         upper(regexp_replace(l.codigo_negociacao, '^\\s+|\\s+$', '', 'g')) AS ticker,
+         regexp_replace(l.cnpj_companhia, '^\\s+|\\s+$', '', 'g') AS cnpj
+  FROM listing_rows l JOIN files f USING (source_file)
+  WHERE f.year IN (2025, 2026)
+)
+SELECT ticker, arg_max(cnpj, (year, row_no)) AS cnpj, CAST(max(year) AS INT) AS year
+FROM e WHERE coalesce(ticker, '') <> '' AND coalesce(cnpj, '') <> ''
+GROUP BY ticker
+"""
+
+# Reference SQL (DuckDB) of ticker_alias_outcomes, over merged_listings as above.
+TICKER_ALIAS_OUTCOMES_SQL = f"""
+WITH m AS ({MERGED_LISTINGS_SQL})
+SELECT a.ticker, a.sibling,
+       CASE WHEN ml.ticker IS NOT NULL THEN 'listed' WHEN ms.cnpj IS NOT NULL THEN 'applied' ELSE 'no_sibling' END
+         AS outcome,
+       CASE WHEN ml.ticker IS NULL THEN ms.cnpj END AS cnpj
+FROM ticker_aliases a LEFT JOIN m ml ON ml.ticker = a.ticker LEFT JOIN m ms ON ms.ticker = a.sibling
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import br_number
 from fundlake.functions.text import clean_ticker
-from fundlake.sources.html import distinct_pages
+from fundlake.sources.html import distinct_pages, screener_table_rows
 
 STOCKS = "acoes"
 FUNDS = "fiis"
@@ -36,6 +36,11 @@ def page_meta(pages: DataFrame) -> DataFrame:
     return distinct_pages(pages.select("page_id", "kind", "capture_date", "fetched_at", "url", "http_status"))
 
 
+def kind_rows(pages: DataFrame, kind: str) -> DataFrame:
+    """Table rows of the pages of one kind; the kind filter runs before the parse."""
+    return screener_table_rows(pages.where(F.col("kind") == kind))
+
+
 def typed_rows(rows: DataFrame, meta: DataFrame, kind: str) -> DataFrame:
     """Page rows of one kind with ticker and typed numbers, before any filter.
 

@@ -18,7 +18,6 @@ from fundlake.operators import quotes as Q
 from fundlake.operators import resolution as R
 from fundlake.sources import archives as A
 from fundlake.sources import feeds as FD
-from fundlake.sources import html as H
 from fundlake.sources import registry as RG
 from fundlake.sources.tables import Landed
 
@@ -45,8 +44,12 @@ class AnnualPlan:
 
     # ------------------------------------------------------------ daily inputs
     @cached_property
-    def page_rows(self) -> DataFrame:
-        return H.screener_table_rows(self.t.screener_pages)
+    def stock_rows(self) -> DataFrame:
+        return Q.kind_rows(self.t.screener_pages, Q.STOCKS)
+
+    @cached_property
+    def fund_rows(self) -> DataFrame:
+        return Q.kind_rows(self.t.screener_pages, Q.FUNDS)
 
     @cached_property
     def page_meta(self) -> DataFrame:
@@ -58,11 +61,15 @@ class AnnualPlan:
 
     @cached_property
     def stock_quotes(self) -> DataFrame:
-        return Q.stock_quotes(self.page_rows, self.page_meta, self.names)
+        return Q.stock_quotes(self.stock_rows, self.page_meta, self.names)
 
     @cached_property
     def fund_quotes(self) -> DataFrame:
-        return Q.fund_quotes(self.page_rows, self.page_meta, self.names)
+        return Q.fund_quotes(self.fund_rows, self.page_meta, self.names)
+
+    @cached_property
+    def quote_history(self) -> DataFrame:
+        return Q.quote_history(self.stock_quotes, self.fund_quotes)
 
     @cached_property
     def latest_stocks(self) -> DataFrame:

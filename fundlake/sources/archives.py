@@ -146,3 +146,13 @@ def bound_rows(rows: DataFrame, binding: DataFrame, role: str) -> DataFrame:
         resolved.append(expr.alias(name))
         resolved.append(F.col(f"h_{name}").isNotNull().alias(f"has_{name}"))
     return rows.join(F.broadcast(per_file), "source_file").select("source_file", "row_no", *resolved)
+
+
+# Reference SQL (DuckDB) of archive_member_choice.
+ARCHIVE_MEMBER_CHOICE_SQL = """
+WITH p(pattern) AS (VALUES ('valor_mobiliario'), ('DRE_con'), ('DRE_ind'), ('composicao_capital'))
+SELECT archive, pattern, arg_min(member, member_no) AS member, arg_min(source_file, member_no) AS source_file
+FROM archive_members, p
+WHERE archive IS NOT NULL AND contains(lower(member), lower(pattern))
+GROUP BY archive, pattern
+"""

@@ -69,3 +69,33 @@ def feed_errors(feeds: DataFrame) -> DataFrame:
         .select("feed_id", "capture_date", "http_status", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference SQL (DuckDB) of feed_names.
+FEED_NAMES_SQL = """
+WITH ok AS (
+  SELECT feed_id, capture_date, fetched_at, try_cast(body AS JSON) AS j
+  FROM name_feeds WHERE http_status = 200
+), docs AS (
+  SELECT * FROM ok WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+), arr AS (
+  SELECT feed_id, capture_date, fetched_at,
+         CASE WHEN json_type(j, '$.stocks') = 'ARRAY' AND json_array_length(j, '$.stocks') > 0 THEN j->'$.stocks'
+              WHEN json_type(j, '$.results') = 'ARRAY' THEN j->'$.results' END AS items
+  FROM docs
+), it AS (
+  SELECT feed_id, capture_date, fetched_at, u.pos, u.item
+  FROM arr, LATERAL (SELECT unnest(range(CAST(json_array_length(items) AS BIGINT))) AS pos) r,
+       LATERAL (SELECT r.pos AS pos, items->(r.pos::INT) AS item) u
+  WHERE items IS NOT NULL
+), k AS (
+  SELECT feed_id, capture_date, fetched_at, pos,
+         upper(trim(CASE WHEN coalesce(item->>'$.stock', '') <> '' THEN item->>'$.stock' ELSE item->>'$.symbol' END))
+           AS ticker,
+         item->>'$.name' AS name
+  FROM it
+)
+SELECT capture_date, ticker, arg_max(name, (fetched_at, feed_id, pos)) AS name
+FROM k WHERE coalesce(ticker, '') <> '' AND coalesce(name, '') <> ''
+GROUP BY capture_date, ticker
+"""

@@ -30,3 +30,13 @@ def registry_duplicates(registry_rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("legal")).alias("names"))
         .where(F.col("n_rows") > 1)
     )
+
+
+# Reference SQL (DuckDB) of registry_duplicates.
+REGISTRY_DUPLICATES_SQL = """
+SELECT trim(cnpj_cia) AS cnpj, count(*) AS n_rows,
+       list_sort(list_distinct(list(trim(denom_social)) FILTER (WHERE denom_social IS NOT NULL))) AS names
+FROM registry_rows
+WHERE coalesce(trim(cnpj_cia), '') <> ''
+GROUP BY 1 HAVING count(*) > 1
+"""
