@@ -19,7 +19,9 @@ from fundlake.operators import listings as L
 from fundlake.operators import quotes as Q
 from fundlake.operators import resolution as R
 from fundlake.plans import daily as D
-from fundlake.plans.annual import ANNUAL_FLOOR, AS_OF_YEAR, AnnualPlan
+from fundlake.plans.annual import ANNUAL_FLOOR, AS_OF_YEAR, SOURCE_LABEL, AnnualPlan, snapshot_document, snapshot_rows
+from fundlake.plans.annual import run_metrics as run_metrics_of
+from fundlake.plans.publish import publish_text
 from fundlake.session import run_folder
 from fundlake.sources import archives as A
 from fundlake.sources import feeds as FD
@@ -303,3 +305,21 @@ def issuer_components(spark: SparkSession, folder: str) -> DataFrame:
 def alias_closure(spark: SparkSession, folder: str) -> DataFrame:
     plan = AnnualPlan(spark, folder)
     return G.alias_closure(plan.t.ticker_aliases, plan.merged_listings)
+
+
+def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    plan = AnnualPlan(spark, folder)
+    latest = plan.page_meta.agg(F.max("capture_date").alias("capture_date"))
+    return run_metrics_of(plan, latest)
+
+
+def annual_snapshot_export(spark: SparkSession, folder: str, floor: int = ANNUAL_FLOOR, source: str = SOURCE_LABEL,
+                           target: str | None = None) -> DataFrame:
+    """Publishes the annual document when the gate passes and returns its flattened rows (none otherwise)."""
+    plan = AnnualPlan(spark, folder)
+    rows = snapshot_rows(plan.fundamentals)
+    if not plan.gate(floor).first().passed:
+        return rows.limit(0)
+    target = target or run_folder(spark, "annual_snapshot")
+    publish_text(spark, snapshot_document(rows, D.run_stamp(), source), target, plan.t.folder.rstrip("/").split("/")[-1])
+    return rows

@@ -74,10 +74,15 @@ def token_candidates(pending: DataFrame, registry: DataFrame) -> DataFrame:
     return reg_in_name.unionByName(name_in_reg).distinct()
 
 
-def resolve(listing: DataFrame, alias: DataFrame, universe: DataFrame, registry: DataFrame):
-    """Return (mapping, pending, exact, tokens): the map and the name-tier intermediates."""
+def resolve(listing: DataFrame, alias: DataFrame, universe: DataFrame, registry: DataFrame, stage=None):
+    """Return (mapping, pending, exact, tokens): the map and the name-tier intermediates.
+
+    `stage(name, df)` may materialize the pending names, which every name tier reads.
+    """
     mapped = listing.select("ticker", "cnpj", F.lit("listing").alias("method")).unionByName(alias)
     pending = pending_names(universe, mapped)
+    if stage is not None:
+        pending = stage("pending_names", pending)
     exact = exact_candidates(pending, registry)
     exact_hits = (
         exact.groupBy("ticker")

@@ -19,6 +19,7 @@ from fundlake.operators import resolution as R
 from fundlake.sources import archives as A
 from fundlake.sources import feeds as FD
 from fundlake.sources import registry as RG
+from fundlake.session import run_folder
 from fundlake.sources.tables import Landed
 
 AS_OF_YEAR = 2026
@@ -36,11 +37,25 @@ UNITS = {
 
 
 class AnnualPlan:
-    def __init__(self, spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR, n_years: int = INCOME_YEARS):
+    def __init__(self, spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR, n_years: int = INCOME_YEARS,
+                 stage_root: str | None = None):
         self.spark = spark
         self.t = Landed(spark, folder)
         self.as_of_year = as_of_year
         self.years = I.closed_years(as_of_year, n_years)
+        self._stage_root = stage_root
+
+    def staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate that several tiers read to the run's shared folder and read it back.
+
+        Cuts the lineage (a lost executor recomputes from the written table) and
+        keeps the Python page parse from running once per consumer.
+        """
+        if self._stage_root is None:
+            self._stage_root = run_folder(self.spark, "annual")
+        path = f"{self._stage_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # ------------------------------------------------------------ daily inputs
     @cached_property
@@ -61,11 +76,11 @@ class AnnualPlan:
 
     @cached_property
     def stock_quotes(self) -> DataFrame:
-        return Q.stock_quotes(self.stock_rows, self.page_meta, self.names)
+        return self.staged("stock_quotes", Q.stock_quotes(self.stock_rows, self.page_meta, self.names))
 
     @cached_property
     def fund_quotes(self) -> DataFrame:
-        return Q.fund_quotes(self.fund_rows, self.page_meta, self.names)
+        return self.staged("fund_quotes", Q.fund_quotes(self.fund_rows, self.page_meta, self.names))
 
     @cached_property
     def quote_history(self) -> DataFrame:
@@ -80,7 +95,7 @@ class AnnualPlan:
     @cached_property
     def universe(self) -> DataFrame:
         """Active stock tickers and names from the latest daily stock table."""
-        return self.latest_stocks.select("ticker", "name")
+        return self.staged("universe", self.latest_stocks.select("ticker", "name"))
 
     # ------------------------------------------------------------ filings
     @cached_property
@@ -100,16 +115,18 @@ class AnnualPlan:
 
     @cached_property
     def merged_listings(self) -> DataFrame:
-        return L.merged_listings(self.listing_entries)
+        return self.staged("merged_listings", L.merged_listings(self.listing_entries))
 
     @cached_property
     def registry(self) -> DataFrame:
-        return RG.registry_names(self.t.registry_rows, self.binding)
+        return self.staged("registry_names", RG.registry_names(self.t.registry_rows, self.binding))
 
     @cached_property
     def resolution(self):
         alias = L.alias_tier(self.t.ticker_aliases, self.merged_listings)
-        return R.resolve(self.merged_listings, alias, self.universe, self.registry)
+        mapping, pending, exact, tokens = R.resolve(self.merged_listings, alias, self.universe, self.registry,
+                                                    stage=self.staged)
+        return self.staged("ticker_company", mapping), pending, exact, tokens
 
     @property
     def ticker_company_map(self) -> DataFrame:
@@ -186,3 +203,58 @@ class AnnualPlan:
             F.when(F.col("has_capital").isNull(), F.lit("no_capital")),
         )))
         return joined.select("ticker", F.explode(reasons).alias("reason"))
+
+
+def snapshot_rows(fundamentals: DataFrame) -> DataFrame:
+    """Flattened annual document rows, in the document's field names."""
+    return fundamentals.select(
+        "ticker", F.col("income_by_year").alias("lucroLiquidoAnos"), F.col("total").alias("acoesTotal"),
+        F.col("treasury").alias("acoesTesouraria"), F.col("outstanding").alias("acoesExTesouraria"),
+    )
+
+
+def snapshot_document(rows: DataFrame, stamp: str, source: str = SOURCE_LABEL) -> DataFrame:
+    """The annual document {atualizado_em, fonte, unidades, dados} as one JSON text row; absent facts omitted.
+
+    The document holds one entry per active stock, bounded by the exchange's
+    listings rather than by the size of the filings.
+    """
+    entry = F.struct("ticker", F.struct("lucroLiquidoAnos", "acoesTotal", "acoesTesouraria",
+                                        "acoesExTesouraria").alias("r"))
+    units = F.struct(*[F.lit(v).alias(k) for k, v in UNITS.items()])
+    dados = rows.agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("dados"))
+    doc = F.struct(F.lit(stamp).alias("atualizado_em"), F.lit(source).alias("fonte"), units.alias("unidades"), "dados")
+    return dados.select(F.to_json(doc).alias("value"))
+
+
+def run_metrics(plan: AnnualPlan, latest_capture: DataFrame) -> DataFrame:
+    """(stage, metric, n) for one run: quotes kept and discarded, resolution methods, income rules, capital."""
+    day = latest_capture
+    kept_s = plan.stock_quotes.join(day, "capture_date").agg(F.count("*").alias("n"))
+    kept_f = plan.fund_quotes.join(day, "capture_date").agg(F.count("*").alias("n"))
+    disc_s = Q.discarded_counts(plan.stock_rows, plan.page_meta, Q.STOCKS).join(day, "capture_date")
+    disc_f = Q.discarded_counts(plan.fund_rows, plan.page_meta, Q.FUNDS).join(day, "capture_date")
+
+    def metric(df, stage, name, col="n"):
+        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("n")).select(
+            F.lit(stage).alias("stage"), F.lit(name).alias("metric"), "n")
+
+    parts = [
+        metric(kept_s, "quotes", "stocks_kept"), metric(kept_f, "quotes", "funds_kept"),
+        metric(disc_s, "quotes", "stocks_discarded", "count"), metric(disc_f, "quotes", "funds_discarded", "count"),
+    ]
+    methods = plan.ticker_company_map.select(
+        F.when(F.col("method").isin("exact_name", "token_name"), "name").otherwise(F.col("method")).alias("metric"))
+    for name in ("listing", "alias", "name"):
+        parts.append(metric(methods.where(F.col("metric") == name).select(F.lit(1).alias("n")), "resolution", name))
+    income = plan.net_income.select(
+        "year", F.when(F.col("scope") == "con", F.concat(F.lit("con_"), F.col("rule"))).otherwise("ind").alias("m"))
+    for year in plan.years:
+        for m in ("con_code", "con_description", "ind"):
+            sel = income.where((F.col("year") == year) & (F.col("m") == m)).select(F.lit(1).alias("n"))
+            parts.append(metric(sel, "income", f"{year}_{m}"))
+    parts.append(metric(plan.share_capital.select(F.lit(1).alias("n")), "capital", "companies"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
