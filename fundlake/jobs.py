@@ -28,6 +28,7 @@ from fundlake.sources import feeds as FD
 from fundlake.sources import html as H
 from fundlake.sources import registry as RG
 from fundlake.sources.tables import Landed
+from fundlake.streaming import jobs as S
 
 
 # ---------------------------------------------------------------- daily side
@@ -323,3 +324,29 @@ def annual_snapshot_export(spark: SparkSession, folder: str, floor: int = ANNUAL
     target = target or run_folder(spark, "annual_snapshot")
     publish_text(spark, snapshot_document(rows, D.run_stamp(), source), target, plan.t.folder.rstrip("/").split("/")[-1])
     return rows
+
+
+# ---------------------------------------------------------------- streams (state below the checkpoint root)
+
+def page_errors_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return S.page_errors_stream(spark, folder, run_folder(spark, "page_errors_stream"))
+
+
+def feed_names_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return S.feed_names_stream(spark, folder, run_folder(spark, "feed_names_stream"))
+
+
+def quote_history_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return S.quote_history_stream(spark, folder, run_folder(spark, "quote_history_stream"))
+
+
+def snapshot_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return S.snapshot_refresh_stream(spark, folder, run_folder(spark, "snapshot_refresh_stream"))
+
+
+def capture_completeness_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return S.capture_completeness_stream(spark, folder, run_folder(spark, "capture_completeness_stream"))
+
+
+def net_income_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return S.net_income_stream(spark, folder, run_folder(spark, "net_income_stream"))
