@@ -16,6 +16,7 @@ from fundlake.operators import capital as C
 from fundlake.operators import graph as G
 from fundlake.operators import income as I
 from fundlake.operators import listings as L
+from fundlake.operators import name_model as NM
 from fundlake.operators import quotes as Q
 from fundlake.operators import resolution as R
 from fundlake.plans import daily as D
@@ -46,15 +47,15 @@ def feed_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return AnnualPlan(spark, folder).stock_quotes
+    return AnnualPlan(spark, folder, staging=False).stock_quotes
 
 
 def fund_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return AnnualPlan(spark, folder).fund_quotes
+    return AnnualPlan(spark, folder, staging=False).fund_quotes
 
 
 def quote_history(spark: SparkSession, folder: str) -> DataFrame:
-    return AnnualPlan(spark, folder).quote_history
+    return AnnualPlan(spark, folder, staging=False).quote_history
 
 
 def active_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,7 @@ def member_column_binding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_names(spark: SparkSession, folder: str) -> DataFrame:
-    return AnnualPlan(spark, folder).registry
+    return AnnualPlan(spark, folder, staging=False).registry
 
 
 def registry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +129,7 @@ def scaled_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def net_income_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return AnnualPlan(spark, folder).net_income
+    return AnnualPlan(spark, folder, staging=False).net_income
 
 
 def income_history_backfill(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -139,7 +140,7 @@ def income_history_backfill(spark: SparkSession, folder: str, as_of_year: int =
 
 
 def restated_statements(spark: SparkSession, folder: str) -> DataFrame:
-    return I.restated_statements(AnnualPlan(spark, folder).scaled_lines)
+    return I.restated_statements(AnnualPlan(spark, folder, staging=False).scaled_lines)
 
 
 def duplicate_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +158,7 @@ def company_currency_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def share_capital(spark: SparkSession, folder: str) -> DataFrame:
-    return AnnualPlan(spark, folder).share_capital.select("cnpj", "total", "treasury", F.col("year").cast("int"))
+    return AnnualPlan(spark, folder, staging=False).share_capital.select("cnpj", "total", "treasury", F.col("year").cast("int"))
 
 
 def capital_by_year(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -243,24 +244,24 @@ def quotes_snapshot_export(spark: SparkSession, folder: str, stock_floor: int =
 
 
 def top_liquidity(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.top_k(AnnualPlan(spark, folder).stock_quotes, ["capture_date"], "liquidity")
+    return AN.top_k(AnnualPlan(spark, folder, staging=False).stock_quotes, ["capture_date"], "liquidity")
 
 
 def top_dividend_yield(spark: SparkSession, folder: str) -> DataFrame:
-    history = AnnualPlan(spark, folder).quote_history
+    history = AnnualPlan(spark, folder, staging=False).quote_history
     return AN.top_k(history, ["capture_date", "kind"], "dividend_yield")
 
 
 def fund_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.fund_segment_summary(AnnualPlan(spark, folder).fund_quotes)
+    return AN.fund_segment_summary(AnnualPlan(spark, folder, staging=False).fund_quotes)
 
 
 def price_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.price_returns(AnnualPlan(spark, folder).quote_history)
+    return AN.price_returns(AnnualPlan(spark, folder, staging=False).quote_history)
 
 
 def approx_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    q = AN.approx_quantiles(AnnualPlan(spark, folder).quote_history, ["capture_date", "kind"], "dividend_yield",
+    q = AN.approx_quantiles(AnnualPlan(spark, folder, staging=False).quote_history, ["capture_date", "kind"], "dividend_yield",
                             [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
     return q.drop("n")
 
@@ -271,7 +272,7 @@ def delisting_candidates(spark: SparkSession, folder: str, days: int = 20) -> Da
 
 
 def approx_income_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    q = AN.approx_quantiles(AnnualPlan(spark, folder).net_income, ["year"], "value", [0.1, 0.5, 0.9],
+    q = AN.approx_quantiles(AnnualPlan(spark, folder, staging=False).net_income, ["year"], "value", [0.1, 0.5, 0.9],
                             ["q10", "q50", "q90"])
     return q.select(F.col("year").cast("int"), F.col("n").cast("long"), "q10", "q50", "q90")
 
@@ -281,11 +282,11 @@ def filing_eps_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def earnings_growth_5y(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.earnings_growth(AnnualPlan(spark, folder).net_income)
+    return AN.earnings_growth(AnnualPlan(spark, folder, staging=False).net_income)
 
 
 def income_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.income_yoy_change(AnnualPlan(spark, folder).net_income)
+    return AN.income_yoy_change(AnnualPlan(spark, folder, staging=False).net_income)
 
 
 def filing_valuation(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,3 +351,17 @@ def capture_completeness_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_income_stream(spark: SparkSession, folder: str) -> DataFrame:
     return S.net_income_stream(spark, folder, run_folder(spark, "net_income_stream"))
+
+
+def name_match_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored registry candidates for active stocks the rule tiers leave without a company.
+
+    The model is fitted on active stocks whose company the listings give.
+    """
+    plan = AnnualPlan(spark, folder)
+    listed = plan.universe.join(plan.merged_listings.select("ticker", "cnpj"), "ticker")
+    train = NM.training_pairs(NM.std_names(listed), plan.registry)
+    assembler, model = NM.fit(train)
+    unresolved = plan.universe.join(plan.ticker_company_map.select("ticker"), "ticker", "left_anti")
+    pairs = NM.candidate_pairs(NM.std_names(unresolved).select("ticker", "std_name"), plan.registry)
+    return NM.score(assembler, model, pairs)

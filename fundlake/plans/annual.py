@@ -38,19 +38,23 @@ UNITS = {
 
 class AnnualPlan:
     def __init__(self, spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR, n_years: int = INCOME_YEARS,
-                 stage_root: str | None = None):
+                 stage_root: str | None = None, staging: bool = True):
         self.spark = spark
         self.t = Landed(spark, folder)
         self.as_of_year = as_of_year
         self.years = I.closed_years(as_of_year, n_years)
         self._stage_root = stage_root
+        self.staging = staging
 
     def staged(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate that several tiers read to the run's shared folder and read it back.
 
         Cuts the lineage (a lost executor recomputes from the written table) and
-        keeps the Python page parse from running once per consumer.
+        keeps the Python page parse from running once per consumer. A plan
+        built for a single consumer (staging=False) skips the write.
         """
+        if not self.staging:
+            return df
         if self._stage_root is None:
             self._stage_root = run_folder(self.spark, "annual")
         path = f"{self._stage_root}/{name}"
@@ -100,7 +104,7 @@ class AnnualPlan:
     # ------------------------------------------------------------ filings
     @cached_property
     def binding(self) -> DataFrame:
-        return A.member_column_binding(self.t.archive_members)
+        return self.staged("binding", A.member_column_binding(self.t.archive_members))
 
     @cached_property
     def listing_entries(self) -> DataFrame:

@@ -186,8 +186,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     Readable pages give one row per kept data row (error null); unreadable
     pages give a single row with the error reason and null row_pos.
+
+    The distinct pages are spread round-robin over twice the cluster's cores
+    before the Python parse, so the parse is never squeezed into the few
+    partitions that adaptive coalescing would leave for a small shuffle.
     """
-    return distinct_pages(pages.select("page_id", "html")).mapInArrow(_parse_batches, PARSED_SCHEMA)
+    spread = pages.sparkSession.sparkContext.defaultParallelism * 2
+    unique = distinct_pages(pages.select("page_id", "html")).repartition(spread)
+    return unique.mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def screener_table_rows(pages: DataFrame) -> DataFrame:
