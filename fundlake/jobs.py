@@ -365,3 +365,8 @@ def name_match_model(spark: SparkSession, folder: str) -> DataFrame:
     unresolved = plan.universe.join(plan.ticker_company_map.select("ticker"), "ticker", "left_anti")
     pairs = NM.candidate_pairs(NM.std_names(unresolved).select("ticker", "std_name"), plan.registry)
     return NM.score(assembler, model, pairs)
+
+
+def peg_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    plan = AnnualPlan(spark, folder)
+    return AN.peg_ratios(plan.latest_stocks, plan.ticker_company_map, AN.earnings_growth(plan.net_income))

@@ -39,13 +39,17 @@ def page_tickers(rows: DataFrame) -> DataFrame:
     return rows.select("page_id", t.alias("ticker")).where(F.coalesce("ticker", F.lit("")) != "")
 
 
+_DAY_MICROS = 86_400_000_000
+
+
 def is_late(meta_fetched: str = "fetched_at", meta_date: str = "capture_date"):
-    return F.to_date(F.col(meta_fetched)) > F.col(meta_date)
+    """Fetched on a later UTC calendar day than the capture day (independent of the session time zone)."""
+    return F.floor(F.unix_micros(F.col(meta_fetched)) / _DAY_MICROS) > F.unix_date(F.col(meta_date))
 
 
 def late_pages(meta: DataFrame) -> DataFrame:
     """Pages fetched on a later UTC date than their capture day, with the delay in hours."""
-    start = F.unix_micros(F.to_timestamp(F.col("capture_date")))
+    start = F.unix_date(F.col("capture_date")).cast("long") * _DAY_MICROS
     return meta.where(is_late()).select(
         "page_id", "kind", "capture_date", "fetched_at",
         ((F.unix_micros("fetched_at") - start) / F.lit(3.6e9)).alias("delay_hours"),
@@ -241,3 +245,22 @@ SELECT a.cnpj, a.year, a.value, b.value AS prior, a.value - b.value AS change,
        (a.value - b.value) / nullif(abs(b.value), 0) AS pct_change
 FROM net_income_by_year a LEFT JOIN net_income_by_year b ON a.cnpj = b.cnpj AND b.year = a.year - 1
 """
+
+
+def peg_ratios(latest_stocks: DataFrame, mapping: DataFrame, growth: DataFrame) -> DataFrame:
+    """Price/earnings over growth (in percent) per active stock, from screener and from filings.
+
+    peg_screener uses the screener's five-year revenue growth; peg_filing uses
+    the compound growth of filed net income. Either is null unless the P/L and
+    the growth are both positive.
+    """
+    def peg(g):
+        return F.when((F.col("pe") > 0) & (g > 0), F.col("pe") / (g * 100))
+
+    return (
+        latest_stocks.select("ticker", "pe", F.col("growth").alias("growth_screener"))
+        .join(mapping.select("ticker", "cnpj"), "ticker", "left")
+        .join(growth.select("cnpj", F.col("cagr").alias("growth_filing")), "cnpj", "left")
+        .select("ticker", "pe", "growth_screener", "growth_filing",
+                peg(F.col("growth_screener")).alias("peg_screener"), peg(F.col("growth_filing")).alias("peg_filing"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.numbers import dot_decimal
 from fundlake.functions.text import pystrip
 from fundlake.operators.income import DEFAULT_MULTIPLIER, scale_multiplier, statement_files
-from fundlake.sources.archives import CAPITAL_MEMBER, archive_member_choice, archive_year, bound_rows
+from fundlake.sources.archives import CAPITAL_MEMBER, archive_member_choice, archive_year, bound_rows, in_files
 
 
 def company_currency_scale(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -26,6 +26,7 @@ def company_currency_scale(lines: DataFrame, members: DataFrame) -> DataFrame:
     mult = scale_multiplier(F.col("escala_moeda"))
     return (
         lines.select("source_file", "row_no", "cnpj_cia", "escala_moeda")
+        .where(in_files(files))
         .join(F.broadcast(files), "source_file")
         .select("year", pystrip(F.col("cnpj_cia")).alias("cnpj"), mult.alias("multiplier"), "scope_rank", "row_no")
         .where(F.col("multiplier").isNotNull() & F.col("cnpj").isNotNull())

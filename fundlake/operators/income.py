@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import dot_decimal
 from fundlake.functions.text import fold, pystrip
-from fundlake.sources.archives import CONSOLIDATED_MEMBER, INDIVIDUAL_MEMBER, archive_member_choice, archive_year
+from fundlake.sources.archives import (
+    CONSOLIDATED_MEMBER, INDIVIDUAL_MEMBER, archive_member_choice, archive_year, in_files,
+)
 
 # Account codes of net income in the standard chart (3.09 up to 2019, 3.11 later).
 NET_INCOME_CODES = ("3.11", "3.09")
@@ -70,7 +72,8 @@ def scaled_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     period = F.upper(pystrip(F.col("ordem_exerc")))
     mult = F.coalesce(scale_multiplier(F.col("escala_moeda")), F.lit(DEFAULT_MULTIPLIER))
     return (
-        lines.join(F.broadcast(files), "source_file")
+        lines.where(in_files(files))
+        .join(F.broadcast(files), "source_file")
         .where(period == CURRENT_PERIOD)
         .select(
             "source_file", "row_no", pystrip(F.col("cnpj_cia")).alias("cnpj"), "year", "scope",

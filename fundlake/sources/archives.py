@@ -46,6 +46,16 @@ def archive_year(col: Column) -> Column:
     return F.regexp_extract(col, r"(\d{4})\.zip$", 1).try_cast("int")
 
 
+def in_files(files: DataFrame) -> Column:
+    """`source_file IN (...)` for the chosen files, so the row-table scan prunes by file.
+
+    The list holds one entry per chosen archive member, bounded by the number
+    of landed files, so it is collected to the driver and pushed into the scan.
+    """
+    names = sorted({r[0] for r in files.select("source_file").distinct().collect()})
+    return F.col("source_file").isin(names) if names else F.lit(False)
+
+
 def archive_member_choice(members: DataFrame) -> DataFrame:
     """(archive, pattern, member, source_file): first member by member_no whose name contains the pattern."""
     patterns = F.array(*[F.lit(p) for p in MEMBER_PATTERNS])
