@@ -54,8 +54,10 @@ def fund_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return AnnualPlan(spark, folder, staging=False).fund_quotes
 
 
-def quote_history(spark: SparkSession, folder: str) -> DataFrame:
-    return AnnualPlan(spark, folder, staging=False).quote_history
+def quote_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Builds the quotes of every landed capture and merges them into the history table at `target`."""
+    history = AnnualPlan(spark, folder, staging=False).quote_history
+    return D.merge_history(spark, history, target or f"{run_folder(spark, 'quote_history')}/quote_history")
 
 
 def active_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +313,7 @@ def alias_closure(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     plan = AnnualPlan(spark, folder)
-    latest = plan.page_meta.agg(F.max("capture_date").alias("capture_date"))
+    latest = plan.t.screener_pages.agg(F.max("capture_date")).first()[0]
     return run_metrics_of(plan, latest)
 
 

@@ -123,7 +123,12 @@ def quote_history(stocks: DataFrame, funds: DataFrame) -> DataFrame:
     return s.unionByName(f).select(*HISTORY_OUTPUT)
 
 
-def discarded_counts(rows: DataFrame, meta: DataFrame, kind: str) -> DataFrame:
-    """(capture_date, n): page rows with a ticker that fail the price or liquidity rule."""
+def discarded_rows(rows: DataFrame, meta: DataFrame, kind: str) -> DataFrame:
+    """Page rows with a non-blank ticker that fail the price or liquidity rule."""
     typed = typed_rows(rows, meta, kind)
-    return typed.where(~F.coalesce(tradable(typed), F.lit(False))).groupBy("capture_date").count()
+    return typed.where(~F.coalesce(tradable(typed), F.lit(False)))
+
+
+def discarded_counts(rows: DataFrame, meta: DataFrame, kind: str) -> DataFrame:
+    """(capture_date, count) of discarded page rows."""
+    return discarded_rows(rows, meta, kind).groupBy("capture_date").count()

@@ -92,9 +92,29 @@ class AnnualPlan:
 
     @cached_property
     def latest_stocks(self) -> DataFrame:
-        """stock_quotes rows of the latest capture_date that has any."""
-        latest = self.stock_quotes.agg(F.max("capture_date").alias("capture_date"))
-        return self.stock_quotes.join(F.broadcast(latest), "capture_date")
+        """stock_quotes rows of the latest capture_date that has any.
+
+        Capture days are tried newest first, each reading only that day's pages
+        and feeds (the day filter reaches both Parquet scans), so the annual job
+        parses one day of pages instead of the whole history. The list of days
+        is one row per calendar day.
+        """
+        stock_days = (
+            self.t.screener_pages.where(F.col("kind") == Q.STOCKS).select("capture_date").distinct()
+            .orderBy(F.col("capture_date").desc())
+        )
+        for (day,) in stock_days.toLocalIterator():
+            quotes = self.staged("latest_stocks", self.quotes_for_day(day, Q.STOCKS))
+            if not quotes.isEmpty():
+                return quotes
+        return self.quotes_for_day(None, Q.STOCKS)
+
+    def quotes_for_day(self, day, kind: str) -> DataFrame:
+        """stock_quotes or fund_quotes of one capture day, from that day's pages and feeds only."""
+        pages = self.t.screener_pages.where(F.col("capture_date") == F.lit(day))
+        names = FD.feed_names(self.t.name_feeds.where(F.col("capture_date") == F.lit(day)))
+        build = Q.stock_quotes if kind == Q.STOCKS else Q.fund_quotes
+        return build(Q.kind_rows(pages, kind), Q.page_meta(pages), names)
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -146,7 +166,7 @@ class AnnualPlan:
 
     @cached_property
     def net_income(self) -> DataFrame:
-        return I.net_income(self.scaled_lines)
+        return self.staged("net_income", I.net_income(self.scaled_lines))
 
     @cached_property
     def capital_year(self) -> DataFrame:
@@ -155,8 +175,8 @@ class AnnualPlan:
     @cached_property
     def share_capital(self) -> DataFrame:
         t = self.t
-        return C.share_capital_for(t.capital_rows, t.statement_lines, t.archive_members, self.binding,
-                                   self.capital_year)
+        return self.staged("share_capital", C.share_capital_for(
+            t.capital_rows, t.statement_lines, t.archive_members, self.binding, self.capital_year))
 
     @cached_property
     def income_history(self) -> DataFrame:
@@ -231,34 +251,36 @@ def snapshot_document(rows: DataFrame, stamp: str, source: str = SOURCE_LABEL) -
     return dados.select(F.to_json(doc).alias("value"))
 
 
-def run_metrics(plan: AnnualPlan, latest_capture: DataFrame) -> DataFrame:
-    """(stage, metric, n) for one run: quotes kept and discarded, resolution methods, income rules, capital."""
-    day = latest_capture
-    kept_s = plan.stock_quotes.join(day, "capture_date").agg(F.count("*").alias("n"))
-    kept_f = plan.fund_quotes.join(day, "capture_date").agg(F.count("*").alias("n"))
-    disc_s = Q.discarded_counts(plan.stock_rows, plan.page_meta, Q.STOCKS).join(day, "capture_date")
-    disc_f = Q.discarded_counts(plan.fund_rows, plan.page_meta, Q.FUNDS).join(day, "capture_date")
-
-    def metric(df, stage, name, col="n"):
-        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("n")).select(
-            F.lit(stage).alias("stage"), F.lit(name).alias("metric"), "n")
-
-    parts = [
-        metric(kept_s, "quotes", "stocks_kept"), metric(kept_f, "quotes", "funds_kept"),
-        metric(disc_s, "quotes", "stocks_discarded", "count"), metric(disc_f, "quotes", "funds_discarded", "count"),
-    ]
-    methods = plan.ticker_company_map.select(
+def run_metrics(plan: AnnualPlan, day) -> DataFrame:
+    """(stage, metric, n) for one run: quotes kept and discarded on capture `day`, resolution methods,
+    income rules per closed year and companies with capital. Metrics with no rows report 0."""
+    spark = plan.spark
+    pages = plan.t.screener_pages.where(F.col("capture_date") == F.lit(day))
+    meta = Q.page_meta(pages)
+    quotes = (
+        plan.quotes_for_day(day, Q.STOCKS).select(F.lit("stocks_kept").alias("metric"))
+        .unionByName(plan.quotes_for_day(day, Q.FUNDS).select(F.lit("funds_kept").alias("metric")))
+        .unionByName(Q.discarded_rows(Q.kind_rows(pages, Q.STOCKS), meta, Q.STOCKS)
+                     .select(F.lit("stocks_discarded").alias("metric")))
+        .unionByName(Q.discarded_rows(Q.kind_rows(pages, Q.FUNDS), meta, Q.FUNDS)
+                     .select(F.lit("funds_discarded").alias("metric")))
+        .select(F.lit("quotes").alias("stage"), "metric")
+    )
+    resolution = plan.ticker_company_map.select(
+        F.lit("resolution").alias("stage"),
         F.when(F.col("method").isin("exact_name", "token_name"), "name").otherwise(F.col("method")).alias("metric"))
-    for name in ("listing", "alias", "name"):
-        parts.append(metric(methods.where(F.col("metric") == name).select(F.lit(1).alias("n")), "resolution", name))
     income = plan.net_income.select(
-        "year", F.when(F.col("scope") == "con", F.concat(F.lit("con_"), F.col("rule"))).otherwise("ind").alias("m"))
-    for year in plan.years:
-        for m in ("con_code", "con_description", "ind"):
-            sel = income.where((F.col("year") == year) & (F.col("m") == m)).select(F.lit(1).alias("n"))
-            parts.append(metric(sel, "income", f"{year}_{m}"))
-    parts.append(metric(plan.share_capital.select(F.lit(1).alias("n")), "capital", "companies"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        F.lit("income").alias("stage"),
+        F.concat_ws("_", F.col("year").cast("string"),
+                    F.when(F.col("scope") == "con", F.concat(F.lit("con_"), F.col("rule"))).otherwise("ind"))
+        .alias("metric"))
+    capital = plan.share_capital.select(F.lit("capital").alias("stage"), F.lit("companies").alias("metric"))
+    counts = (quotes.unionByName(resolution).unionByName(income).unionByName(capital)
+              .groupBy("stage", "metric").agg(F.count("*").alias("n")))
+    grid = [("quotes", m) for m in ("stocks_kept", "funds_kept", "stocks_discarded", "funds_discarded")]
+    grid += [("resolution", m) for m in ("listing", "alias", "name")]
+    grid += [("income", f"{y}_{m}") for y in plan.years for m in ("con_code", "con_description", "ind")]
+    grid += [("capital", "companies")]
+    metrics = spark.createDataFrame(grid, "stage string, metric string")
+    return metrics.join(counts, ["stage", "metric"], "left").select(
+        "stage", "metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"))

@@ -126,3 +126,15 @@ def run_daily(spark: SparkSession, stocks: DataFrame, funds: DataFrame, meta: Da
         live = status.agg(F.max("live_capture")).first()[0]
         publish.write_marker(spark, f"{target}/snapshots", str(live))
     return status
+
+
+def merge_history(spark: SparkSession, history: DataFrame, target: str) -> DataFrame:
+    """Merge quote rows into the history table at `target`, keyed by (capture_date, kind, ticker).
+
+    Each capture in `history` replaces its own partition (dynamic partition
+    overwrite), so late or refetched pages update only their capture and
+    replaying a capture rewrites the same rows; other captures are untouched.
+    """
+    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("capture_date").parquet(target))
+    return spark.read.parquet(target).select(*history.columns)
