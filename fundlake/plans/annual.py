@@ -246,7 +246,9 @@ def snapshot_document(rows: DataFrame, stamp: str, source: str = SOURCE_LABEL) -
     entry = F.struct("ticker", F.struct("lucroLiquidoAnos", "acoesTotal", "acoesTesouraria",
                                         "acoesExTesouraria").alias("r"))
     units = F.struct(*[F.lit(v).alias(k) for k, v in UNITS.items()])
-    dados = rows.agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("dados"))
+    by_ticker = F.array_sort(F.collect_list(entry), lambda a, b: F.when(a["ticker"] < b["ticker"], -1)
+                             .when(a["ticker"] > b["ticker"], 1).otherwise(0))
+    dados = rows.agg(F.map_from_entries(by_ticker).alias("dados"))
     doc = F.struct(F.lit(stamp).alias("atualizado_em"), F.lit(source).alias("fonte"), units.alias("unidades"), "dados")
     return dados.select(F.to_json(doc).alias("value"))
 

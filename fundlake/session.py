@@ -16,10 +16,12 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fundlake",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "fundlake",
                   extra: dict | None = None) -> SparkSession:
-    """Session for local runs and tests; on a cluster the launcher supplies its own."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Session for local runs and tests; on a cluster the launcher supplies its own master."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -187,11 +187,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Readable pages give one row per kept data row (error null); unreadable
     pages give a single row with the error reason and null row_pos.
 
-    The distinct pages are spread round-robin over twice the cluster's cores
-    before the Python parse, so the parse is never squeezed into the few
-    partitions that adaptive coalescing would leave for a small shuffle.
+    The distinct pages are spread round-robin over at least twice the
+    cluster's cores (or the configured shuffle partitions, when more) before
+    the Python parse, so the parse is never squeezed into the few partitions
+    that adaptive coalescing would leave for a small shuffle, and large page
+    volumes keep partitions of the configured size.
     """
-    spread = pages.sparkSession.sparkContext.defaultParallelism * 2
+    spark = pages.sparkSession
+    spread = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     unique = distinct_pages(pages.select("page_id", "html")).repartition(spread)
     return unique.mapInArrow(_parse_batches, PARSED_SCHEMA)
 
