@@ -84,9 +84,15 @@ def resolve(listing: DataFrame, alias: DataFrame, universe: DataFrame, registry:
     if stage is not None:
         pending = stage("pending_names", pending)
     exact = exact_candidates(pending, registry)
+    # Rows per standardized name are counted on the registry side first, so a
+    # name shared by very many rows reaches the join as one row.
+    name_counts = (
+        registry.select("cnpj", F.explode(F.array_distinct(F.array("legal_name", "trade_name"))).alias("std_name"))
+        .where(F.col("std_name") != "")
+        .groupBy("std_name").agg(F.count("*").alias("n"), F.max("cnpj").alias("cnpj"))
+    )
     exact_hits = (
-        exact.groupBy("ticker")
-        .agg(F.count("*").alias("n"), F.first("cnpj").alias("cnpj"))
+        pending.select("ticker", "std_name").join(name_counts, "std_name")
         .where(F.col("n") == 1)
         .select("ticker", "cnpj", F.lit("exact_name").alias("method"))
     )
