@@ -372,3 +372,7 @@ def name_match_model(spark: SparkSession, folder: str) -> DataFrame:
 def peg_ratios(spark: SparkSession, folder: str) -> DataFrame:
     plan = AnnualPlan(spark, folder)
     return AN.peg_ratios(plan.latest_stocks, plan.ticker_company_map, AN.earnings_growth(plan.net_income))
+
+
+def graham_values(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.graham_values(AnnualPlan(spark, folder, staging=False).latest_stocks)

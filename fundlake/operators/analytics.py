@@ -264,3 +264,18 @@ def peg_ratios(latest_stocks: DataFrame, mapping: DataFrame, growth: DataFrame)
         .select("ticker", "pe", "growth_screener", "growth_filing",
                 peg(F.col("growth_screener")).alias("peg_screener"), peg(F.col("growth_filing")).alias("peg_filing"))
     )
+
+
+# Graham's factor: 15 times earnings by 1.5 times book value.
+GRAHAM_FACTOR = 22.5
+
+
+def graham_values(latest_stocks: DataFrame) -> DataFrame:
+    """Graham fair value sqrt(22.5 * eps * bvps) per stock of the latest capture, and the margin to price.
+
+    Null unless both per-share figures are positive.
+    """
+    ok = (F.col("eps") > 0) & (F.col("bvps") > 0)
+    value = F.when(ok, F.sqrt(F.lit(GRAHAM_FACTOR) * F.col("eps") * F.col("bvps")))
+    return latest_stocks.select("capture_date", "ticker", "price", "eps", "bvps", value.alias("graham_value")).select(
+        "*", (F.col("graham_value") / F.col("price") - 1).alias("margin"))

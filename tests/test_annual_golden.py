@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundlake import jobs
 from landed import feed_body, member, write_tables

@@ -31,3 +31,21 @@ def test_peg_ratios(spark, sf001):
             assert r.peg_filing == pytest.approx(r.pe / (g * 100))
         else:
             assert r.peg_filing is None
+
+
+def test_graham_values(spark, sf001):
+    import math
+    from pyspark.sql import functions as F
+
+    stocks = jobs.stock_quotes(spark, sf001)
+    day = stocks.agg(F.max("capture_date")).first()[0]
+    want = {r.ticker: r for r in stocks.where(F.col("capture_date") == day).collect()}
+    got = {r.ticker: r for r in jobs.graham_values(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for t, r in got.items():
+        w = want[t]
+        if w.eps and w.bvps and w.eps > 0 and w.bvps > 0:
+            assert r.graham_value == pytest.approx(math.sqrt(22.5 * w.eps * w.bvps))
+            assert r.margin == pytest.approx(r.graham_value / w.price - 1)
+        else:
+            assert r.graham_value is None and r.margin is None

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from fundlake.operators import quotes as Q
 from fundlake.sources import feeds as FD
