@@ -99,8 +99,9 @@ def listing_changes(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YE
     return L.listing_changes(plan.listing_entries, as_of_year - 1, as_of_year)
 
 
-def ticker_company_map(spark: SparkSession, folder: str) -> DataFrame:
-    plan = AnnualPlan(spark, folder)
+def ticker_company_map(spark: SparkSession, folder: str, whole_words: bool = False) -> DataFrame:
+    """Ticker -> company in four tiers; `whole_words=True` strips name suffixes only at word ends."""
+    plan = AnnualPlan(spark, folder, whole_words=whole_words)
     plan.require_listings()
     return plan.ticker_company_map
 

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from fundlake.functions.text import name_tokens, standardize_company_name
 
 
-def pending_names(universe: DataFrame, mapped: DataFrame) -> DataFrame:
+def pending_names(universe: DataFrame, mapped: DataFrame, whole_words: bool = False) -> DataFrame:
     """Universe tickers without a company after listing and alias tiers, with a non-empty standardized name."""
     return (
         universe.join(mapped.select("ticker"), "ticker", "left_anti")
-        .select("ticker", standardize_company_name(F.col("name")).alias("std_name"))
+        .select("ticker", standardize_company_name(F.col("name"), whole_words).alias("std_name"))
         .where(F.col("std_name") != "")
         .withColumn("tokens", name_tokens(F.col("std_name")))
     )
@@ -74,13 +74,14 @@ def token_candidates(pending: DataFrame, registry: DataFrame) -> DataFrame:
     return reg_in_name.unionByName(name_in_reg).distinct()
 
 
-def resolve(listing: DataFrame, alias: DataFrame, universe: DataFrame, registry: DataFrame, stage=None):
+def resolve(listing: DataFrame, alias: DataFrame, universe: DataFrame, registry: DataFrame, stage=None,
+            whole_words: bool = False):
     """Return (mapping, pending, exact, tokens): the map and the name-tier intermediates.
 
     `stage(name, df)` may materialize the pending names, which every name tier reads.
     """
     mapped = listing.select("ticker", "cnpj", F.lit("listing").alias("method")).unionByName(alias)
-    pending = pending_names(universe, mapped)
+    pending = pending_names(universe, mapped, whole_words)
     if stage is not None:
         pending = stage("pending_names", pending)
     exact = exact_candidates(pending, registry)

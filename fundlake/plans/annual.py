@@ -38,13 +38,14 @@ UNITS = {
 
 class AnnualPlan:
     def __init__(self, spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR, n_years: int = INCOME_YEARS,
-                 stage_root: str | None = None, staging: bool = True):
+                 stage_root: str | None = None, staging: bool = True, whole_words: bool = False):
         self.spark = spark
         self.t = Landed(spark, folder)
         self.as_of_year = as_of_year
         self.years = I.closed_years(as_of_year, n_years)
         self._stage_root = stage_root
         self.staging = staging
+        self.whole_words = whole_words
 
     def staged(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate that several tiers read to the run's shared folder and read it back.
@@ -143,13 +144,13 @@ class AnnualPlan:
 
     @cached_property
     def registry(self) -> DataFrame:
-        return self.staged("registry_names", RG.registry_names(self.t.registry_rows, self.binding))
+        return self.staged("registry_names", RG.registry_names(self.t.registry_rows, self.binding, self.whole_words))
 
     @cached_property
     def resolution(self):
         alias = L.alias_tier(self.t.ticker_aliases, self.merged_listings)
         mapping, pending, exact, tokens = R.resolve(self.merged_listings, alias, self.universe, self.registry,
-                                                    stage=self.staged)
+                                                    stage=self.staged, whole_words=self.whole_words)
         return self.staged("ticker_company", mapping), pending, exact, tokens
 
     @property

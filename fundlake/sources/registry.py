@@ -9,14 +9,17 @@ from fundlake.functions.text import pystrip, standardize_company_name
 from fundlake.sources.archives import bound_rows
 
 
-def registry_names(registry_rows: DataFrame, binding: DataFrame) -> DataFrame:
-    """(row_no, cnpj, legal_name, trade_name) for every registry row of a usable registry file."""
+def registry_names(registry_rows: DataFrame, binding: DataFrame, whole_words: bool = False) -> DataFrame:
+    """(row_no, cnpj, legal_name, trade_name) for every registry row of a usable registry file.
+
+    `whole_words=True` removes corporate suffixes only where they end a word.
+    """
     rows = bound_rows(registry_rows, binding, "registry")
     return rows.select(
         "row_no",
         pystrip(F.col("cnpj")).alias("cnpj"),
-        standardize_company_name(F.col("legal_name")).alias("legal_name"),
-        standardize_company_name(F.col("trade_name")).alias("trade_name"),
+        standardize_company_name(F.col("legal_name"), whole_words).alias("legal_name"),
+        standardize_company_name(F.col("trade_name"), whole_words).alias("trade_name"),
     )
 
 

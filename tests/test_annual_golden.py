@@ -125,3 +125,8 @@ def test_fundamentals_gate_and_coverage(spark, folder):
     assert cov == {("AAAA5", "no_cnpj"), ("GAMA3", "no_cnpj"), ("SAFI3", "no_cnpj"), ("BETA3", "no_income"),
                    ("DELT3", "no_income"), ("ALFA3", "no_capital"), ("ALFA4", "no_capital"),
                    ("BBBB4", "no_capital"), ("DELT3", "no_capital")}
+
+
+def test_whole_words_option(spark, folder):
+    got = {r.ticker: (r.cnpj, r.method) for r in jobs.ticker_company_map(spark, folder, whole_words=True).collect()}
+    assert got["SAFI3"] == ("K10", "token_name")
