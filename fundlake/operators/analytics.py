@@ -279,3 +279,17 @@ def graham_values(latest_stocks: DataFrame) -> DataFrame:
     value = F.when(ok, F.sqrt(F.lit(GRAHAM_FACTOR) * F.col("eps") * F.col("bvps")))
     return latest_stocks.select("capture_date", "ticker", "price", "eps", "bvps", value.alias("graham_value")).select(
         "*", (F.col("graham_value") / F.col("price") - 1).alias("margin"))
+
+# Reference SQL (DuckDB) of earnings_growth_5y, over net_income_by_year.
+EARNINGS_GROWTH_5Y_SQL = f"""
+WITH n AS ({NET_INCOME_BY_YEAR_SQL}),
+g AS (
+  SELECT cnpj, min(year) AS first_year, max(year) AS last_year,
+         arg_min(value, year) AS first_value, arg_max(value, year) AS last_value
+  FROM n GROUP BY cnpj
+)
+SELECT cnpj, CAST(first_year AS INT) AS first_year, CAST(last_year AS INT) AS last_year, first_value, last_value,
+       CASE WHEN first_value > 0 AND last_value > 0 AND last_year <> first_year
+            THEN pow(last_value / first_value, 1.0 / (last_year - first_year)) - 1 END AS cagr
+FROM g
+"""

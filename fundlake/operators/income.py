@@ -158,8 +158,9 @@ def duplicate_statement_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of scaled_statement_lines for as_of_year 2026 (closed years 2021-2025).
-SCALED_STATEMENT_LINES_SQL = r"""
+# Reference SQL (DuckDB): distinct current-period lines of the closed years 2021-2025 (as_of_year 2026),
+# keys trimmed, description folded, amount and scale still text.
+CURRENT_PERIOD_LINES_SQL = r"""
 WITH files AS (
   SELECT arg_min(source_file, member_no) AS source_file,
          CAST(regexp_extract(archive, '(\d{4})\.zip$', 1) AS INT) AS year, 'con' AS scope
@@ -177,14 +178,48 @@ WITH files AS (
                   '[^\x00-\x7F]', '', 'g'), '^\s+|\s+$', '', 'g')), '') AS description,
          regexp_replace(vl_conta, '^\s+|\s+$', '', 'g') AS vl,
          upper(regexp_replace(escala_moeda, '^\s+|\s+$', '', 'g')) AS scale,
-         upper(regexp_replace(ordem_exerc, '^\s+|\s+$', '', 'g')) AS period
+         upper(regexp_replace(ordem_exerc, '^\s+|\s+$', '', 'g')) AS period,
+         regexp_replace(versao, '^\s+|\s+$', '', 'g') AS versao
   FROM l JOIN files f USING (source_file)
   WHERE f.year BETWEEN 2021 AND 2025
 )
+SELECT * FROM t WHERE period = 'ÚLTIMO'
+"""
+
+# Reference SQL (DuckDB) of scaled_statement_lines, over the current-period lines above.
+SCALED_STATEMENT_LINES_SQL = rf"""
+WITH c AS ({CURRENT_PERIOD_LINES_SQL})
 SELECT source_file, row_no, cnpj, year, scope, code, description,
        CASE WHEN regexp_full_match(vl, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(vl AS DOUBLE) END
          * CASE WHEN scale = 'UNIDADE' THEN 1.0 ELSE 1000.0 END AS amount
-FROM t WHERE period = 'ÚLTIMO'
+FROM c
+"""
+
+# Reference SQL (DuckDB) of restated_statements: company-year-scopes filed in several versions.
+RESTATED_STATEMENTS_SQL = f"""
+WITH c AS ({CURRENT_PERIOD_LINES_SQL})
+SELECT cnpj, CAST(year AS INT) AS year, scope, CAST(count(DISTINCT versao) AS INT) AS n_versions,
+       list_sort(list(DISTINCT versao)) AS versions
+FROM c WHERE versao IS NOT NULL
+GROUP BY cnpj, year, scope HAVING count(DISTINCT versao) > 1
+"""
+
+# Reference SQL (DuckDB) of duplicate_statement_lines: a repeated line has an earlier row_no with the
+# same content, found here by numbering the lines of each content group.
+DUPLICATE_STATEMENT_LINES_SQL = """
+WITH l AS (
+  SELECT DISTINCT ON (source_file, row_no) * FROM statement_lines
+), n AS (
+  SELECT source_file, row_number() OVER (
+           PARTITION BY source_file, cnpj_cia, dt_refer, versao, denom_cia, cd_cvm, grupo_dfp, moeda, escala_moeda,
+                        ordem_exerc, dt_ini_exerc, dt_fim_exerc, cd_conta, ds_conta, vl_conta, st_conta_fixa
+           ORDER BY row_no) AS k
+  FROM l
+), r AS (
+  SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE k > 1) AS repeated_lines FROM n GROUP BY source_file
+)
+SELECT source_file, t.rows, r.lines, t.rows - r.lines AS landed_twice, r.repeated_lines
+FROM (SELECT source_file, count(*) AS rows FROM statement_lines GROUP BY source_file) t JOIN r USING (source_file)
 """
 
 # Reference SQL (DuckDB) of net_income_by_year, over the scaled lines above.

@@ -97,8 +97,8 @@ def listing_changes(entries: DataFrame, prev_year: int, new_year: int) -> DataFr
     return prev.join(new, "ticker").where(F.col("cnpj_prev") != F.col("cnpj_new"))
 
 
-# Reference SQL (DuckDB) of merged_listings for as_of_year 2026 (binding by the listing header names).
-MERGED_LISTINGS_SQL = """
+# Reference SQL (DuckDB): listing entries of 2025 and 2026 (as_of_year 2026), bound by the header names.
+LISTING_ENTRIES_SQL = """
 WITH files AS (
   SELECT arg_min(source_file, member_no) AS source_file,
          CAST(regexp_extract(archive, '(\\d{4})\\.zip$', 1) AS INT) AS year
@@ -112,9 +112,23 @@ WITH files AS (
   FROM listing_rows l JOIN files f USING (source_file)
   WHERE f.year IN (2025, 2026)
 )
+SELECT * FROM e WHERE coalesce(ticker, '') <> '' AND coalesce(cnpj, '') <> ''
+"""
+
+# Reference SQL (DuckDB) of merged_listings, over the entries above.
+MERGED_LISTINGS_SQL = f"""
+WITH e AS ({LISTING_ENTRIES_SQL})
 SELECT ticker, arg_max(cnpj, (year, row_no)) AS cnpj, CAST(max(year) AS INT) AS year
-FROM e WHERE coalesce(ticker, '') <> '' AND coalesce(cnpj, '') <> ''
-GROUP BY ticker
+FROM e GROUP BY ticker
+"""
+
+# Reference SQL (DuckDB) of listing_changes: each year's id is that of the ticker's last row in the year.
+LISTING_CHANGES_SQL = f"""
+WITH e AS ({LISTING_ENTRIES_SQL}),
+y AS (SELECT year, ticker, arg_max(cnpj, row_no) AS cnpj FROM e GROUP BY year, ticker)
+SELECT p.ticker, p.cnpj AS cnpj_prev, n.cnpj AS cnpj_new
+FROM y p JOIN y n ON p.ticker = n.ticker AND p.year = 2025 AND n.year = 2026
+WHERE p.cnpj <> n.cnpj
 """
 
 # Reference SQL (DuckDB) of ticker_alias_outcomes, over merged_listings as above.

@@ -3,24 +3,30 @@
 Each statement reads the landed tables as views named after them.
 """
 
-from fundlake.operators.income import NET_INCOME_BY_YEAR_SQL, SCALED_STATEMENT_LINES_SQL
+from fundlake.operators.income import (
+    DUPLICATE_STATEMENT_LINES_SQL, NET_INCOME_BY_YEAR_SQL, RESTATED_STATEMENTS_SQL, SCALED_STATEMENT_LINES_SQL,
+)
 from fundlake.operators.capital import COMPANY_CURRENCY_SCALE_SQL, SHARE_CAPITAL_SQL
-from fundlake.operators.listings import MERGED_LISTINGS_SQL, TICKER_ALIAS_OUTCOMES_SQL
+from fundlake.operators.listings import LISTING_CHANGES_SQL, MERGED_LISTINGS_SQL, TICKER_ALIAS_OUTCOMES_SQL
 from fundlake.sources.archives import ARCHIVE_MEMBER_CHOICE_SQL
 from fundlake.sources.feeds import FEED_NAMES_SQL
 from fundlake.sources.registry import REGISTRY_DUPLICATES_SQL
-from fundlake.operators.analytics import LATE_PAGES_SQL, INCOME_YOY_CHANGE_SQL
+from fundlake.operators.analytics import EARNINGS_GROWTH_5Y_SQL, INCOME_YOY_CHANGE_SQL, LATE_PAGES_SQL
 
 REFERENCE_SQL = {
     "archive_member_choice": ARCHIVE_MEMBER_CHOICE_SQL,
     "merged_listings": MERGED_LISTINGS_SQL,
+    "listing_changes": LISTING_CHANGES_SQL,
     "ticker_alias_outcomes": TICKER_ALIAS_OUTCOMES_SQL,
     "registry_duplicates": REGISTRY_DUPLICATES_SQL,
     "feed_names": FEED_NAMES_SQL,
     "late_pages": LATE_PAGES_SQL,
     "scaled_statement_lines": SCALED_STATEMENT_LINES_SQL,
     "net_income_by_year": NET_INCOME_BY_YEAR_SQL,
+    "restated_statements": RESTATED_STATEMENTS_SQL,
+    "duplicate_statement_lines": DUPLICATE_STATEMENT_LINES_SQL,
     "income_yoy_change": INCOME_YOY_CHANGE_SQL,
+    "earnings_growth_5y": EARNINGS_GROWTH_5Y_SQL,
     "company_currency_scale": COMPANY_CURRENCY_SCALE_SQL,
     "share_capital": SHARE_CAPITAL_SQL,
 }
