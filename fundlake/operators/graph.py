@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import clean_ticker, pystrip
+from fundlake.operators.listings import MERGED_LISTINGS_SQL
 from fundlake.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
-
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize and truncate lineage in the shared checkpoint folder."""
     spark = df.sparkSession
@@ -49,17 +47,19 @@ def issuer_edges(listing_rows: DataFrame, aliases: DataFrame) -> tuple[DataFrame
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node text of each connected component.
 
     Min-label propagation with pointer jumping: each round every node takes the
     smallest label among itself and its neighbours, then the label of its
-    label, so chains collapse in logarithmic rounds. The min aggregations
-    combine map-side, so a company with very many tickers stays cheap.
+    label, so chains collapse in logarithmic rounds. Labels only decrease, so
+    the loop runs until no label changes, however long the chains. The min
+    aggregations combine map-side, so a company with very many tickers stays
+    cheap.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         neighbour = (
             both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
             .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
@@ -88,7 +88,7 @@ def issuer_components(listing_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return typed.join(comp, "node").join(sizes, "component").select("node", "node_type", "component", "size")
 
 
-def alias_closure(aliases: DataFrame, listed: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def alias_closure(aliases: DataFrame, listed: DataFrame) -> DataFrame:
     """(ticker, resolved, hops): follow sibling links from each alias ticker to a listed ticker.
 
     Aliases form a functional graph (one sibling per ticker). Pointer doubling
@@ -111,7 +111,7 @@ def alias_closure(aliases: DataFrame, listed: DataFrame, max_rounds: int = MAX_R
     )
     state = _cut(state)
     # 2**rounds >= number of nodes: every chain to a fixed point is covered.
-    rounds = min(max_rounds, max(1, state.count()).bit_length() + 1)
+    rounds = max(1, state.count()).bit_length() + 1
     for _ in range(rounds):
         hop = state.select(F.col("ticker").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("dist").alias("d2"))
         new = state.join(hop, "nxt", "left").select(
@@ -130,3 +130,52 @@ def alias_closure(aliases: DataFrame, listed: DataFrame, max_rounds: int = MAX_R
     return a.select("ticker").join(resolved, "ticker").select(
         "ticker", F.when(ok, F.col("nxt")).alias("resolved"), F.when(ok, F.col("dist")).cast("int").alias("hops"),
     )
+
+
+# Reference SQL (DuckDB) of issuer_components: every node's reachable set by a recursive walk, the
+# component its smallest member.
+ISSUER_COMPONENTS_SQL = r"""
+WITH RECURSIVE lr AS (
+  SELECT upper(regexp_replace(codigo_negociacao, '^\s+|\s+$', '', 'g')) AS ticker,
+         regexp_replace(cnpj_companhia, '^\s+|\s+$', '', 'g') AS cnpj
+  FROM listing_rows
+), al AS (
+  SELECT upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS src,
+         upper(regexp_replace(sibling, '^\s+|\s+$', '', 'g')) AS dst
+  FROM ticker_aliases
+), nodes AS (
+  SELECT ticker AS node, 'ticker' AS node_type FROM lr WHERE coalesce(ticker, '') <> ''
+  UNION SELECT cnpj, 'cnpj' FROM lr WHERE coalesce(cnpj, '') <> ''
+  UNION SELECT src, 'ticker' FROM al WHERE coalesce(src, '') <> ''
+  UNION SELECT dst, 'ticker' FROM al WHERE coalesce(dst, '') <> ''
+), e AS (
+  SELECT ticker AS a, cnpj AS b FROM lr WHERE coalesce(ticker, '') <> '' AND coalesce(cnpj, '') <> ''
+  UNION SELECT src, dst FROM al WHERE coalesce(src, '') <> '' AND coalesce(dst, '') <> ''
+), u AS (
+  SELECT a, b FROM e UNION SELECT b, a FROM e
+), reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, u.b FROM reach r JOIN u ON u.a = r.other
+), comp AS (
+  SELECT node, min(other) AS component FROM reach GROUP BY node
+)
+SELECT n.node, n.node_type, c.component, count(*) OVER (PARTITION BY c.component) AS size
+FROM nodes n JOIN comp c USING (node)
+"""
+
+# Reference SQL (DuckDB) of alias_closure: walk each alias chain link by link, stopping at a listed
+# ticker or before a revisit.
+ALIAS_CLOSURE_SQL = f"""
+WITH RECURSIVE m AS ({MERGED_LISTINGS_SQL}),
+walk(start, cur, hops, seen) AS (
+  SELECT ticker, ticker, 0, [ticker] FROM ticker_aliases
+  UNION ALL
+  SELECT w.start, a.sibling, w.hops + 1, list_append(w.seen, a.sibling)
+  FROM walk w JOIN ticker_aliases a ON a.ticker = w.cur
+  WHERE w.cur NOT IN (SELECT ticker FROM m) AND NOT list_contains(w.seen, a.sibling)
+)
+SELECT a.ticker, h.cur AS resolved, CAST(h.hops AS INT) AS hops
+FROM ticker_aliases a
+LEFT JOIN (SELECT * FROM walk WHERE cur IN (SELECT ticker FROM m)) h ON h.start = a.ticker
+"""

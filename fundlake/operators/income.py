@@ -158,9 +158,10 @@ def duplicate_statement_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): distinct current-period lines of the closed years 2021-2025 (as_of_year 2026),
-# keys trimmed, description folded, amount and scale still text.
-CURRENT_PERIOD_LINES_SQL = r"""
+def current_period_lines_sql(years: str) -> str:
+    """Reference SQL (DuckDB): distinct current-period lines of the statement files whose archive year
+    `f.year` meets the predicate `years`; keys trimmed, description folded, amount and scale still text."""
+    return r"""
 WITH files AS (
   SELECT arg_min(source_file, member_no) AS source_file,
          CAST(regexp_extract(archive, '(\d{4})\.zip$', 1) AS INT) AS year, 'con' AS scope
@@ -181,20 +182,58 @@ WITH files AS (
          upper(regexp_replace(ordem_exerc, '^\s+|\s+$', '', 'g')) AS period,
          regexp_replace(versao, '^\s+|\s+$', '', 'g') AS versao
   FROM l JOIN files f USING (source_file)
-  WHERE f.year BETWEEN 2021 AND 2025
+  WHERE """ + years + r"""
 )
 SELECT * FROM t WHERE period = 'ÚLTIMO'
 """
 
-# Reference SQL (DuckDB) of scaled_statement_lines, over the current-period lines above.
-SCALED_STATEMENT_LINES_SQL = rf"""
-WITH c AS ({CURRENT_PERIOD_LINES_SQL})
+
+def scaled_lines_sql(lines_sql: str) -> str:
+    """Reference SQL (DuckDB): the current-period lines of `lines_sql` with amounts in whole reais."""
+    return rf"""
+WITH c AS ({lines_sql})
 SELECT source_file, row_no, cnpj, year, scope, code, description,
        CASE WHEN regexp_full_match(vl, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(vl AS DOUBLE) END
          * CASE WHEN scale = 'UNIDADE' THEN 1.0 ELSE 1000.0 END AS amount
 FROM c
 """
 
+
+def net_income_sql(scaled_sql: str) -> str:
+    """Reference SQL (DuckDB): one net income per company and year over the scaled lines `scaled_sql`."""
+    return f"""
+WITH s AS ({scaled_sql}),
+r AS (
+  SELECT *,
+    code IN ('3.11', '3.09') AND (contains(description, 'lucro') OR contains(description, 'prejuizo'))
+      AND amount IS NOT NULL AS by_code,
+    starts_with(code, '3.') AND (contains(description, 'lucro liquido') OR contains(description, 'prejuizo liquido')
+      OR contains(description, 'lucro/prejuizo') OR contains(description, 'resultado liquido')) AS by_desc,
+    length(code) - length(replace(code, '.', '')) AS depth
+  FROM s
+), a AS (
+  SELECT cnpj, year,
+    arg_max(amount, row_no) FILTER (WHERE scope = 'con' AND by_code) AS con_code,
+    arg_max_null(amount, (depth, code, row_no)) FILTER (WHERE scope = 'con' AND by_desc) AS con_desc,
+    arg_max(amount, row_no) FILTER (WHERE scope = 'ind' AND by_code) AS ind_code,
+    arg_max_null(amount, (depth, code, row_no)) FILTER (WHERE scope = 'ind' AND by_desc) AS ind_desc
+  FROM r GROUP BY cnpj, year
+)
+SELECT cnpj, year,
+  coalesce(con_code, con_desc, ind_code, ind_desc) AS value,
+  CASE WHEN con_code IS NOT NULL OR con_desc IS NOT NULL THEN 'con' ELSE 'ind' END AS scope,
+  CASE WHEN con_code IS NOT NULL THEN 'code' WHEN con_desc IS NOT NULL THEN 'description'
+       WHEN ind_code IS NOT NULL THEN 'code' ELSE 'description' END AS rule
+FROM a WHERE coalesce(con_code, con_desc, ind_code, ind_desc) IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB) for as_of_year 2026: the closed years 2021-2025, and every archive year before 2026.
+CURRENT_PERIOD_LINES_SQL = current_period_lines_sql("f.year BETWEEN 2021 AND 2025")
+SCALED_STATEMENT_LINES_SQL = scaled_lines_sql(CURRENT_PERIOD_LINES_SQL)
+NET_INCOME_BY_YEAR_SQL = net_income_sql(SCALED_STATEMENT_LINES_SQL)
+INCOME_HISTORY_BACKFILL_SQL = net_income_sql(scaled_lines_sql(current_period_lines_sql("f.year < 2026")))
+
 # Reference SQL (DuckDB) of restated_statements: company-year-scopes filed in several versions.
 RESTATED_STATEMENTS_SQL = f"""
 WITH c AS ({CURRENT_PERIOD_LINES_SQL})
@@ -222,29 +261,3 @@ SELECT source_file, t.rows, r.lines, t.rows - r.lines AS landed_twice, r.repeate
 FROM (SELECT source_file, count(*) AS rows FROM statement_lines GROUP BY source_file) t JOIN r USING (source_file)
 """
 
-# Reference SQL (DuckDB) of net_income_by_year, over the scaled lines above.
-NET_INCOME_BY_YEAR_SQL = f"""
-WITH s AS ({SCALED_STATEMENT_LINES_SQL}),
-r AS (
-  SELECT *,
-    code IN ('3.11', '3.09') AND (contains(description, 'lucro') OR contains(description, 'prejuizo'))
-      AND amount IS NOT NULL AS by_code,
-    starts_with(code, '3.') AND (contains(description, 'lucro liquido') OR contains(description, 'prejuizo liquido')
-      OR contains(description, 'lucro/prejuizo') OR contains(description, 'resultado liquido')) AS by_desc,
-    length(code) - length(replace(code, '.', '')) AS depth
-  FROM s
-), a AS (
-  SELECT cnpj, year,
-    arg_max(amount, row_no) FILTER (WHERE scope = 'con' AND by_code) AS con_code,
-    arg_max_null(amount, (depth, code, row_no)) FILTER (WHERE scope = 'con' AND by_desc) AS con_desc,
-    arg_max(amount, row_no) FILTER (WHERE scope = 'ind' AND by_code) AS ind_code,
-    arg_max_null(amount, (depth, code, row_no)) FILTER (WHERE scope = 'ind' AND by_desc) AS ind_desc
-  FROM r GROUP BY cnpj, year
-)
-SELECT cnpj, year,
-  coalesce(con_code, con_desc, ind_code, ind_desc) AS value,
-  CASE WHEN con_code IS NOT NULL OR con_desc IS NOT NULL THEN 'con' ELSE 'ind' END AS scope,
-  CASE WHEN con_code IS NOT NULL THEN 'code' WHEN con_desc IS NOT NULL THEN 'description'
-       WHEN ind_code IS NOT NULL THEN 'code' ELSE 'description' END AS rule
-FROM a WHERE coalesce(con_code, con_desc, ind_code, ind_desc) IS NOT NULL
-"""

@@ -4,8 +4,10 @@ Each statement reads the landed tables as views named after them.
 """
 
 from fundlake.operators.income import (
-    DUPLICATE_STATEMENT_LINES_SQL, NET_INCOME_BY_YEAR_SQL, RESTATED_STATEMENTS_SQL, SCALED_STATEMENT_LINES_SQL,
+    DUPLICATE_STATEMENT_LINES_SQL, INCOME_HISTORY_BACKFILL_SQL, NET_INCOME_BY_YEAR_SQL, RESTATED_STATEMENTS_SQL,
+    SCALED_STATEMENT_LINES_SQL,
 )
+from fundlake.operators.graph import ALIAS_CLOSURE_SQL, ISSUER_COMPONENTS_SQL
 from fundlake.operators.capital import COMPANY_CURRENCY_SCALE_SQL, SHARE_CAPITAL_SQL
 from fundlake.operators.listings import LISTING_CHANGES_SQL, MERGED_LISTINGS_SQL, TICKER_ALIAS_OUTCOMES_SQL
 from fundlake.sources.archives import ARCHIVE_MEMBER_CHOICE_SQL
@@ -18,11 +20,14 @@ REFERENCE_SQL = {
     "merged_listings": MERGED_LISTINGS_SQL,
     "listing_changes": LISTING_CHANGES_SQL,
     "ticker_alias_outcomes": TICKER_ALIAS_OUTCOMES_SQL,
+    "alias_closure": ALIAS_CLOSURE_SQL,
+    "issuer_components": ISSUER_COMPONENTS_SQL,
     "registry_duplicates": REGISTRY_DUPLICATES_SQL,
     "feed_names": FEED_NAMES_SQL,
     "late_pages": LATE_PAGES_SQL,
     "scaled_statement_lines": SCALED_STATEMENT_LINES_SQL,
     "net_income_by_year": NET_INCOME_BY_YEAR_SQL,
+    "income_history_backfill": INCOME_HISTORY_BACKFILL_SQL,
     "restated_statements": RESTATED_STATEMENTS_SQL,
     "duplicate_statement_lines": DUPLICATE_STATEMENT_LINES_SQL,
     "income_yoy_change": INCOME_YOY_CHANGE_SQL,

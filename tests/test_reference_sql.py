@@ -43,3 +43,16 @@ def test_matches_reference_sql(spark, folder, con, name):
     want = rows(con.execute(REFERENCE_SQL[name]).fetchall())
     got = rows(getattr(jobs, name)(spark, folder).collect())
     assert got == want
+
+
+def test_listing_changes_where_ids_change(spark):
+    """The two smaller landings have no ticker whose company id changed; the larger one has some."""
+    from conftest import data_dir
+
+    folder = f"{data_dir()}/sf0.1"
+    c = duckdb.connect()
+    for t in PROJECT_TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    want = rows(c.execute(REFERENCE_SQL["listing_changes"]).fetchall())
+    assert want
+    assert rows(jobs.listing_changes(spark, folder).collect()) == want
