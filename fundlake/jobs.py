@@ -178,6 +178,7 @@ def capital_by_year(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YE
 def capital_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     plan = AnnualPlan(spark, folder)
     t = plan.t
+    # plan.capital_year holds the one archive year the capital job reads: safe to broadcast.
     files = C.capital_files(t.archive_members).join(F.broadcast(plan.capital_year), "year")
     scales = C.company_currency_scale(t.statement_lines, t.archive_members).join(
         F.broadcast(plan.capital_year), "year")

@@ -24,6 +24,7 @@ def company_currency_scale(lines: DataFrame, members: DataFrame) -> DataFrame:
     """
     files = statement_files(members).withColumn("scope_rank", F.when(F.col("scope") == "con", 0).otherwise(1))
     mult = scale_multiplier(F.col("escala_moeda"))
+    # The file list has one row per chosen archive member, however many rows the files hold: safe to broadcast.
     return (
         lines.select("source_file", "row_no", "cnpj_cia", "escala_moeda")
         .where(in_files(files))
@@ -57,6 +58,7 @@ def capital_archive_year(members: DataFrame, as_of_year: int) -> DataFrame:
 
 def parsed_capital(capital_rows: DataFrame, binding: DataFrame, files: DataFrame, scales: DataFrame) -> DataFrame:
     """Capital rows of the given files with parsed, scaled counts and parsed versions."""
+    # The file list has one row per chosen archive member, however many rows the files hold: safe to broadcast.
     rows = bound_rows(capital_rows, binding, "capital").join(F.broadcast(files), "source_file")
     rows = rows.withColumn("cnpj", pystrip(F.col("cnpj")))
     scaled = rows.join(scales, ["year", "cnpj"], "left")
@@ -96,6 +98,7 @@ def valid_capital(latest: DataFrame) -> DataFrame:
 
 def share_capital_for(capital_rows, lines, members, binding, years: DataFrame) -> DataFrame:
     """(year, cnpj, total, treasury) for the capital files of the archive years in `years`."""
+    # One row per archive year: safe to broadcast.
     files = capital_files(members).join(F.broadcast(years), "year")
     scales = company_currency_scale(lines, members).join(F.broadcast(years), "year")
     return valid_capital(latest_versions(parsed_capital(capital_rows, binding, files, scales)))

@@ -71,6 +71,7 @@ def scaled_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Current-period lines with cleaned keys and amounts in whole reais (copies not removed)."""
     period = F.upper(pystrip(F.col("ordem_exerc")))
     mult = F.coalesce(scale_multiplier(F.col("escala_moeda")), F.lit(DEFAULT_MULTIPLIER))
+    # The file list has one row per chosen archive member, however many rows the files hold: safe to broadcast.
     return (
         lines.where(in_files(files))
         .join(F.broadcast(files), "source_file")

@@ -21,6 +21,7 @@ def listing_entries(listing_rows: DataFrame, members: DataFrame, binding: DataFr
         .where(F.col("year").isin(*years))
     )
     rows = bound_rows(listing_rows, binding, "listing")
+    # One row per chosen archive member, however many rows the files hold: safe to broadcast.
     return rows.join(F.broadcast(chosen), "source_file").select(
         "year", "source_file", "row_no", clean_ticker(F.col("ticker")).alias("ticker"),
         pystrip(F.col("cnpj")).alias("cnpj"),

@@ -155,6 +155,7 @@ def bound_rows(rows: DataFrame, binding: DataFrame, role: str) -> DataFrame:
             expr = F.when(F.col(f"h_{name}") == F.lit(c), F.col(c)).otherwise(expr)
         resolved.append(expr.alias(name))
         resolved.append(F.col(f"h_{name}").isNotNull().alias(f"has_{name}"))
+    # One row per bound file: safe to broadcast.
     return rows.join(F.broadcast(per_file), "source_file").select("source_file", "row_no", *resolved)
 
 
