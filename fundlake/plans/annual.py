@@ -119,8 +119,8 @@ class AnnualPlan:
 
     @cached_property
     def universe(self) -> DataFrame:
-        """Active stock tickers and names from the latest daily stock table."""
-        return self.staged("universe", self.latest_stocks.select("ticker", "name"))
+        """Active stock tickers and names from the latest daily stock table (already staged, so not written again)."""
+        return self.latest_stocks.select("ticker", "name")
 
     # ------------------------------------------------------------ filings
     @cached_property
