@@ -12,7 +12,7 @@ from fundlake.operators.capital import COMPANY_CURRENCY_SCALE_SQL, SHARE_CAPITAL
 from fundlake.operators.listings import LISTING_CHANGES_SQL, MERGED_LISTINGS_SQL, TICKER_ALIAS_OUTCOMES_SQL
 from fundlake.sources.archives import ARCHIVE_MEMBER_CHOICE_SQL
 from fundlake.sources.feeds import FEED_NAMES_SQL
-from fundlake.sources.registry import REGISTRY_DUPLICATES_SQL
+from fundlake.sources.registry import REGISTRY_DUPLICATES_SQL, REGISTRY_NAMES_SQL
 from fundlake.operators.analytics import EARNINGS_GROWTH_5Y_SQL, INCOME_YOY_CHANGE_SQL, LATE_PAGES_SQL
 
 REFERENCE_SQL = {
@@ -22,6 +22,7 @@ REFERENCE_SQL = {
     "ticker_alias_outcomes": TICKER_ALIAS_OUTCOMES_SQL,
     "alias_closure": ALIAS_CLOSURE_SQL,
     "issuer_components": ISSUER_COMPONENTS_SQL,
+    "registry_names": REGISTRY_NAMES_SQL,
     "registry_duplicates": REGISTRY_DUPLICATES_SQL,
     "feed_names": FEED_NAMES_SQL,
     "late_pages": LATE_PAGES_SQL,

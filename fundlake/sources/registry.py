@@ -43,3 +43,35 @@ FROM registry_rows
 WHERE coalesce(trim(cnpj_cia), '') <> ''
 GROUP BY 1 HAVING count(*) > 1
 """
+
+
+# Reference SQL (DuckDB) of registry_names, binding by the registry header names: fold, upper-case, replace the
+# name noise in order, blank other punctuation, collapse spaces, expand BCO and CIA.
+REGISTRY_NAMES_SQL = r"""
+WITH n AS (
+  SELECT source_file, row_no, 'legal' AS part, denom_social AS raw FROM registry_rows
+  UNION ALL
+  SELECT source_file, row_no, 'trade', denom_comerc FROM registry_rows
+), f AS (
+  SELECT source_file, row_no, part,
+         upper(regexp_replace(regexp_replace(strip_accents(raw), '[^\x00-\x7F]', '', 'g'), '^\s+|\s+$', '', 'g'))
+           AS s
+  FROM n
+), c AS (
+  SELECT source_file, row_no, part,
+         trim(regexp_replace(regexp_replace(
+           replace(replace(replace(replace(replace(replace(replace(replace(replace(s,
+             ' S.A.', ' '), ' S/A', ' '), ' SA', ' '), ' ON', ' '), ' PN', ' '), ' N1', ' '), ' N2', ' '), ' NM', ' '),
+             '.', ' '),
+           '[^A-Z0-9 ]', ' ', 'g'), ' +', ' ', 'g')) AS s
+  FROM f
+), w AS (
+  SELECT source_file, row_no, part,
+         coalesce(regexp_replace(regexp_replace(s, '\bBCO\b', 'BANCO', 'g'), '\bCIA\b', 'COMPANHIA', 'g'), '') AS s
+  FROM c
+)
+SELECT w.row_no, regexp_replace(r.cnpj_cia, '^\s+|\s+$', '', 'g') AS cnpj,
+       max(s) FILTER (WHERE part = 'legal') AS legal_name, max(s) FILTER (WHERE part = 'trade') AS trade_name
+FROM w JOIN registry_rows r USING (source_file, row_no)
+GROUP BY w.source_file, w.row_no, r.cnpj_cia
+"""
