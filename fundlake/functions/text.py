@@ -113,3 +113,15 @@ def python_fold(text: str | None) -> str:
         return ""
     text = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
     return text.strip().lower()
+
+
+# Reference SQL (DuckDB) of text_folding: every distinct account description and its folded form. The
+# ordinal marks and the no-break space are decomposed by hand, as DuckDB's strip_accents leaves them.
+TEXT_FOLDING_SQL = r"""
+SELECT raw,
+       coalesce(lower(regexp_replace(
+         regexp_replace(strip_accents(replace(replace(replace(raw, 'º', 'o'), 'ª', 'a'), chr(160), ' ')),
+                        '[^\x00-\x7F]', '', 'g'),
+         '^[\s\x0b\x1c-\x1f]+|[\s\x0b\x1c-\x1f]+$', '', 'g')), '') AS folded
+FROM (SELECT DISTINCT ds_conta AS raw FROM statement_lines)
+"""

@@ -10,6 +10,7 @@ from fundlake.operators.income import (
 from fundlake.operators.graph import ALIAS_CLOSURE_SQL, ISSUER_COMPONENTS_SQL
 from fundlake.operators.capital import COMPANY_CURRENCY_SCALE_SQL, SHARE_CAPITAL_SQL
 from fundlake.operators.listings import LISTING_CHANGES_SQL, MERGED_LISTINGS_SQL, TICKER_ALIAS_OUTCOMES_SQL
+from fundlake.functions.text import TEXT_FOLDING_SQL
 from fundlake.sources.archives import ARCHIVE_MEMBER_CHOICE_SQL
 from fundlake.sources.feeds import FEED_NAMES_SQL
 from fundlake.sources.registry import REGISTRY_DUPLICATES_SQL, REGISTRY_NAMES_SQL
@@ -26,6 +27,7 @@ REFERENCE_SQL = {
     "registry_duplicates": REGISTRY_DUPLICATES_SQL,
     "feed_names": FEED_NAMES_SQL,
     "late_pages": LATE_PAGES_SQL,
+    "text_folding": TEXT_FOLDING_SQL,
     "scaled_statement_lines": SCALED_STATEMENT_LINES_SQL,
     "net_income_by_year": NET_INCOME_BY_YEAR_SQL,
     "income_history_backfill": INCOME_HISTORY_BACKFILL_SQL,
