@@ -212,3 +212,48 @@ r AS (
 SELECT year, cnpj, total, treasury, greatest(total - treasury, 0.0) AS outstanding
 FROM vals WHERE coalesce(cnpj, '') <> '' AND total > 0
 """
+
+# Reference SQL (DuckDB) of capital_anomalies for as_of_year 2026, over the file share_capital reads.
+CAPITAL_ANOMALIES_SQL = f"""
+WITH yr AS (
+  SELECT max(y) AS year FROM (
+    SELECT CAST(regexp_extract(archive, '(\\d{{4}})\\.zip$', 1) AS INT) AS y FROM archive_members
+    WHERE archive LIKE 'dfp_%') WHERE y IN (2024, 2025)
+), f AS (
+  SELECT arg_min(source_file, member_no) AS source_file, arg_min(lower(header), member_no) AS header,
+         CAST(regexp_extract(archive, '(\\d{{4}})\\.zip$', 1) AS INT) AS year
+  FROM archive_members WHERE archive LIKE 'dfp_%' AND contains(lower(member), 'composicao_capital')
+  GROUP BY archive
+), cf AS (SELECT f.* FROM f JOIN yr USING (year)),
+sc AS ({COMPANY_CURRENCY_SCALE_SQL}),
+r AS (
+  SELECT c.row_no, regexp_replace(c.cnpj_cia, '^\\s+|\\s+$', '', 'g') AS cnpj, cf.year,
+         contains(cf.header, 'qt_acao_total_cap_integr') AS has_total,
+         list_contains(list_transform(string_split(cf.header, ';'), lambda h: trim(h)), 'versao') AS has_version,
+         c.versao, c.qt_acao_total_cap_integr AS t, c.qt_acao_ordin_cap_integr AS o,
+         c.qt_acao_pref_cap_integr AS p, c.qt_acao_total_tesouro AS tr
+  FROM capital_rows c JOIN cf USING (source_file)
+), n AS (
+  SELECT r.row_no, r.cnpj, r.has_total, r.has_version,
+    CASE WHEN regexp_full_match(trim(versao), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+         THEN CAST(trim(versao) AS DOUBLE) END AS parsed_version,
+    coalesce(sc.multiplier, 1000.0) AS m,
+    CASE WHEN regexp_full_match(trim(t), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(t) AS DOUBLE) END AS t,
+    CASE WHEN regexp_full_match(trim(o), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(o) AS DOUBLE) END AS o,
+    CASE WHEN regexp_full_match(trim(p), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(p) AS DOUBLE) END AS p,
+    CASE WHEN regexp_full_match(trim(tr), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(tr) AS DOUBLE) END AS tr
+  FROM r LEFT JOIN sc ON sc.year = r.year AND sc.cnpj = r.cnpj
+  WHERE coalesce(r.cnpj, '') <> ''
+), latest AS (
+  SELECT cnpj, arg_max_null(row(has_total, t * m, o * m, p * m, tr * m), (coalesce(parsed_version, 0), row_no)) AS x
+  FROM n GROUP BY cnpj
+), vals AS (
+  SELECT cnpj, CASE WHEN x[1] THEN x[2] ELSE x[3] + x[4] END AS total, coalesce(x[5], 0.0) AS treasury
+  FROM latest
+)
+SELECT cnpj, 'invalid_latest' AS issue FROM vals WHERE NOT coalesce(total > 0, false)
+UNION
+SELECT cnpj, 'treasury_above_total' FROM vals WHERE total > 0 AND treasury > total
+UNION
+SELECT cnpj, 'bad_version' FROM n WHERE has_version AND parsed_version IS NULL
+"""

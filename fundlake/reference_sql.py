@@ -8,7 +8,7 @@ from fundlake.operators.income import (
     SCALED_STATEMENT_LINES_SQL,
 )
 from fundlake.operators.graph import ALIAS_CLOSURE_SQL, ISSUER_COMPONENTS_SQL
-from fundlake.operators.capital import CAPITAL_BY_YEAR_SQL, COMPANY_CURRENCY_SCALE_SQL, SHARE_CAPITAL_SQL
+from fundlake.operators.capital import CAPITAL_ANOMALIES_SQL, CAPITAL_BY_YEAR_SQL, COMPANY_CURRENCY_SCALE_SQL, SHARE_CAPITAL_SQL
 from fundlake.operators.listings import LISTING_CHANGES_SQL, MERGED_LISTINGS_SQL, TICKER_ALIAS_OUTCOMES_SQL
 from fundlake.functions.text import TEXT_FOLDING_SQL
 from fundlake.sources.archives import ARCHIVE_MEMBER_CHOICE_SQL
@@ -38,4 +38,5 @@ REFERENCE_SQL = {
     "company_currency_scale": COMPANY_CURRENCY_SCALE_SQL,
     "share_capital": SHARE_CAPITAL_SQL,
     "capital_by_year": CAPITAL_BY_YEAR_SQL,
+    "capital_anomalies": CAPITAL_ANOMALIES_SQL,
 }
