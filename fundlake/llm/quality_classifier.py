@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.words import AS_WRITTEN, SHAPE, SPLIT_SYMBOLS, hash_words, ngrams, text_blocks
+from fundlake.llm.words import quality_features, text_blocks
 
 HELD_OUT_FOLDS = 5
 ACCEPT = 0.3
@@ -39,23 +39,6 @@ class Settings:
     l2: float = 0.1
 
 
-def _features(block: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(feature numbers, text number of each), one entry for each occurrence."""
-    offsets, (words, shapes) = hash_words(block, SPLIT_SYMBOLS, AS_WRITTEN, SHAPE)
-    found, owner = [], []
-    for seed, hashes in enumerate((words, shapes)):
-        for n in (1, 2):
-            grams, bounds = ngrams(hashes, offsets, n)
-            found.append((grams + np.uint64(seed * 2 + n)) >> np.uint64(64 - bits))
-            owner.append(np.repeat(np.arange(len(block)), np.diff(bounds)))
-    again = np.flatnonzero(words[1:] == words[:-1]) + 1
-    text = np.searchsorted(offsets, again, side="right") - 1
-    text = text[again > offsets[text]]
-    found.append(np.zeros(len(text), dtype=np.uint64))
-    owner.append(text)
-    return np.concatenate(found).astype(np.int64), np.concatenate(owner)
-
-
 def train(samples: list[tuple[np.ndarray, int]], s: Settings) -> tuple[np.ndarray, float]:
     """(weights, bias) after FTRL-proximal updates, one text at a time.
 
@@ -90,7 +73,7 @@ def train(samples: list[tuple[np.ndarray, int]], s: Settings) -> tuple[np.ndarra
 def predict(block: list[bytes], weights: np.ndarray, bias: float) -> np.ndarray:
     """Probability of good quality for each text of a block."""
     bits = int(len(weights)).bit_length() - 1
-    ids, owner = _features(block, bits)
+    ids, owner = quality_features(block, bits)
     # Repeats of a feature count in the norm as in training, so count each (text, feature) once.
     pairs, count = np.unique((owner << bits) | ids, return_counts=True)
     owner, ids = pairs >> bits, pairs & ((1 << bits) - 1)
@@ -130,7 +113,7 @@ def fit(docs: DataFrame, labels: DataFrame, s: Settings = Settings()) -> tuple[n
     def features(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            ids = _features([text.encode("utf-8", "surrogatepass")], s.bits)[0]
+            ids = quality_features([text.encode("utf-8", "surrogatepass")], s.bits)[0]
             out.append(ids[:: max(1, -(-len(ids) // step))].astype(np.int32).tobytes())
         return pd.Series(out, dtype=object)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.llm import quality_classifier
+from fundlake.llm import quality_classifier, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from `labels`."""
     return quality_classifier.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Base counts and the keep-or-drop verdict of every document."""
+    return quality_rules.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -126,3 +126,23 @@ def ngrams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
         inside[ends[(ends >= 0) & (ends < size)]] = False
     # A window is outside if it starts in the last n-1 words of its text; short texts are covered too.
     return mix(total[inside]), bounds
+
+
+def quality_features(block: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """(feature numbers, text number of each), one entry for each occurrence.
+
+    Features are words and word pairs as written, the same by shape, and one for a pair of equal words.
+    """
+    offsets, (words, shapes) = hash_words(block, SPLIT_SYMBOLS, AS_WRITTEN, SHAPE)
+    found, owner = [], []
+    for seed, hashes in enumerate((words, shapes)):
+        for n in (1, 2):
+            grams, bounds = ngrams(hashes, offsets, n)
+            found.append((grams + np.uint64(seed * 2 + n)) >> np.uint64(64 - bits))
+            owner.append(np.repeat(np.arange(len(block)), np.diff(bounds)))
+    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    text = np.searchsorted(offsets, again, side="right") - 1
+    text = text[again > offsets[text]]
+    found.append(np.zeros(len(text), dtype=np.uint64))
+    owner.append(text)
+    return np.concatenate(found).astype(np.int64), np.concatenate(owner)
