@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.words import quality_features, text_blocks
+from fundlake.llm.words import fold, quality_features, text_blocks
 
 HELD_OUT_FOLDS = 5
 ACCEPT = 0.3
@@ -96,11 +96,6 @@ def sample_labels(labels: DataFrame, per_class: int, held_out: Column) -> DataFr
     return pick(0).select("doc_id", "quality").unionByName(pick(1).select("doc_id", "quality"))
 
 
-def fold(key: str, folds: int) -> Column:
-    """crc32 of an id's decimal text, modulo `folds`; a null id counts as an empty text."""
-    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
-
-
 def fit(docs: DataFrame, labels: DataFrame, s: Settings = Settings()) -> tuple[np.ndarray, float]:
     """Train on the labelled texts outside the held-out fold.
 

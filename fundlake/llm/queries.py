@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.llm import quality_classifier, quality_rules
+from fundlake.llm import language_id, quality_classifier, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Base counts and the keep-or-drop verdict of every document."""
     return quality_rules.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the rows that name theirs."""
+    return language_id.identify(_table(spark, folder, "documents"))
