@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlake.llm import language_id, quality_classifier, quality_rules
+from fundlake.llm import byte_bpe, language_id, packing, quality_classifier, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +27,20 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the rows that name theirs."""
     return language_id.identify(_table(spark, folder, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document and their decoding, as digests.
+
+    `tokenizers` is the folder of vocabulary files; it defaults to the environment's TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_bpe.encode_documents(_table(spark, folder, "documents"), ranks)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document cut into pieces of training sequences; a checksum stands for each piece's ids."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset", "context", "step_group")

@@ -153,3 +153,10 @@ def quality_features(block: list[bytes], bits: int) -> tuple[np.ndarray, np.ndar
 def fold(key: str, folds: int) -> Column:
     """crc32 of an id's decimal text, modulo `folds`; a null id counts as an empty text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def forget_rare(known: dict, most: int = 400_000) -> None:
+    """Keep a worker's memory of words bounded: drop those first seen late, which are mostly rare."""
+    if len(known) > most:
+        for word in list(known)[most // 2:]:
+            del known[word]
