@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, language_id, packing, quality_classifier, quality_rules
+from fundlake.llm import byte_bpe, chat_perspectives, language_id, packing, quality_classifier, quality_rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,18 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "context", "step_group")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of near-equal bytes; 16 bytes stand for a row's other columns."""
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return sharding.shard_rows(rows, "size", 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered once for each of its speakers, with training masks."""
+    return chat_perspectives.render_perspectives(_table(spark, folder, "conversations"))
