@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, chat_perspectives, language_id, packing, quality_classifier, quality_rules, sharding
+from fundlake.llm import byte_bpe, chat_perspectives, language_id, near_duplicates, packing, quality_classifier, quality_rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once for each of its speakers, with training masks."""
     return chat_perspectives.render_perspectives(_table(spark, folder, "conversations"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
