@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, chat_perspectives, language_id, near_duplicates, packing, quality_classifier, quality_rules, sharding
+from fundlake.llm import byte_bpe, chat_perspectives, embedding_duplicates, language_id, near_duplicates, packing, quality_classifier, quality_rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings."""
+    return embedding_duplicates.link_embeddings(_table(spark, folder, "embeddings"))
