@@ -116,7 +116,7 @@ def _compare(s: Settings):
 def near_duplicate_classes(docs: DataFrame, s: Settings = Settings()) -> DataFrame:
     """(doc_id, text_key, class_id, kept) for every row of `docs`.
 
-    `class_id` is the smallest doc_id of the class and `kept` marks its rows. Null texts count as empty
+    `class_id` is the smallest doc_id of the class; `kept` marks that document, in each of its rows. Null texts count as empty
     ones, which are all equal; texts without words otherwise resemble nothing. `text_key` is a 64-bit
     hash of the text.
     """
@@ -158,16 +158,18 @@ def near_duplicate_classes(docs: DataFrame, s: Settings = Settings()) -> DataFra
     classes = materialize(connected_components(links), "classes")
     named = firsts.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
         "component", F.coalesce("component", "text_key"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    names = named.join(smallest, "component").select("text_key", "class_id")
+    smallest = named.groupBy("component").agg(F.min(F.struct("first_id", "text_key")).alias("first"))
+    names = named.join(smallest, "component").select(
+        "text_key", F.col("first.first_id").alias("class_id"), F.col("first.text_key").alias("class_text"))
     return sketched.select("doc_id", "text_key").join(names, "text_key").select(
-        "doc_id", "text_key", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+        "doc_id", "text_key", "class_id",
+        (F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_text"))).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, s: Settings = Settings()) -> DataFrame:
     """One row of `docs`, with all its columns, for each class."""
     best = near_duplicate_classes(docs, s).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).groupBy("_id").agg(F.min("_text").alias("_text"))
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     return docs.join(best, docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_text"))).dropDuplicates(
         ["_id", "_text"]).select(*[docs[c] for c in docs.columns])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, chat_perspectives, embedding_duplicates, language_id, near_duplicates, packing, quality_classifier, quality_rules, sharding
+from fundlake.llm import byte_bpe, chat_perspectives, embedding_duplicates, language_id, language_model, near_duplicates, packing, quality_classifier, quality_rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and components of all embeddings."""
     return embedding_duplicates.link_embeddings(_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a recurrent language model, beside a unigram base."""
+    return language_model.score_documents(_table(spark, folder, "documents"))
