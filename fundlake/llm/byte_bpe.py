@@ -12,6 +12,7 @@ import base64
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -34,6 +35,10 @@ _WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
 _TO_CHAR = {b: chr(0x100 + b) for b in range(256)}
 
 
+def _mapped(data: bytes) -> str:
+    return data.decode("latin-1").translate(_TO_CHAR)
+
+
 def read_ranks(lines: Iterable[str]) -> list[bytes]:
     """Tokens in order of rank."""
     ranks = dict(line.split() for line in lines if line.strip())
@@ -60,11 +65,10 @@ def _field(number: int, value: int | float | bytes) -> bytes:
     return _varint(number << 3 | 2) + _varint(len(value)) + value
 
 
-def to_model(tokens: list[bytes]) -> bytes:
+def to_model(tokens: list[str]) -> bytes:
     """A serialised sentencepiece model whose piece k is token k; the piece after the last is unknown."""
     unknown = 2
-    pieces = [_field(1, _field(1, token.decode("latin-1").translate(_TO_CHAR).encode()) + _field(2, -float(rank)))
-              for rank, token in enumerate(tokens)]
+    pieces = [_field(1, _field(1, token.encode()) + _field(2, -float(rank))) for rank, token in enumerate(tokens)]
     pieces.append(_field(1, _field(1, b"<unk>") + _field(2, 0.0) + _field(3, unknown)))
     bpe, absent = 2, (1 << 64) - 1
     trainer = (_field(3, bpe) + _field(4, len(tokens) + 1) + _field(40, len(tokens))
@@ -83,7 +87,7 @@ class Codec:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.whole = {token: k for k, token in enumerate(tokens)}
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=to_model(tokens))
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=to_model([_mapped(x) for x in tokens]))
         self.split = regex.compile(PRE_TOKENS).findall
         self.pre_tokens: dict[str, tuple[int, ...]] = {}
         self.words: dict[str, tuple[int, ...]] = {}
@@ -92,7 +96,7 @@ class Codec:
         new = [(x, x.encode()) for x in pre_tokens]
         # A pre-token that is itself a token is never split.
         self.pre_tokens.update((x, (self.whole[data],)) for x, data in new if data in self.whole)
-        rest = [(x, data.decode("latin-1").translate(_TO_CHAR)) for x, data in new if data not in self.whole]
+        rest = [(x, _mapped(data)) for x, data in new if data not in self.whole]
         if rest:
             ids = self.model.encode([mapped for _, mapped in rest], num_threads=1)
             self.pre_tokens.update((x, tuple(found)) for (x, _), found in zip(rest, ids, strict=True))
@@ -129,6 +133,12 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def _codec(tokens: tuple[bytes, ...]) -> Codec:
+    """One codec for a worker process: what it remembers serves all tasks that run there."""
+    return Codec(list(tokens))
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """doc_id, n_tokens, and digests of the ids and of the bytes they decode to, for every row.
 
@@ -136,11 +146,11 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     The ranks are read once on the driver and broadcast; a vocabulary is a few hundred kilobytes.
     """
     with open(rank_file, encoding="ascii") as lines:
-        tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(lines))
+        tokens = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(lines)))
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = Codec(tokens.value)
+        codec = _codec(tokens.value)
         digits = [str(k) for k in range(len(tokens.value))]
         for texts in batches:
             rows = []

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -60,7 +61,11 @@ class Vocabulary:
     @classmethod
     def read(cls, counts: DataFrame, common: int) -> Vocabulary:
         total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-        top = counts.orderBy(F.desc("n"), "word").limit(common).toPandas()
+        # Eight steps for each doubling of the count: few groups, and the last one that fits is the bound.
+        step = F.floor(8 * F.log2("n"))
+        sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect()
+        least = min((r["step"] for r, n in zip(sizes, accumulate(r["words"] for r in sizes), strict=True) if n <= common), default=1 << 30)
+        top = counts.where(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
         number = np.minimum(np.arange(len(top)), RARE)
         order = np.argsort(top["word"].to_numpy(np.int64))
         return cls(top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order], number[order],

@@ -12,16 +12,22 @@ and a repeated task gives the same sequences.
 
 from __future__ import annotations
 
+import json
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import pyarrow as pa
+import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
+from fundlake.llm.byte_bpe import to_model
 from fundlake.llm.words import forget_rare
 
 CONTEXTS = (256, 512, 1024, 2048)
@@ -32,40 +38,71 @@ STEP_TOKENS = 16_384
 #: Steps whose sequences are balanced against each other.
 STEPS_AT_ONCE = 4
 PART_CHARS = 1 << 20
-#: A word's trailing marks are tokens of their own after a letter.
 _MARKS = ".,!?;:"
 
 
+def _byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, all other bytes for U+0100 onwards in their order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in visible]
+    return [chr(b if b in visible else 0x100 + others.index(b)) for b in range(256)]
+
+
 class WordEncoder:
     """Ids of texts as little-endian 32-bit numbers, word by word.
 
-    The tokenizer never joins text across a space, so each word is encoded once and remembered.
+    The tokenizer never joins text across a space, so each word is encoded once and remembered. Words of
+    letters only, which are most, are merged by a sentencepiece model with the same pieces and ranks; it
+    is several times faster on single words. The tokenizer itself encodes all others.
     """
 
+    WORD_END = "\u0400"
+
     def __init__(self, tokenizer: str):
         self.model = Tokenizer.from_str(tokenizer)
+        bpe = json.loads(tokenizer)["model"]
+        pieces = sorted(bpe["vocab"], key=bpe["vocab"].get)
+        suffix = bpe["end_of_word_suffix"]
+        pieces = [x.removesuffix(suffix) + self.WORD_END if x.endswith(suffix) else x for x in pieces]
+        self.letters = sentencepiece.SentencePieceProcessor(model_proto=to_model([*pieces, self.WORD_END]))
+        self.byte_letters = dict(enumerate(_byte_letters()))
+        self.packed = [k.to_bytes(ID_BYTES, "little") for k in range(self.model.get_vocab_size(True))]
         self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
 
-    def _stem(self, word: str) -> tuple[str, str]:
+    @staticmethod
+    def _stem(word: str) -> tuple[str, str]:
+        """(word, marks at its end); marks are tokens of their own after a letter."""
         stem = word.rstrip(_MARKS)
-        if not (stem.isascii() and stem[-1:].isalpha()):
+        if not stem[-1:].isalpha():
             return word, ""
-        return stem.lower(), word[len(stem):]
+        # A capital sigma's lower case depends on its place; the tokenizer has a rule of its own for it.
+        return stem if "\u03a3" in stem else stem.lower(), word[len(stem):]
+
+    def _learn_stems(self, stems: set[str]) -> None:
+        plain = [x for x in stems if x.isalpha() and x.islower() and (x.isascii() or is_normalized("NFC", x))]
+        mapped = [x.encode().decode("latin-1").translate(self.byte_letters) + self.WORD_END for x in plain]
+        found = list(zip(plain, self.letters.encode(mapped, num_threads=1), strict=True)) if plain else []
+        rest = list(stems.difference(plain))
+        found += [(x, e.ids) for x, e in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False), strict=True)]
+        packed = self.packed.__getitem__
+        self.stems.update((x, b"".join(map(packed, ids))) for x, ids in found)
 
     def _learn(self, words: list[str]) -> None:
         split = [self._stem(x) for x in words]
-        new = list({x for pair in split for x in pair}.difference(self.stems))
-        for x, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.stems[x] = b"".join(k.to_bytes(ID_BYTES, "little") for k in found.ids)
-        self.words.update((x, self.stems[a] + self.stems[b]) for x, (a, b) in zip(words, split, strict=True))
+        self._learn_stems(set(chain.from_iterable(split)).difference(self.stems))
+        stems = self.stems
+        self.words.update((x, stems[a] + stems[b] if b else stems[a]) for x, (a, b) in zip(words, split, strict=True))
 
     def encode(self, text: str) -> bytes:
         out, at = [], 0
         while at < len(text):
             to = text.find(" ", at + PART_CHARS)
             to = len(text) if to < 0 else to
-            words = text[at:to].split(" ")
+            words = text[at:to].replace("\n", " ").split(" ")
             self._learn(list(set(words).difference(self.words)))
             out.append(b"".join(map(self.words.__getitem__, words)))
             forget_rare(self.words)
@@ -74,6 +111,12 @@ class WordEncoder:
         return b"".join(out)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for a worker process: what it remembers serves all tasks that run there."""
+    return WordEncoder(tokenizer)
+
+
 @dataclass
 class Piece:
     doc_id: object
@@ -184,7 +227,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, contexts: tuple[int, ..
     contexts = tuple(sorted(contexts))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer.value), Packer(contexts)
+        encoder, packer = _encoder(tokenizer.value), Packer(contexts)
         first = TaskContext.get().partitionId() << 33
         ready: dict[int, list[list[Piece]]] = {}
         sequence = group = 0

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.words import fold, quality_features, text_blocks
+from fundlake.llm.words import fold, hash_sample, quality_features, text_blocks
 
 HELD_OUT_FOLDS = 5
 ACCEPT = 0.3
@@ -26,7 +26,7 @@ ACCEPT = 0.3
 @dataclass(frozen=True)
 class Settings:
     bits: int = 20
-    #: Most labelled texts of each class that training reads.
+    #: About this many labelled texts of each class train the model.
     texts_per_class: int = 4000
     #: Longest part of the sample's features that one text may bring; longer texts are thinned evenly.
     features_per_text: int = 4096
@@ -83,7 +83,7 @@ def predict(block: list[bytes], weights: np.ndarray, bias: float) -> np.ndarray:
 
 
 def sample_labels(labels: DataFrame, per_class: int, held_out: Column) -> DataFrame:
-    """(doc_id, quality) of at most `per_class` texts of each class, picked by hash order.
+    """(doc_id, quality) of about `per_class` texts of each class, picked by hash.
 
     Rows without an id or a quality of 0 or 1, held-out ids and ids with both labels teach nothing.
     """
@@ -92,7 +92,7 @@ def sample_labels(labels: DataFrame, per_class: int, held_out: Column) -> DataFr
         .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
         .where(F.col("quality") == F.col("most"))
     )
-    pick = lambda q: known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+    pick = lambda q: hash_sample(known.where(F.col("quality") == q), "doc_id", per_class)
     return pick(0).select("doc_id", "quality").unionByName(pick(1).select("doc_id", "quality"))
 
 

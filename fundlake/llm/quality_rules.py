@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.words import hash_words, ngrams, quality_features, text_blocks
+from fundlake.llm.words import hash_sample, hash_words, ngrams, quality_features, text_blocks
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -31,7 +31,7 @@ _VISIBLE = np.array([not (x == 0x20 or 0x09 <= x <= 0x0D or 0x80 <= x < 0xC0) fo
 @dataclass(frozen=True)
 class Settings:
     bits: int = 16
-    #: Most labelled texts that define the trusted multinomial.
+    #: About this many labelled texts define the trusted multinomial.
     trusted_texts: int = 20_000
     #: Trusted counts are smoothed with this many n-grams drawn from the raw multinomial.
     prior: float = 20_000.0
@@ -91,13 +91,11 @@ def fit(docs: DataFrame, labels: DataFrame, s: Settings = Settings()) -> np.ndar
     Every text is counted. Tasks add up their own counts and send one row for each n-gram number, so the
     shuffle does not grow with the texts' length. Without trusted texts all ratios are 0.
     """
-    trusted = (
+    trusted = hash_sample(
         labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-        .where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(s.trusted_texts)
-        .select("doc_id", F.lit(True).alias("trusted"))
-    )
+        .where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)),
+        "doc_id", s.trusted_texts).select("doc_id", F.lit(True).alias("trusted"))
     size = 1 << s.bits
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
@@ -160,3 +160,12 @@ def forget_rare(known: dict, most: int = 400_000) -> None:
     if len(known) > most:
         for word in list(known)[most // 2:]:
             del known[word]
+
+
+def hash_sample(rows: DataFrame, key: str, about: int) -> DataFrame:
+    """About `about` rows, or all if there are fewer, picked by the hash of their key at one rate.
+
+    The pick is the same in every run, and no task has to rank all rows.
+    """
+    rate = min(1.0, about / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < rate * (1 << 40))
