@@ -114,7 +114,9 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, n_docs: int, s: Settings) -> Ne
         .select("place", numbers("text").alias("ids")).distinct().toPandas().sort_values("place")
     )
     tokens = np.frombuffer(b"".join(rows["ids"]), dtype=np.uint16)[:s.tokens].astype(np.int64)
-    network = Network.start(int(vocabulary.find(np.array([END]))[0][0]))
+    counts = np.bincount(vocabulary.numbers, vocabulary.counts, minlength=RARE + 1)
+    counts[RARE] = vocabulary.rare_total
+    network = Network.start(int(vocabulary.find(np.array([END]))[0][0]), counts)
     network.train(tokens)
     return network
 

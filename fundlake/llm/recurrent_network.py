@@ -32,13 +32,17 @@ class Network:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def start(cls, end: int, hidden: int = 32, seed: int = 13) -> Network:
+    def start(cls, end: int, counts: np.ndarray, hidden: int = 32, seed: int = 13) -> Network:
+        """Untrained weights, with output biases that give each number its share of `counts` (RARE + 1 values)."""
+        named = np.maximum(counts[:RARE], 0.01).reshape(CLASSES, CLASS_WORDS)
+        share = np.append(named.sum(axis=1), max(counts[RARE], 0.01))
         draw = np.random.default_rng(seed)
         init = lambda *shape: (draw.normal(0, 1, shape) / np.sqrt(hidden)).astype(np.float32)
         return cls(end, {
             "embed": init(RARE + 1, hidden), "input": init(hidden, 3 * hidden), "input_bias": np.zeros(3 * hidden, np.float32),
-            "state": init(hidden, 3 * hidden), "classes": init(hidden, CLASSES + 1), "class_bias": np.zeros(CLASSES + 1, np.float32),
-            "words": init(CLASSES, hidden, CLASS_WORDS), "word_bias": np.zeros((CLASSES, CLASS_WORDS), np.float32)})
+            "state": init(hidden, 3 * hidden), "classes": init(hidden, CLASSES + 1) / 10, "class_bias": np.log(share / share.sum()).astype(np.float32),
+            "words": init(CLASSES, hidden, CLASS_WORDS) / 10,
+            "word_bias": np.log(named / named.sum(axis=1, keepdims=True)).astype(np.float32)})
 
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """(new state, update gate, reset gate, candidate, recurrent part of the candidate)."""

@@ -155,7 +155,7 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def forget_rare(known: dict, most: int = 400_000) -> None:
+def forget_rare(known: dict, most: int = 800_000) -> None:
     """Keep a worker's memory of words bounded: drop those first seen late, which are mostly rare."""
     if len(known) > most:
         for word in list(known)[most // 2:]:
