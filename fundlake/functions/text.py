@@ -6,6 +6,8 @@ Everything here stays inside the JVM (whole-stage codegen): accent folding is a
 
 from __future__ import annotations
 
+import json
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -30,35 +32,39 @@ def pystrip(col: Column) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Character maps for NFKD folding, derived from unicodedata.
-
-    Characters whose decomposition keeps exactly one ASCII character go into a
-    `translate` table. Those expanding to several ASCII characters are listed
-    for `replace`; the Latin ranges and the Latin ligatures cover every
-    character a Latin-1 file can hold.
-    """
-    src, dst, multi = [], [], []
-    for cp in range(0x80, 0x10000):
+def _fold_tables() -> tuple[str, str, str, str]:
+    """NFKD folding derived from unicodedata: (from, to) for `translate`, then a character class and a
+    JSON map of all characters beyond it, which expand to several ASCII characters or lie above U+FFFF."""
+    src, dst, rare = [], [], {}
+    for cp in range(0x80, sys.maxunicode + 1):
         if 0xD800 <= cp <= 0xDFFF:
             continue
-        ch = chr(cp)
-        ascii_form = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
-        if len(ascii_form) == 1:
-            src.append(ch)
+        ascii_form = unicodedata.normalize("NFKD", chr(cp)).encode("ascii", "ignore").decode("ascii")
+        if len(ascii_form) == 1 and cp < 0x10000:
+            src.append(chr(cp))
             dst.append(ascii_form)
-        elif len(ascii_form) > 1 and (cp < 0x0250 or 0xFB00 <= cp <= 0xFB06):
-            multi.append((ch, ascii_form))
-    return "".join(src), "".join(dst), tuple(multi)
+        elif ascii_form:
+            rare[chr(cp)] = ascii_form
+    ranges: list[list[int]] = []
+    for cp in map(ord, rare):
+        if ranges and ranges[-1][1] == cp - 1:
+            ranges[-1][1] = cp
+        else:
+            ranges.append([cp, cp])
+    any_rare = "[" + "".join(f"\\x{{{low:x}}}-\\x{{{high:x}}}" for low, high in ranges) + "]"
+    return "".join(src), "".join(dst), any_rare, json.dumps(rare)
 
 
 def ascii_fold(col: Column) -> Column:
-    """NFKD-decompose and drop every non-ASCII character (no strip, no case change)."""
-    src, dst, multi = _fold_tables()
-    out = col
-    for ch, rep in multi:
-        out = F.replace(out, F.lit(ch), F.lit(rep))
-    out = F.translate(out, src, dst)
+    """NFKD-decompose and drop every non-ASCII character (no strip, no case change).
+
+    Rare characters are looked up one by one, but only in texts that hold any.
+    """
+    src, dst, any_rare, expansions = _fold_tables()
+    table = F.from_json(F.lit(expansions), "map<string,string>")
+    spelled = F.array_join(F.transform(F.regexp_extract_all(col, F.lit("(?s)."), F.lit(0)),
+                                       lambda c: F.coalesce(F.element_at(table, c), c)), "")
+    out = F.translate(F.when(col.rlike(any_rare), spelled).otherwise(col), src, dst)
     return F.regexp_replace(out, r"[^\x{00}-\x{7f}]", "")
 
 

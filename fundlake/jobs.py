@@ -22,7 +22,7 @@ from fundlake.operators import resolution as R
 from fundlake.plans import daily as D
 from fundlake.plans.annual import ANNUAL_FLOOR, AS_OF_YEAR, SOURCE_LABEL, AnnualPlan, snapshot_document, snapshot_rows
 from fundlake.plans.annual import run_metrics as run_metrics_of
-from fundlake.plans.publish import publish_text
+from fundlake.plans.publish import new_version, publish_text
 from fundlake.session import run_folder
 from fundlake.sources import archives as A
 from fundlake.sources import feeds as FD
@@ -185,9 +185,21 @@ def capital_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return C.capital_anomalies(C.parsed_capital(t.capital_rows, plan.binding, files, scales))
 
 
-def annual_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+def annual_fundamentals(spark: SparkSession, folder: str, floor: int = ANNUAL_FLOOR, source: str = SOURCE_LABEL,
+                        target: str | None = None) -> DataFrame:
+    """The annual job: builds the facts, writes the coverage report and run metrics below `target` (a fresh
+    run folder by default), and publishes the document there if the gate passes. Returns the facts."""
     plan = AnnualPlan(spark, folder)
     plan.require_listings()
+    target, run = target or run_folder(spark, "annual"), new_version()
+    facts = plan.fundamentals
+    facts.write.parquet(f"{target}/fundamentals/{run}")
+    plan.fundamentals = spark.read.schema(facts.schema).parquet(f"{target}/fundamentals/{run}")
+    plan.coverage.write.parquet(f"{target}/coverage/{run}")
+    latest = plan.t.screener_pages.agg(F.max("capture_date")).first()[0]
+    run_metrics_of(plan, latest).write.parquet(f"{target}/metrics/{run}")
+    if plan.gate(floor).first().passed:
+        publish_text(spark, snapshot_document(snapshot_rows(plan.fundamentals), D.run_stamp(), source), f"{target}/snapshots", run)
     return plan.fundamentals
 
 
@@ -207,7 +219,14 @@ def _parsed(spark: SparkSession, folder: str):
 
 
 def page_errors(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.page_errors(*_parsed(spark, folder))
+    """Unreadable pages, written to a quarantine table and returned from there."""
+    return _quarantine(spark, folder, run_folder(spark, "page_errors"))
+
+
+def _quarantine(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    errors = AN.page_errors(*_parsed(spark, folder))
+    errors.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.schema(errors.schema).parquet(f"{target}/quarantine")
 
 
 def locale_number_typing(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,14 +256,18 @@ def daily_quote_refresh(spark: SparkSession, folder: str, stock_floor: int = D.S
     """Runs the daily job into `target` (a fresh run folder by default) and returns its status table."""
     plan = AnnualPlan(spark, folder)
     target = target or run_folder(spark, "daily")
+    _quarantine(spark, folder, target)
     return D.run_daily(spark, plan.stock_quotes, plan.fund_quotes, plan.page_meta, target, stock_floor, fund_floor)
 
 
 def quotes_snapshot_export(spark: SparkSession, folder: str, stock_floor: int = D.STOCK_FLOOR,
-                           fund_floor: int = D.FUND_FLOOR) -> DataFrame:
+                           fund_floor: int = D.FUND_FLOOR, target: str | None = None) -> DataFrame:
+    """Writes one quotes document for each passing capture below `target` and returns their flattened rows."""
     plan = AnnualPlan(spark, folder)
     status = D.refresh_status(plan.page_meta, plan.stock_quotes, plan.fund_quotes, stock_floor, fund_floor)
-    return D.export_rows(plan.stock_quotes, plan.fund_quotes, status.where("passed").select("capture_date"))
+    rows = D.export_rows(plan.stock_quotes, plan.fund_quotes, status.where("passed").select("capture_date"))
+    D.publish_captures(spark, rows, target or run_folder(spark, "quotes_export"))
+    return rows
 
 
 def top_liquidity(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +350,7 @@ def annual_snapshot_export(spark: SparkSession, folder: str, floor: int = ANNUAL
     if not plan.gate(floor).first().passed:
         return rows.limit(0)
     target = target or run_folder(spark, "annual_snapshot")
-    publish_text(spark, snapshot_document(rows, D.run_stamp(), source), target, plan.t.folder.rstrip("/").split("/")[-1])
+    publish_text(spark, snapshot_document(rows, D.run_stamp(), source), target, new_version())
     return rows
 
 

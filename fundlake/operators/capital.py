@@ -16,13 +16,17 @@ from fundlake.operators.income import DEFAULT_MULTIPLIER, scale_multiplier, stat
 from fundlake.sources.archives import CAPITAL_MEMBER, archive_member_choice, archive_year, bound_rows, in_files
 
 
-def company_currency_scale(lines: DataFrame, members: DataFrame) -> DataFrame:
+def company_currency_scale(lines: DataFrame, members: DataFrame, years: DataFrame | None = None) -> DataFrame:
     """(year, cnpj, multiplier): first recognized scale per company and archive, consolidated first.
 
     Every line counts whatever its period. min_by combines map-side, so a
-    company with many lines costs one partial row per partition.
+    company with many lines costs one partial row per partition. With `years`,
+    only those archives' files are read.
     """
-    files = statement_files(members).withColumn("scope_rank", F.when(F.col("scope") == "con", 0).otherwise(1))
+    chosen = statement_files(members)
+    if years is not None:
+        chosen = chosen.join(years.select("year"), "year", "left_semi")
+    files = chosen.withColumn("scope_rank", F.when(F.col("scope") == "con", 0).otherwise(1))
     mult = scale_multiplier(F.col("escala_moeda"))
     # The file list has one row per chosen archive member, however many rows the files hold: safe to broadcast.
     return (
@@ -100,7 +104,7 @@ def share_capital_for(capital_rows, lines, members, binding, years: DataFrame) -
     """(year, cnpj, total, treasury) for the capital files of the archive years in `years`."""
     # One row per archive year: safe to broadcast.
     files = capital_files(members).join(F.broadcast(years), "year")
-    scales = company_currency_scale(lines, members).join(F.broadcast(years), "year")
+    scales = company_currency_scale(lines, members, years)
     return valid_capital(latest_versions(parsed_capital(capital_rows, binding, files, scales)))
 
 

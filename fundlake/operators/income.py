@@ -112,7 +112,8 @@ def net_income(scaled: DataFrame) -> DataFrame:
             F.max_by(F.when(in_scope & code_rule, amount), F.when(in_scope & code_rule, F.col("row_no"))).alias(f"{scope}_code"),
             F.max_by(F.when(in_scope & desc_rule, amount), F.when(in_scope & desc_rule, desc_order)).alias(f"{scope}_desc"),
         ]
-    per_year = scaled.groupBy("cnpj", "year").agg(*aggs)
+    # Few lines can be net income; only those are grouped.
+    per_year = scaled.where(code_rule | desc_rule).groupBy("cnpj", "year").agg(*aggs)
     tiers = [("con", "code", "con_code"), ("con", "description", "con_desc"),
              ("ind", "code", "ind_code"), ("ind", "description", "ind_desc")]
     picked = F.coalesce(*[

@@ -105,36 +105,56 @@ def snapshot_documents(rows: DataFrame, stamp: str) -> DataFrame:
     return docs.select("capture_date", F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
 
 
+def publish_captures(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Write the documents of the captures in `rows` as one new version below `target`, then switch to it.
+
+    The marker names the live capture. Without rows nothing is published, and a version whose latest
+    capture is older than the live one stays unmarked, so readers keep what they have.
+    """
+    latest = rows.agg(F.max("capture_date")).first()[0]
+    if latest is None:
+        return
+    live = publish.live_version(spark, target)
+    folder = f"{target}/{publish.new_version()}"
+    snapshot_documents(rows, run_stamp()).repartition("capture_date").write.partitionBy("capture_date").text(folder)
+    if live is None or str(latest) >= publish.read_marker(spark, f"{target}/{live}"):
+        publish.write_marker(spark, folder, str(latest))
+
+
+def _replace_days(df: DataFrame, path: str) -> DataFrame:
+    """Replace the capture days that `df` holds in the table at `path`; returns the table."""
+    (df.repartition("capture_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("capture_date").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def run_daily(spark: SparkSession, stocks: DataFrame, funds: DataFrame, meta: DataFrame, target: str,
               stock_floor: int = STOCK_FLOOR, fund_floor: int = FUND_FLOOR) -> DataFrame:
     """Write quote tables, gate each capture and publish passing snapshots under `target`.
 
     Returns the refresh status read back from what was written.
     """
-    dyn = {"partitionOverwriteMode": "dynamic"}
-    stocks.write.mode("overwrite").options(**dyn).partitionBy("capture_date").parquet(f"{target}/stock_quotes")
-    funds.write.mode("overwrite").options(**dyn).partitionBy("capture_date").parquet(f"{target}/fund_quotes")
-    s = spark.read.parquet(f"{target}/stock_quotes")
-    f = spark.read.parquet(f"{target}/fund_quotes")
+    s, f = _replace_days(stocks, f"{target}/stock_quotes"), _replace_days(funds, f"{target}/fund_quotes")
     status = refresh_status(meta, s, f, stock_floor, fund_floor)
     status.write.mode("overwrite").parquet(f"{target}/refresh_status")
-    status = spark.read.parquet(f"{target}/refresh_status")
-    passed = status.where("passed").select("capture_date")
-    docs = snapshot_documents(export_rows(s, f, passed), run_stamp())
-    if not passed.isEmpty():
-        docs.write.mode("overwrite").options(**dyn).partitionBy("capture_date").text(f"{target}/snapshots")
-        live = status.agg(F.max("live_capture")).first()[0]
-        publish.write_marker(spark, f"{target}/snapshots", str(live))
+    status = spark.read.schema(status.schema).parquet(f"{target}/refresh_status")
+    publish_captures(spark, export_rows(s, f, status.where("passed").select("capture_date")), f"{target}/snapshots")
     return status
 
 
 def merge_history(spark: SparkSession, history: DataFrame, target: str) -> DataFrame:
     """Merge quote rows into the history table at `target`, keyed by (capture_date, kind, ticker).
 
-    Each capture in `history` replaces its own partition (dynamic partition
-    overwrite), so late or refetched pages update only their capture and
-    replaying a capture rewrites the same rows; other captures are untouched.
+    A landed row replaces the stored row of its key; other tickers of the capture stay. The merged days
+    are written aside first, so the table is never read and overwritten at once.
     """
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("capture_date").parquet(target))
-    return spark.read.parquet(target).select(*history.columns)
+    keys = ["capture_date", "kind", "ticker"]
+    merged = history
+    if publish.exists(spark, target):
+        stored = spark.read.schema(history.schema).parquet(target).select(*history.columns)
+        merged = history.unionByName(
+            stored.join(history.select("capture_date").distinct(), "capture_date", "left_semi")
+            .join(history.select(*keys), keys, "left_anti").select(*history.columns))
+    aside = f"{target}_merges/{publish.new_version()}"
+    merged.write.parquet(aside)
+    return _replace_days(spark.read.schema(history.schema).parquet(aside), target)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import clean_ticker
 
 _ITEM = "struct<stock: string, symbol: string, name: string>"
-BODY_SCHEMA = f"struct<stocks: array<{_ITEM}>, results: array<{_ITEM}>>"
+# Items are read one by one, so an odd one does not spoil its list.
+BODY_SCHEMA = "struct<stocks: array<string>, results: array<string>>"
+
+
+def is_object(body: Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing after it."""
+    # The parser stops after the first value; inside brackets, anything that follows is an error or an item.
+    alone = F.concat(F.lit("["), body, F.lit("]"))
+    kind = F.schema_of_variant(F.try_parse_json(alone))
+    return F.coalesce(kind.startswith("ARRAY<OBJECT") & (F.json_array_length(alone) == 1), F.lit(False))
 
 
 def feed_items(feeds: DataFrame) -> DataFrame:
@@ -20,7 +29,7 @@ def feed_items(feeds: DataFrame) -> DataFrame:
     (a blank 'stock' does not fall back); blank keys and empty names drop.
     """
     body = F.from_json("body", BODY_SCHEMA)
-    readable = (F.col("http_status") == 200) & F.json_object_keys("body").isNotNull()
+    readable = (F.col("http_status") == 200) & is_object(F.col("body"))
     items = (
         feeds.where(readable)
         .select("feed_id", "capture_date", "fetched_at", body.alias("doc"))
@@ -29,6 +38,7 @@ def feed_items(feeds: DataFrame) -> DataFrame:
             F.when(F.size("doc.stocks") > 0, F.col("doc.stocks")).otherwise(F.col("doc.results")).alias("items"),
         )
         .select("feed_id", "capture_date", "fetched_at", F.posexplode("items").alias("pos", "item"))
+        .withColumn("item", F.from_json("item", _ITEM))
     )
     key = F.when(F.coalesce(F.col("item.stock"), F.lit("")) != "", F.col("item.stock")).otherwise(F.col("item.symbol"))
     return (
@@ -60,7 +70,7 @@ def feed_errors(feeds: DataFrame) -> DataFrame:
     has_items = feed_items(feeds).select("feed_id").distinct().withColumn("ok", F.lit(True))
     reason = (
         F.when(F.col("http_status") != 200, "http")
-        .when(F.json_object_keys("body").isNull(), "bad_json")
+        .when(~is_object(F.col("body")), "bad_json")
         .when(F.col("ok").isNull(), "no_items")
     )
     return (

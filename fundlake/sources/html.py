@@ -95,6 +95,7 @@ class _TreeBuilder(HTMLParser):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+        self._break()
 
     def handle_data(self, data):
         children = self.stack[-1].children
@@ -103,6 +104,21 @@ class _TreeBuilder(HTMLParser):
         else:
             children.append(data)
 
+    def handle_comment(self, data):
+        self._break()
+
+    def parse_marked_section(self, i, report=1):
+        """A declaration such as `<![x]>` counts as a comment, whatever it says."""
+        end = self.rawdata.find(">", i)
+        if end < 0:
+            return -1
+        self._break()
+        return end + 1
+
+    def _break(self):
+        """Text after this point is a fragment of its own."""
+        self._append(_Node("", {}))
+
     def _append(self, node):
         self.stack[-1].children.append(node)
 
