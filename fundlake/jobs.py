@@ -266,7 +266,10 @@ def quotes_snapshot_export(spark: SparkSession, folder: str, stock_floor: int =
     plan = AnnualPlan(spark, folder)
     status = D.refresh_status(plan.page_meta, plan.stock_quotes, plan.fund_quotes, stock_floor, fund_floor)
     rows = D.export_rows(plan.stock_quotes, plan.fund_quotes, status.where("passed").select("capture_date"))
-    D.publish_captures(spark, rows, target or run_folder(spark, "quotes_export"))
+    target = target or run_folder(spark, "quotes_export")
+    rows.write.parquet(table := f"{target}/rows/{new_version()}")
+    rows = spark.read.schema(rows.schema).parquet(table)
+    D.publish_captures(spark, rows, f"{target}/snapshots")
     return rows
 
 

@@ -37,8 +37,7 @@ def feed_items(feeds: DataFrame) -> DataFrame:
             "feed_id", "capture_date", "fetched_at",
             F.when(F.size("doc.stocks") > 0, F.col("doc.stocks")).otherwise(F.col("doc.results")).alias("items"),
         )
-        .select("feed_id", "capture_date", "fetched_at", F.posexplode("items").alias("pos", "item"))
-        .withColumn("item", F.from_json("item", _ITEM))
+        .select("feed_id", "capture_date", "fetched_at", F.posexplode(F.transform("items", lambda x: F.from_json(x, _ITEM))).alias("pos", "item"))
     )
     key = F.when(F.coalesce(F.col("item.stock"), F.lit("")) != "", F.col("item.stock")).otherwise(F.col("item.symbol"))
     return (
