@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,9 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
-        # Unset: fall back to the warehouse, which a cluster keeps on shared storage.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError("spark.checkpoint.dir is not set: name a folder that the driver and all executors share")
+        # A local session is one process on one machine, so a folder of its own will do.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
