@@ -213,9 +213,15 @@ def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- monitoring and analysis
 
-def _parsed(spark: SparkSession, folder: str):
-    pages = Landed(spark, folder).screener_pages
-    return H.parse_pages(pages), Q.page_meta(pages)
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return H.parse_pages(Landed(spark, folder).screener_pages)
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to a fresh run folder and read back, for results that are read several times."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def page_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +230,7 @@ def page_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    errors = AN.page_errors(*_parsed(spark, folder))
+    errors = AN.page_errors(_parsed(spark, folder))
     errors.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.schema(errors.schema).parquet(f"{target}/quarantine")
 
@@ -234,7 +240,7 @@ def locale_number_typing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.capture_completeness(*_parsed(spark, folder))
+    return AN.capture_completeness(_written(AN.page_facts(_parsed(spark, folder)), "page_facts"))
 
 
 def late_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +248,7 @@ def late_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.approx_distinct_tickers(*_parsed(spark, folder))
+    return AN.approx_distinct_tickers(_parsed(spark, folder))
 
 
 def quote_publish_gate(spark: SparkSession, folder: str, stock_floor: int = D.STOCK_FLOOR,
@@ -297,8 +303,18 @@ def approx_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delisting_candidates(spark: SparkSession, folder: str, days: int = 20) -> DataFrame:
-    plan = AnnualPlan(spark, folder)
-    return AN.delisting_candidates(plan.stock_rows, plan.page_meta, plan.stock_quotes, days)
+    """Reads the latest `days` capture days; more only if some of them hold no readable stock page."""
+    pages = Landed(spark, folder).screener_pages
+    captures = [r[0] for r in pages.where(F.col("kind") == Q.STOCKS).select("capture_date").distinct()
+                .orderBy(F.col("capture_date").desc()).collect()]
+    taken = days
+    while True:
+        rows = Q.typed_cells(Q.kind_rows(pages.where(F.col("capture_date").isin(captures[:taken])), Q.STOCKS), Q.STOCKS)
+        shown = _written(rows.select("capture_date", "ticker", F.coalesce(Q.tradable(rows), F.lit(False)).alias("tradable")),
+                         "shown_stocks")
+        if taken >= len(captures) or shown.select("capture_date").distinct().count() >= days:
+            return AN.delisting_candidates(shown, days)
+        taken *= 2
 
 
 def approx_income_quantiles(spark: SparkSession, folder: str) -> DataFrame:

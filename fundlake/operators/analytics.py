@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import br_number
@@ -19,10 +19,10 @@ QUANTILE_ACCURACY = 10000
 
 # ------------------------------------------------------------------ pages
 
-def page_errors(parsed: DataFrame, meta: DataFrame) -> DataFrame:
+def page_errors(parsed: DataFrame) -> DataFrame:
     """(page_id, kind, capture_date, http_status, reason) for pages that yield no table."""
-    errors = parsed.where(F.col("error").isNotNull()).select("page_id", F.col("error").alias("reason"))
-    return errors.join(meta, "page_id").select("page_id", "kind", "capture_date", "http_status", "reason")
+    return parsed.where(F.col("error").isNotNull()).select(
+        "page_id", "kind", "capture_date", "http_status", F.col("error").alias("reason")).dropDuplicates(["page_id"])
 
 
 def locale_number_typing(rows: DataFrame) -> DataFrame:
@@ -33,10 +33,9 @@ def locale_number_typing(rows: DataFrame) -> DataFrame:
     )
 
 
-def page_tickers(rows: DataFrame) -> DataFrame:
-    """(page_id, ticker) of table rows with a non-blank ticker."""
-    t = clean_ticker(F.try_element_at(F.col("cells"), F.lit(TICKER_HEADER)))
-    return rows.select("page_id", t.alias("ticker")).where(F.coalesce("ticker", F.lit("")) != "")
+def _row_ticker() -> Column:
+    """The row's ticker; null when blank."""
+    return F.nullif(clean_ticker(F.try_element_at(F.col("cells"), F.lit(TICKER_HEADER))), F.lit(""))
 
 
 _DAY_MICROS = 86_400_000_000
@@ -56,49 +55,40 @@ def late_pages(meta: DataFrame) -> DataFrame:
     )
 
 
-def capture_completeness(parsed: DataFrame, meta: DataFrame) -> DataFrame:
-    """Per capture day and kind: pages, urls, failed, refetched, rows, tickers and late pages."""
-    per_page = parsed.groupBy("page_id").agg(
-        F.count("row_pos").alias("rows"), F.max(F.col("error").isNotNull()).alias("failed")
+def page_facts(parsed: DataFrame) -> DataFrame:
+    """One row per page: its attributes, the number of its table rows, whether it failed, and its tickers."""
+    attributes = ["kind", "capture_date", "fetched_at", "url"]
+    return parsed.groupBy("page_id").agg(
+        *[F.first(c).alias(c) for c in attributes],
+        F.coalesce(F.max("row_pos") + 1, F.lit(0)).alias("rows"),
+        F.max(F.col("error").isNotNull()).alias("failed"),
+        F.collect_set(_row_ticker()).alias("tickers"),
     )
-    pages = meta.join(per_page, "page_id", "left")
+
+
+def capture_completeness(facts: DataFrame) -> DataFrame:
+    """Per capture day and kind: pages, urls, failed, refetched, rows, tickers and late pages."""
     key = ["capture_date", "kind"]
-    base = pages.groupBy(*key).agg(
-        F.count("*").alias("pages"),
-        F.count_distinct("url").alias("urls"),
-        F.count_if(F.coalesce("failed", F.lit(False))).alias("failed"),
-        F.sum(F.coalesce("rows", F.lit(0))).alias("rows"),
-        F.count_if(is_late()).alias("late"),
-    )
+    base = facts.groupBy(*key).agg(
+        F.count("*").alias("pages"), F.count_distinct("url").alias("urls"), F.count_if("failed").alias("failed"),
+        F.sum("rows").alias("rows"), F.count_if(is_late()).alias("late"))
     refetched = (
-        meta.groupBy(*key, "url").agg(F.count("*").alias("n"))
+        facts.groupBy(*key, "url").agg(F.count("*").alias("n"))
         .groupBy(*key).agg(F.count_if(F.col("n") > 1).alias("refetched"))
     )
     tickers = (
-        page_tickers(parsed.where(F.col("error").isNull()))
-        .join(meta.select("page_id", *key), "page_id")
-        .select(*key, "ticker").distinct()
+        facts.select(*key, F.explode("tickers").alias("ticker")).distinct()
         .groupBy(*key).agg(F.count("*").alias("tickers"))
     )
-    return (
-        base.join(refetched, key, "left").join(tickers, key, "left")
-        .select(*key, "pages", "urls", "failed", F.coalesce("refetched", F.lit(0)).alias("refetched"),
-                F.col("rows").cast("long"), F.coalesce("tickers", F.lit(0)).alias("tickers"), "late")
-        .select(*key, *[F.col(c).cast("long") for c in
-                        ("pages", "urls", "failed", "refetched", "rows", "tickers", "late")])
-    )
+    return base.join(refetched, key, "left").join(tickers, key, "left").select(
+        *key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+                ("pages", "urls", "failed", "refetched", "rows", "tickers", "late")])
 
 
-def approx_distinct_tickers(parsed: DataFrame, meta: DataFrame) -> DataFrame:
+def approx_distinct_tickers(parsed: DataFrame) -> DataFrame:
     """Sketch estimate of distinct tickers per capture day and kind (HyperLogLog++)."""
-    key = ["capture_date", "kind"]
-    captures = meta.select(*key).distinct()
-    est = (
-        page_tickers(parsed.where(F.col("error").isNull()))
-        .join(meta.select("page_id", *key), "page_id")
-        .groupBy(*key).agg(F.approx_count_distinct("ticker", DISTINCT_RSD).cast("double").alias("tickers_est"))
-    )
-    return captures.join(est, key, "left").select(*key, F.coalesce("tickers_est", F.lit(0.0)).alias("tickers_est"))
+    return parsed.groupBy("capture_date", "kind").agg(
+        F.approx_count_distinct(_row_ticker(), DISTINCT_RSD).cast("double").alias("tickers_est"))
 
 
 # ------------------------------------------------------------------ quotes
@@ -145,20 +135,17 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
     return out.select(*keys, "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def delisting_candidates(rows: DataFrame, meta: DataFrame, stocks: DataFrame, days: int = 20) -> DataFrame:
-    """Stocks shown on the screener in the last `days` capture days but never tradable there."""
-    stock_pages = meta.where(F.col("kind") == "acoes").select("page_id", "capture_date")
+def delisting_candidates(shown: DataFrame, days: int = 20) -> DataFrame:
+    """Stocks shown on the screener in the last `days` capture days but never tradable there.
+
+    `shown` is (capture_date, ticker, tradable), one row per stock row of a page.
+    """
     # The window is a top-k of days (at most `days` rows), so it is broadcast.
-    window_days = (
-        rows.select("page_id").distinct().join(stock_pages, "page_id")
-        .select("capture_date").distinct().orderBy(F.col("capture_date").desc()).limit(days)
-    )
-    seen = page_tickers(rows).join(stock_pages, "page_id").select("capture_date", "ticker").distinct()
-    in_window = seen.join(F.broadcast(window_days), "capture_date")
-    traded = stocks.join(F.broadcast(window_days), "capture_date").select("ticker").distinct()
+    window_days = shown.select("capture_date").distinct().orderBy(F.col("capture_date").desc()).limit(days)
     return (
-        in_window.join(traded, "ticker", "left_anti")
-        .groupBy("ticker").agg(F.count("*").alias("days_seen"))
+        shown.where(F.coalesce("ticker", F.lit("")) != "").join(F.broadcast(window_days), "capture_date")
+        .groupBy("ticker").agg(F.count_distinct("capture_date").alias("days_seen"), F.max("tradable").alias("traded"))
+        .where(~F.col("traded")).select("ticker", "days_seen")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import br_number
 from fundlake.functions.text import clean_ticker
-from fundlake.sources.html import distinct_pages, screener_table_rows
+from fundlake.sources.html import distinct_pages, table_rows, without_copies
 
 STOCKS = "acoes"
 FUNDS = "fiis"
@@ -37,15 +37,17 @@ def page_meta(pages: DataFrame) -> DataFrame:
 
 
 def kind_rows(pages: DataFrame, kind: str) -> DataFrame:
-    """Table rows of the pages of one kind; the kind filter runs before the parse."""
-    return screener_table_rows(pages.where(F.col("kind") == kind))
+    """Table rows of the pages of one kind, with capture day and fetch time; the kind filter runs before the parse."""
+    return table_rows(pages.where(F.col("kind") == kind).select("page_id", "capture_date", "fetched_at", "html"))
 
 
-def typed_rows(rows: DataFrame, meta: DataFrame, kind: str) -> DataFrame:
-    """Page rows of one kind with ticker and typed numbers, before any filter.
+def typed_rows(rows: DataFrame, kind: str) -> DataFrame:
+    """`kind_rows` with a ticker, its numbers typed, before any other filter; a missing header gives null."""
+    return typed_cells(rows, kind).where(F.coalesce(F.col("ticker"), F.lit("")) != "")
 
-    `rows` is (page_id, row_pos, cells); a missing header gives null.
-    """
+
+def typed_cells(rows: DataFrame, kind: str) -> DataFrame:
+    """`kind_rows` as typed columns, rows without a ticker included."""
     columns = STOCK_COLUMNS if kind == STOCKS else FUND_COLUMNS
     def cell(header):
         return F.try_element_at(F.col("cells"), F.lit(header))
@@ -57,8 +59,7 @@ def typed_rows(rows: DataFrame, meta: DataFrame, kind: str) -> DataFrame:
     selected += [br_number(cell(h)).alias(c) for h, c in columns.items()]
     if kind == FUNDS:
         selected.append(cell(SEGMENT_HEADER).alias("segment"))
-    kind_meta = meta.where(F.col("kind") == kind).select("page_id", "capture_date", "fetched_at")
-    return rows.join(kind_meta, "page_id").select(*selected).where(F.coalesce(F.col("ticker"), F.lit("")) != "")
+    return rows.select(*selected)
 
 
 def tradable(df: DataFrame) -> Column:
@@ -87,9 +88,9 @@ def _with_names(df: DataFrame, names: DataFrame) -> DataFrame:
     return df.join(names.select("capture_date", "ticker", "name"), ["capture_date", "ticker"], "left")
 
 
-def stock_quotes(rows: DataFrame, meta: DataFrame, names: DataFrame) -> DataFrame:
+def stock_quotes(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Stock table per capture day: eps = price/pe and bvps = price/pb (null for 0 or null ratios)."""
-    best = last_tradable_rows(typed_rows(rows, meta, STOCKS))
+    best = last_tradable_rows(typed_rows(rows, STOCKS))
     out = best.select(
         "capture_date", "ticker", "price", "pe", "pb", "dividend_yield",
         F.try_divide("price", "pe").alias("eps"), F.try_divide("price", "pb").alias("bvps"),
@@ -98,9 +99,9 @@ def stock_quotes(rows: DataFrame, meta: DataFrame, names: DataFrame) -> DataFram
     return _with_names(out, names).select(*STOCK_OUTPUT)
 
 
-def fund_quotes(rows: DataFrame, meta: DataFrame, names: DataFrame) -> DataFrame:
+def fund_quotes(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Fund table per capture day: bvps = price/pb; eps and growth do not apply."""
-    best = last_tradable_rows(typed_rows(rows, meta, FUNDS))
+    best = last_tradable_rows(typed_rows(rows, FUNDS))
     out = best.select(
         "capture_date", "ticker", "price", "pb", "dividend_yield",
         F.lit(None).cast("double").alias("eps"), F.try_divide("price", "pb").alias("bvps"),
@@ -123,12 +124,9 @@ def quote_history(stocks: DataFrame, funds: DataFrame) -> DataFrame:
     return s.unionByName(f).select(*HISTORY_OUTPUT)
 
 
-def discarded_rows(rows: DataFrame, meta: DataFrame, kind: str) -> DataFrame:
-    """Page rows with a non-blank ticker that fail the price or liquidity rule."""
-    typed = typed_rows(rows, meta, kind)
-    return typed.where(~F.coalesce(tradable(typed), F.lit(False)))
-
-
-def discarded_counts(rows: DataFrame, meta: DataFrame, kind: str) -> DataFrame:
-    """(capture_date, count) of discarded page rows."""
-    return discarded_rows(rows, meta, kind).groupBy("capture_date").count()
+def kept_and_discarded(rows: DataFrame, kind: str) -> DataFrame:
+    """(capture_date, kept, discarded): tickers in the quote table, and page rows with a ticker that fail its rules."""
+    typed = typed_rows(without_copies(rows), kind)
+    passed = F.coalesce(tradable(typed), F.lit(False))
+    return typed.groupBy("capture_date").agg(
+        F.count_distinct(F.when(passed, F.col("ticker"))).alias("kept"), F.count_if(~passed).alias("discarded"))

@@ -63,14 +63,6 @@ class AnnualPlan:
         return self.spark.read.parquet(path)
 
     # ------------------------------------------------------------ daily inputs
-    @cached_property
-    def stock_rows(self) -> DataFrame:
-        return Q.kind_rows(self.t.screener_pages, Q.STOCKS)
-
-    @cached_property
-    def fund_rows(self) -> DataFrame:
-        return Q.kind_rows(self.t.screener_pages, Q.FUNDS)
-
     @cached_property
     def page_meta(self) -> DataFrame:
         return Q.page_meta(self.t.screener_pages)
@@ -81,11 +73,11 @@ class AnnualPlan:
 
     @cached_property
     def stock_quotes(self) -> DataFrame:
-        return self.staged("stock_quotes", Q.stock_quotes(self.stock_rows, self.page_meta, self.names))
+        return self.staged("stock_quotes", Q.stock_quotes(Q.kind_rows(self.t.screener_pages, Q.STOCKS), self.names))
 
     @cached_property
     def fund_quotes(self) -> DataFrame:
-        return self.staged("fund_quotes", Q.fund_quotes(self.fund_rows, self.page_meta, self.names))
+        return self.staged("fund_quotes", Q.fund_quotes(Q.kind_rows(self.t.screener_pages, Q.FUNDS), self.names))
 
     @cached_property
     def quote_history(self) -> DataFrame:
@@ -105,17 +97,16 @@ class AnnualPlan:
             .orderBy(F.col("capture_date").desc())
         )
         for (day,) in stock_days.toLocalIterator():
-            quotes = self.staged("latest_stocks", self.quotes_for_day(day, Q.STOCKS))
+            quotes = self.staged("latest_stocks", self.quotes_for_day(day))
             if not quotes.isEmpty():
                 return quotes
-        return self.quotes_for_day(None, Q.STOCKS)
+        return self.quotes_for_day(None)
 
-    def quotes_for_day(self, day, kind: str) -> DataFrame:
-        """stock_quotes or fund_quotes of one capture day, from that day's pages and feeds only."""
+    def quotes_for_day(self, day) -> DataFrame:
+        """stock_quotes of one capture day, from that day's pages and feeds only."""
         pages = self.t.screener_pages.where(F.col("capture_date") == F.lit(day))
         names = FD.feed_names(self.t.name_feeds.where(F.col("capture_date") == F.lit(day)))
-        build = Q.stock_quotes if kind == Q.STOCKS else Q.fund_quotes
-        return build(Q.kind_rows(pages, kind), Q.page_meta(pages), names)
+        return Q.stock_quotes(Q.kind_rows(pages, Q.STOCKS), names)
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -259,16 +250,11 @@ def run_metrics(plan: AnnualPlan, day) -> DataFrame:
     income rules per closed year and companies with capital. Metrics with no rows report 0."""
     spark = plan.spark
     pages = plan.t.screener_pages.where(F.col("capture_date") == F.lit(day))
-    meta = Q.page_meta(pages)
-    quotes = (
-        plan.quotes_for_day(day, Q.STOCKS).select(F.lit("stocks_kept").alias("metric"))
-        .unionByName(plan.quotes_for_day(day, Q.FUNDS).select(F.lit("funds_kept").alias("metric")))
-        .unionByName(Q.discarded_rows(Q.kind_rows(pages, Q.STOCKS), meta, Q.STOCKS)
-                     .select(F.lit("stocks_discarded").alias("metric")))
-        .unionByName(Q.discarded_rows(Q.kind_rows(pages, Q.FUNDS), meta, Q.FUNDS)
-                     .select(F.lit("funds_discarded").alias("metric")))
-        .select(F.lit("quotes").alias("stage"), "metric")
-    )
+    quotes = None
+    for kind, name in ((Q.STOCKS, "stocks"), (Q.FUNDS, "funds")):
+        counts = Q.kept_and_discarded(Q.kind_rows(pages, kind), kind).select(F.lit("quotes").alias("stage"), F.explode(
+            F.create_map(F.lit(f"{name}_kept"), "kept", F.lit(f"{name}_discarded"), "discarded")).alias("metric", "n"))
+        quotes = counts if quotes is None else quotes.unionByName(counts)
     resolution = plan.ticker_company_map.select(
         F.lit("resolution").alias("stage"),
         F.when(F.col("method").isin("exact_name", "token_name"), "name").otherwise(F.col("method")).alias("metric"))
@@ -278,8 +264,8 @@ def run_metrics(plan: AnnualPlan, day) -> DataFrame:
                     F.when(F.col("scope") == "con", F.concat(F.lit("con_"), F.col("rule"))).otherwise("ind"))
         .alias("metric"))
     capital = plan.share_capital.select(F.lit("capital").alias("stage"), F.lit("companies").alias("metric"))
-    counts = (quotes.unionByName(resolution).unionByName(income).unionByName(capital)
-              .groupBy("stage", "metric").agg(F.count("*").alias("n")))
+    counts = quotes.unionByName(resolution.unionByName(income).unionByName(capital)
+                                .groupBy("stage", "metric").agg(F.count("*").alias("n")))
     grid = [("quotes", m) for m in ("stocks_kept", "funds_kept", "stocks_discarded", "funds_discarded")]
     grid += [("resolution", m) for m in ("listing", "alias", "name")]
     grid += [("income", f"{y}_{m}") for y in plan.years for m in ("con_code", "con_description", "ind")]

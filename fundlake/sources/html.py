@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import fundlake
 from fundlake.functions.text import python_fold
@@ -29,13 +30,9 @@ VOID_TAGS = frozenset(
 # Text inside these tags is not page text.
 HIDDEN_TEXT_TAGS = frozenset(("script", "style", "template"))
 
-PARSED_SCHEMA = "page_id long, row_pos int, cells map<string,string>, error string"
-_ARROW_SCHEMA = pa.schema([
-    ("page_id", pa.int64()),
-    ("row_pos", pa.int32()),
-    ("cells", pa.map_(pa.string(), pa.string())),
-    ("error", pa.string()),
-])
+PARSED_COLUMNS = "row_pos int, cells map<string,string>, error string"
+#: Pages parsed before their rows leave the worker, so a task holds few pages' rows.
+PAGES_AT_ONCE = 16
 
 
 class _Node:
@@ -162,28 +159,31 @@ def parse_page(html: str | None):
 
 
 def _parse_batches(batches):
+    seen = set()
     for batch in batches:
-        ids, pos, cells, errors = [], [], [], []
-        page_ids = batch.column("page_id").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        for page_id, html in zip(page_ids, htmls):
-            rows, error = parse_page(html)
-            if error is not None:
-                ids.append(page_id)
-                pos.append(None)
-                cells.append(None)
-                errors.append(error)
-                continue
-            for i, row in enumerate(rows):
-                ids.append(page_id)
-                pos.append(i)
-                cells.append(list(row.items()))
-                errors.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(pos, pa.int32()),
-             pa.array(cells, pa.map_(pa.string(), pa.string())), pa.array(errors, pa.string())],
-            schema=_ARROW_SCHEMA,
-        )
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield _parse_part(batch.slice(start, PAGES_AT_ONCE), seen)
+
+
+def _parse_part(pages, seen):
+    """Rows of the pages whose id is not in `seen`, each beside its page's other columns."""
+    source, pos, cells, errors = [], [], [], []
+    for i, page_id in enumerate(pages.column("page_id").to_pylist()):
+        if page_id in seen:
+            continue
+        seen.add(page_id)
+        rows, error = parse_page(pages.column("html")[i].as_py())
+        for at, row in list(enumerate(rows)) or [(None, None)]:
+            source.append(i)
+            pos.append(at)
+            cells.append(None if row is None else list(row.items()))
+            errors.append(error)
+    attributes = pages.select([c for c in pages.schema.names if c != "html"]).take(pa.array(source, pa.int32()))
+    return pa.RecordBatch.from_arrays(
+        [*attributes.columns, pa.array(pos, pa.int32()), pa.array(cells, pa.map_(pa.string(), pa.string())),
+         pa.array(errors, pa.string())],
+        names=[*attributes.schema.names, "row_pos", "cells", "error"],
+    )
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -198,23 +198,27 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, row_pos, cells, error) for every distinct page.
-
-    Readable pages give one row per kept data row (error null); unreadable
-    pages give a single row with the error reason and null row_pos.
+    """The columns of `pages` except html, with row_pos, cells and error: one row per kept data row.
 
-    The distinct pages are spread round-robin over at least twice the
-    cluster's cores (or the configured shuffle partitions, when more) before
-    the Python parse, so the parse is never squeezed into the few partitions
-    that adaptive coalescing would leave for a small shuffle, and large page
-    volumes keep partitions of the configured size.
+    A page without data rows gives one row with null row_pos and cells, and the reason as `error` when it
+    is unreadable. The HTML moves once, into partitions that follow its size; a task parses a page's
+    copies once, but copies that large partitions spread over tasks give their rows again.
     """
-    spark = pages.sparkSession
-    spread = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    unique = distinct_pages(pages.select("page_id", "html")).repartition(spread)
-    return unique.mapInArrow(_parse_batches, PARSED_SCHEMA)
+    schema = StructType([f for f in pages.schema.fields if f.name != "html"]
+                        + StructType.fromDDL(PARSED_COLUMNS).fields)
+    return pages.hint("rebalance", F.col("page_id")).mapInArrow(_parse_batches, schema)
+
+
+def table_rows(pages: DataFrame) -> DataFrame:
+    """Data rows of the readable pages; see `parse_pages` on copies."""
+    return parse_pages(pages).where(F.col("row_pos").isNotNull()).drop("error")
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each page's rows once."""
+    return rows.dropDuplicates(["page_id", "row_pos"])
 
 
 def screener_table_rows(pages: DataFrame) -> DataFrame:
     """Header-keyed cell text for every data row of every distinct page."""
-    return parse_pages(pages).where(F.col("error").isNull()).select("page_id", "row_pos", "cells")
+    return without_copies(table_rows(pages.select("page_id", "html")))

@@ -70,15 +70,15 @@ def test_golden_stock_quotes(spark):
     assert [(r.ticker, r.name) for r in names.collect()] == [("AAAA3", "A")]
     rows = screener_table_rows(pages)
     assert rows.count() == len(GOLDEN_ROWS)
-    stocks = {r.ticker: r for r in Q.stock_quotes(rows, Q.page_meta(pages), names).collect()}
+    stocks = {r.ticker: r for r in Q.stock_quotes(Q.kind_rows(pages, Q.STOCKS), names).collect()}
     assert set(stocks) == {"AAAA3", "BBBB4", "EEEE3"}
     a, b, e = stocks["AAAA3"], stocks["BBBB4"], stocks["EEEE3"]
     assert (a.price, a.eps, a.bvps, a.liquidity, a.name) == (1200.0, 150.0, 600.0, 1234.56, "A")
     assert (b.price, b.eps, b.bvps, b.liquidity, b.name) == (10.0, -2.0, None, None, None)
     assert (e.price, e.eps, e.bvps) == (15.0, 5.0, None)
     assert a.dividend_yield is None and a.growth is None and a.roe is None
-    discarded = Q.discarded_counts(rows, Q.page_meta(pages), Q.STOCKS).collect()
-    assert [r["count"] for r in discarded] == [3]
+    counts = Q.kept_and_discarded(Q.kind_rows(pages, Q.STOCKS), Q.STOCKS).collect()
+    assert [(r.kept, r.discarded) for r in counts] == [(3, 3)]
     errors = parse_pages(pages).where("error is not null").collect()
     assert [(r.page_id, r.error) for r in errors] == [(2, "no_html")]
 
@@ -91,7 +91,7 @@ def test_golden_fund_quotes(spark):
     pages = landed_pages(spark, [(1, "fiis", day, t, "u1", 200, page(table(head, rows)))])
     names = FD.feed_names(spark.createDataFrame([], "feed_id long, capture_date date, fetched_at timestamp, "
                                                     "http_status int, body string"))
-    funds = {r.ticker: r for r in Q.fund_quotes(screener_table_rows(pages), Q.page_meta(pages), names).collect()}
+    funds = {r.ticker: r for r in Q.fund_quotes(Q.kind_rows(pages, Q.FUNDS), names).collect()}
     assert set(funds) == {"AAAA3", "BBBB4", "EEEE3"}
     assert funds["AAAA3"].eps is None and funds["AAAA3"].bvps == 600.0 and funds["AAAA3"].segment == "Shoppings"
 
@@ -106,7 +106,7 @@ def test_later_page_wins_and_discard_keeps_earlier(spark):
                                  (6, "acoes", day, late, "u", 200, p3)])
     names = FD.feed_names(spark.createDataFrame([], "feed_id long, capture_date date, fetched_at timestamp, "
                                                     "http_status int, body string"))
-    got = Q.stock_quotes(screener_table_rows(pages), Q.page_meta(pages), names).collect()
+    got = Q.stock_quotes(Q.kind_rows(pages, Q.STOCKS), names).collect()
     assert [(r.ticker, r.price) for r in got] == [("XPTO3", 11.0)]
 
 
