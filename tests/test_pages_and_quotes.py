@@ -2,6 +2,7 @@ import datetime as dt
 
 
 from fundlake.operators import quotes as Q
+from fundlake.operators.analytics import capture_completeness, delisting_candidates, page_facts
 from fundlake.sources import feeds as FD
 from fundlake.sources.html import parse_page, screener_table_rows, parse_pages
 
@@ -124,3 +125,22 @@ def test_feed_errors(spark):
     ], "feed_id long, capture_date date, fetched_at timestamp, http_status int, body string")
     got = {r.feed_id: r.reason for r in FD.feed_errors(feeds).collect()}
     assert got == {1: "http", 2: "bad_json", 3: "no_items", 5: "bad_json", 6: "bad_json"}
+
+
+def test_stocks_shown_but_never_tradable(spark):
+    days = [dt.date(2026, 3, d) for d in (2, 3, 4)]
+    shown = spark.createDataFrame(
+        [(days[0], "OLDD3", False), (days[1], "GONE3", False), (days[2], "GONE3", False), (days[2], "GONE3", False),
+         (days[1], "LIVE3", False), (days[2], "LIVE3", True), (days[2], "", False)],
+        "capture_date date, ticker string, tradable boolean")
+    assert [tuple(r) for r in delisting_candidates(shown, 2).collect()] == [("GONE3", 2)]
+
+
+def test_completeness_counts_copies_and_empty_pages_once(spark):
+    day, t = dt.date(2026, 3, 2), dt.datetime(2026, 3, 2, 6, 0)
+    html = page(table(STOCK_HEAD, GOLDEN_ROWS))
+    pages = landed_pages(spark, [(1, "acoes", day, t, "u1", 200, html), (1, "acoes", day, t, "u1", 200, html),
+                                 (2, "acoes", day, t + dt.timedelta(days=1), "u1", 200, page(table(STOCK_HEAD, []))),
+                                 (3, "acoes", day, t, "u2", 503, None)])
+    (r,) = capture_completeness(page_facts(parse_pages(pages))).collect()
+    assert (r.pages, r.urls, r.failed, r.refetched, r.rows, r.tickers, r.late) == (3, 2, 1, 1, 8, 5, 1)
