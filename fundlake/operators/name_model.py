@@ -2,8 +2,8 @@
 
 Training pairs come from tickers whose company is known from the listing
 files: each ticker's name is paired with the registry rows that share its
-rarest registry word (blocking, an equi-join) or whose trade name equals it;
-the pair is positive when the row's company is the listed one. A logistic
+rarest registry word (blocking, an equi-join), whose trade name equals it or
+whose word set contains the other; the pair is positive when the row's company is the listed one. A logistic
 regression over word-overlap features (Spark ML, fitted distributedly) then
 scores the same kind of candidate pairs for tickers the rule tiers leave
 unresolved or ambiguous, so reviewers see the best candidates first.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import name_tokens, standardize_company_name
+from fundlake.operators.resolution import token_candidates
 
 FEATURES = ["jaccard", "name_in_legal", "legal_in_name", "exact_legal", "exact_trade", "trade_jaccard",
             "shared", "extra_words", "key_rarity"]
@@ -32,8 +33,9 @@ def candidate_pairs(names: DataFrame, registry: DataFrame) -> DataFrame:
     """(ticker, row_no, cnpj, legal_name, features...) for every blocked pair.
 
     `names` is (ticker, std_name) with non-empty standardized names. Each name
-    is joined to the registry rows holding its rarest registry word, and to
-    rows whose trade name equals it; frequent words never fan out.
+    is joined to the registry rows holding its rarest registry word, to rows
+    whose trade name equals it, and to rows whose word set contains it or lies
+    within it; frequent words never fan out.
     """
     reg = registry.select(
         "row_no", "cnpj", "legal_name", "trade_name",
@@ -53,7 +55,8 @@ def candidate_pairs(names: DataFrame, registry: DataFrame) -> DataFrame:
         named.join(reg.select("row_no", F.col("trade_name").alias("std_name")), "std_name")
         .select("ticker", "row_no", F.lit(None).cast("long").alias("key_freq"))
     )
-    pairs = by_word.unionByName(by_trade).groupBy("ticker", "row_no").agg(F.max("key_freq").alias("key_freq"))
+    by_rule = token_candidates(named, registry).select("ticker", "row_no", F.lit(None).cast("long").alias("key_freq"))
+    pairs = by_word.unionByName(by_trade).unionByName(by_rule).groupBy("ticker", "row_no").agg(F.max("key_freq").alias("key_freq"))
     joined = pairs.join(named, "ticker").join(reg, "row_no")
     return joined.select(
         "ticker", "row_no", "cnpj", "legal_name",

@@ -26,3 +26,12 @@ def test_scores_rank_every_candidate(spark, sf001):
         assert ranks == list(range(1, len(rows) + 1))
         best = min(rows, key=lambda r: r.rank)
         assert best.score == max(r.score for r in rows)
+
+
+def test_every_candidate_of_the_word_rule_is_scored(spark):
+    # Company names made up for the test; BETA and GAMA are more frequent than ALFA.
+    names = ["ALFA LOGISTICA", "BETA ENERGIA", "GAMA ENERGIA", "BETA", "GAMA"]
+    registry = spark.createDataFrame([(i, str(i), n, "") for i, n in enumerate(names)],
+                                     "row_no long, cnpj string, legal_name string, trade_name string")
+    wanted = spark.createDataFrame([("ABGE3", "ALFA BETA GAMA ENERGIA")], "ticker string, std_name string")
+    assert {r.legal_name for r in NM.candidate_pairs(wanted, registry).collect()} == set(names)
