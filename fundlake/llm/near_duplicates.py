@@ -2,7 +2,8 @@
 
 Every text gets a dart signature, cut into bands. Texts that share a band meet in a bucket, where their
 exact shingle sets are compared; links join into classes. Equal texts are one text throughout, so their
-number costs nothing.
+number costs nothing. A large bucket is compared in random parts, which joins most of a class cheaply; a
+join on rare shingles then finds every link that is left between its classes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ class Settings:
     #: 25 bands of 5: two texts at the threshold miss each other in all bands once in 20,000 times.
     bands: int = 25
     band_size: int = 5
-    #: Texts compared with each other in one go. Larger buckets are dealt into parts anew in each band.
+    #: Texts compared with each other in one go. Larger buckets are dealt into parts anew in each band, and
+    #: links between the parts are found by rare shingles.
     together: int = 1024
 
 
@@ -113,6 +115,85 @@ def _compare(s: Settings):
     return walk
 
 
+def _rarest(common: pd.DataFrame, similarity: float):
+    """Yield the rarest shingles of each text, as many as must hold one that any similar text shares."""
+    common = common.sort_values("shingle")
+    words, counts = common["shingle"].to_numpy(np.int32), common["n"].to_numpy(np.int64)
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = []
+            for data in rows["shingles"]:
+                x = np.frombuffer(data, dtype=np.int32)
+                at = np.minimum(np.searchsorted(words, x), max(0, len(words) - 1))
+                n = np.where(words[at] == x, counts[at], 0) if len(words) else np.zeros(len(x))
+                found.append(x[np.lexsort((x, n))[:len(x) - int(np.ceil(similarity * len(x) - 1e-3)) + 1]])
+            size = [len(x) for x in found]
+            if found:
+                yield pd.DataFrame({
+                    "text_key": np.repeat(rows["text_key"].to_numpy(), size), "component": np.repeat(rows["component"].to_numpy(), size),
+                    "size": np.repeat(rows["shingles"].str.len().to_numpy() // 4, size),
+                    "place": np.concatenate([np.arange(k) for k in size]), "shingle": np.concatenate(found)})
+
+    return walk
+
+
+def links_between(texts: DataFrame, similarity: float) -> DataFrame:
+    """Every link (a, b) between different components of `texts` (text_key, component, shingles).
+
+    All texts order their shingles alike, rare ones first. The first shingle that two similar texts share
+    then stands near the front of both, so texts meet by an equi-join on their front shingles. Those that
+    a large family has in common stand behind: they bring no two texts together that share only them.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            words, n = np.unique(np.frombuffer(b"".join(rows["shingles"]), dtype=np.int32), return_counts=True)
+            yield pd.DataFrame({"shingle": words, "n": n})
+
+    total = texts.agg(F.sum(F.octet_length("shingles") / 4)).first()[0] or 0
+    # Fewer than 2**20 shingles can be this common. The others count as equally rare.
+    common = (
+        texts.select("shingles").mapInPandas(count, "shingle int, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+        .where(F.col("n") > total / (1 << 20)).toPandas()
+    )
+    front = materialize(texts.mapInPandas(
+        _rarest(common, similarity), "text_key long, component long, size int, place int, shingle int"), "front_shingles")
+    # The smaller text of a pair shares more of itself, so its part of the front is shorter.
+    early = F.col("size") - F.col("place") >= 2 * similarity / (1 + similarity) * F.col("size") - 1e-3
+    met = (
+        front.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max(early).alias("early"))
+        .groupBy("shingle").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("components"), F.max("early").alias("early"))
+        .where("components > 1 and early").select("shingle", "main")
+    )
+    front = materialize(front.join(met, "shingle").select("*", early.alias("early")), "shared_shingles")
+    inside = F.col("component") == F.col("main")
+
+    def pairs(small: DataFrame, large: DataFrame) -> DataFrame:
+        x, y = small.alias("x"), large.alias("y")
+        least = similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - 1e-3
+        return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                      & (F.col("x.size") <= F.col("y.size")) & (F.col("x.size") - F.col("x.place") >= least)
+                      & (F.col("y.size") - F.col("y.place") >= least)).select(
+            F.least("x.text_key", "y.text_key").alias("a"), F.greatest("x.text_key", "y.text_key").alias("b"))
+
+    # A shingle's largest component never meets itself, so its size is not squared.
+    met = pairs(front.where(F.col("early") & ~inside), front).unionByName(
+        pairs(front.where(F.col("early") & inside), front.where(~inside))).distinct()
+
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        out = []
+        for x, y in zip(a, b, strict=True):
+            x, y = np.frombuffer(x, dtype=np.uint32), np.frombuffer(y, dtype=np.uint32)
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            out.append(both >= similarity * (len(x) + len(y) - both) - 1e-3)
+        return pd.Series(out, dtype=bool)
+
+    sets = texts.select("text_key", "shingles")
+    return met.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(alike("x", "y")).select("a", "b")
+
+
 def near_duplicate_classes(docs: DataFrame, s: Settings = Settings()) -> DataFrame:
     """(doc_id, text_key, class_id, kept) for every row of `docs`.
 
@@ -144,18 +225,30 @@ def near_duplicate_classes(docs: DataFrame, s: Settings = Settings()) -> DataFra
     sizes = met.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     met = materialize(met.join(sizes, "band").select(
         "band", "text_key",
-        F.pmod(F.xxhash64("text_key", "band"), F.ceil(F.col("n") / s.together)).cast("int").alias("part")), "buckets")
-    # One row of each text that met another brings its shingles.
-    wanted = met.select("text_key").distinct().join(firsts, "text_key").withColumnRenamed("first_id", "doc_id")
-    sets = (
-        rows.join(wanted, (rows["text_key"] == wanted["text_key"]) & rows["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-        .select("text_key", shingles("text").alias("shingles"))
-    )
+        F.pmod(F.xxhash64("text_key", "band"), F.ceil(F.col("n") / s.together)).cast("int").alias("part"), (F.col("n") > s.together).alias("dealt")), "buckets")
+
+    def sets(texts: DataFrame) -> DataFrame:
+        """(text_key, shingles) of distinct texts, each from one of its rows or from equal ones."""
+        wanted = texts.join(firsts, "text_key").withColumnRenamed("first_id", "doc_id")
+        return (
+            rows.join(wanted, (rows["text_key"] == wanted["text_key"]) & rows["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
+            .select("text_key", shingles("text").alias("shingles"))
+        )
+
     links = (
-        met.join(sets, "text_key").repartition("band", "part").sortWithinPartitions("band", "part", "text_key")
+        met.drop("dealt").join(sets(met.select("text_key").distinct()), "text_key").repartition("band", "part").sortWithinPartitions("band", "part", "text_key")
         .mapInPandas(_compare(s), "a long, b long")
     )
     classes = materialize(connected_components(links), "classes")
+    # Large buckets that are not one class yet may hide links between their parts.
+    dealt = met.where("dealt").select("band", "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
+        "component", F.coalesce("component", "text_key"))
+    mixed = dealt.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_texts = materialize(dealt.join(mixed, "band", "left_semi").select("text_key", "component").distinct(), "open_texts")
+    if not open_texts.isEmpty():
+        texts = materialize(sets(open_texts.select("text_key")).dropDuplicates(["text_key"]).join(open_texts, "text_key"), "open_sets")
+        more = links_between(texts, s.similarity)
+        classes = materialize(connected_components(classes.toDF("a", "b").unionByName(more)), "classes")
     named = firsts.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
         "component", F.coalesce("component", "text_key"))
     smallest = named.groupBy("component").agg(F.min(F.struct("first_id", "text_key")).alias("first"))

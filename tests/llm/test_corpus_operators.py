@@ -118,6 +118,21 @@ def test_near_duplicates_match_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(first)) + 1
 
 
+def test_near_duplicates_are_found_across_parts_of_a_large_family(spark):
+    # Invented texts: one template, whose copies are 75 % alike, and 100 pairs that are 82 % alike.
+    fresh = (f"w{k}" for k in range(1_000_000))
+    take = lambda n: [next(fresh) for _ in range(n)]
+    template, texts = take(172), []
+    for k in range(400):
+        own = take(28)
+        texts.append(template + own)
+        if k < 100:
+            texts.append(template + own[:9] + take(19))
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(rows, near_duplicates.Settings(together=8)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - 1 if i < 200 and i % 2 else i for i in range(len(texts))}
+
+
 def test_shards_have_gapless_slots_and_even_bytes(docs, spark):
     rows = docs.selectExpr("doc_id", "coalesce(octet_length(text), 0) + 16 size")
     found = sharding.shard_rows(rows, "size", 4).collect()
