@@ -1,6 +1,7 @@
 """Log-probability of whole texts under a gated recurrent language model.
 
-Word counts come from every training text. The commonest words get a number in the network; a rarer
+Word counts and the network's weights come from every training text. The network starts on a small sample;
+then, in a few rounds, each task trains a copy on its own texts and the copies are averaged. The commonest words get a number in the network; a rarer
 word's chance is that of meeting any rare word, by the network, times its share among rare words, by the
 counts. Counts of common words travel to the tasks as one bounded table, those of all other words by a
 join, so the vocabulary may grow without limit.
@@ -30,9 +31,14 @@ END = 0
 class Settings:
     #: Words whose counts every task holds in memory.
     common_words: int = 1 << 18
-    #: About this many texts, and at most this many tokens, train the network's weights.
-    texts: int = 4000
-    tokens: int = 2_000_000
+    #: The network starts on the first tokens of about this many texts, so that no long text outweighs others.
+    first_texts: int = 4000
+    first_tokens: int = 500
+    #: All training texts follow, each in one of the rounds.
+    rounds: int = 4
+    rate: float = 0.003
+    #: Tokens that a task joins into parallel streams in one go.
+    together: int = 1 << 20
 
 
 def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +103,43 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def train_everywhere(docs: DataFrame, vocabulary: Vocabulary, network: Network, s: Settings) -> Network:
+    """Each task trains a copy of the network on all its texts; returns the copies' mean, weighted by tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+    names = sorted(network.weights)
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary, start = shared.value
+        own = Network(start.end, {k: start.weights[k].copy() for k in names})  # the worker's next task starts afresh
+        learn = lambda ids: own.train(ids, epochs=1, streams=min(256, max(1, len(ids) // 256)), rate=s.rate)
+        held, n = np.zeros(0, dtype=np.int64), 0
+        for rows in batches:
+            ids = vocabulary.find(_tokens(rows["text"])[0])[0]
+            held, n = np.append(held, ids), n + len(ids)
+            while len(held) >= s.together:
+                learn(held[:s.together])
+                held = held[s.together:]
+        if n:
+            learn(held)
+            pieces = np.array_split(np.concatenate([own.weights[k].ravel() for k in names]), 64)
+            yield pd.DataFrame({"piece": np.arange(64), "tokens": n, "weights": [x.astype(np.float32).tobytes() for x in pieces]})
+
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        weights = np.average([np.frombuffer(x, dtype=np.float32) for x in rows["weights"]], axis=0, weights=rows["tokens"])
+        return pd.DataFrame({"piece": rows["piece"][:1], "weights": [weights.astype(np.float32).tobytes()]})
+
+    found = (
+        docs.select("text").mapInPandas(train, "piece int, tokens long, weights binary")
+        .groupBy("piece").applyInPandas(mean, "piece int, weights binary").toPandas().sort_values("piece")
+    )
+    if found.empty:
+        return network
+    flat, ends = np.frombuffer(b"".join(found["weights"]), dtype=np.float32), np.cumsum([network.weights[k].size for k in names])
+    return Network(network.end, {k: x.reshape(network.weights[k].shape) for k, x in zip(names, np.split(flat, ends[:-1]), strict=True)})
+
+
 def fit(docs: DataFrame, vocabulary: Vocabulary, n_docs: int, s: Settings) -> Network:
-    """Train the network's weights on texts picked by hash, at a rate set from the number of texts."""
+    """Train the network: a start on texts picked by hash, then rounds over all texts."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("binary")
@@ -106,18 +147,20 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, n_docs: int, s: Settings) -> Ne
         for texts in batches:
             words, at = _tokens(texts)
             ids = shared.value.find(words)[0].astype(np.uint16)
-            yield pd.Series([ids[a:b][-s.tokens:].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], dtype=object)
+            yield pd.Series([ids[a:b][:s.first_tokens].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], dtype=object)
 
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
     rows = (
-        docs.select("text", place.alias("place")).where(F.col("place") < min(1.0, s.texts / max(1, n_docs)) * (1 << 40))
+        docs.select("text", place.alias("place")).where(F.col("place") < min(1.0, s.first_texts / max(1, n_docs)) * (1 << 40))
         .select("place", numbers("text").alias("ids")).distinct().toPandas().sort_values("place")
     )
-    tokens = np.frombuffer(b"".join(rows["ids"]), dtype=np.uint16)[:s.tokens].astype(np.int64)
+    tokens = np.frombuffer(b"".join(rows["ids"]), dtype=np.uint16).astype(np.int64)
     counts = np.bincount(vocabulary.numbers, vocabulary.counts, minlength=RARE + 1)
     counts[RARE] = vocabulary.rare_total
     network = Network.start(int(vocabulary.find(np.array([END]))[0][0]), counts)
     network.train(tokens)
+    for k in range(s.rounds):
+        network = train_everywhere(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(s.rounds)) == k), vocabulary, network, s)
     return network
 
 

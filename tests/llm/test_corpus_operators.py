@@ -66,6 +66,14 @@ def test_languages(docs):
     assert found[110].lang_pred == found[111].lang_pred == "und"
 
 
+def test_language_model_learns_from_texts_outside_its_first_sample(spark):
+    # Invented texts: in all of them, each word fixes the next.
+    rows = [(i, " ".join(f"w{(i + k) % 50}" for k in range(200))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = language_model.score_documents(docs, language_model.Settings(first_texts=0, together=4096, rate=0.01)).where("held_out").collect()
+    assert all(r.score > 0.9 * r.base_score for r in found)
+
+
 def test_language_model_beats_the_unigram_base_on_prose(docs):
     found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     assert found[110].n_tokens == 1 and found[0].n_tokens == len(_texts()[0].split()) + 1
