@@ -30,9 +30,9 @@ class Settings:
     filters: int = 12
     #: About this many windows of each language train the network; one window from a text.
     windows_per_language: int = 3000
-    #: Languages beyond this many, the rarest, are not learned.
-    languages: int = 200
+    #: At least this many updates, and more where there are many languages: each is drawn about `draws` times.
     updates: int = 500
+    draws: int = 320
     batch: int = 128
     rate: float = 0.01
 
@@ -90,7 +90,8 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], s: Settings = Sett
     second = {k: np.zeros_like(getattr(net, k)) for k in names}
     chance = 1 / np.bincount(y, minlength=len(languages))[y]
     chance /= chance.sum()
-    for step in range(1, s.updates + 1):
+    updates = max(s.updates, -(-s.draws * len(languages) // s.batch))
+    for step in range(1, updates + 1):
         pick = draw.choice(len(x), s.batch, p=chance)
         batch, rows = x[pick], np.arange(s.batch)
         patches = _patches(net, batch)
@@ -110,7 +111,7 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], s: Settings = Sett
         np.add.at(embed, batch[rows[:, None, None], at[:, :, None] + np.arange(width)], to_patch)
         change = {"embed": embed, "filters": np.einsum("bf,bfk->kf", back, seen) * used, "bias": back.sum(axis=0),
                   "out": hidden.T @ p, "out_bias": p.sum(axis=0)}
-        rate = s.rate * (1 - step / (s.updates + 1))
+        rate = s.rate * (1 - step / (updates + 1))
         for k in names:
             first[k] += 0.1 * (change[k] - first[k])
             second[k] += 0.01 * (change[k] ** 2 - second[k])
@@ -142,18 +143,17 @@ def fit(docs: DataFrame, s: Settings = Settings()) -> Network | None:
     """
     known = docs.select("doc_id", "text", "lang").where(
         F.col("lang").isNotNull() & (fold("doc_id", HELD_OUT_FOLDS) != HELD_OUT) & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "lang").limit(s.languages).collect()}
-    if not counts:
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).toPandas()
+    if counts.empty:
         return None
-    names = sorted(counts)
-    rate = F.element_at(F.create_map(*[F.lit(v) for k in names for v in (k, min(1.0, s.windows_per_language / counts[k]))]),
-                        F.col("lang"))
+    names = sorted(counts["lang"])
+    rates = docs.sparkSession.createDataFrame(
+        [(k, min(1.0, s.windows_per_language / n)) for k, n in zip(counts["lang"], counts["n"].tolist(), strict=True)], "lang string, _rate double")
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
     last = F.greatest(F.length("text") - s.window, F.lit(0)) + 1
     rows = (
-        known.where(F.col("lang").isin(names)).withColumn("_place", place)
-        .where(F.col("_place") < rate * (1 << 40))
+        known.join(F.broadcast(rates), "lang").withColumn("_place", place)
+        .where(F.col("_place") < F.col("_rate") * (1 << 40))
         .select("lang", "_place", F.substring("text", F.pmod(F.hash("_place"), last) + 1, F.lit(s.window)).alias("part"))
         .distinct().toPandas().sort_values(["lang", "_place", "part"])
     )

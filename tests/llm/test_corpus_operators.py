@@ -66,6 +66,12 @@ def test_languages(docs):
     assert found[110].lang_pred == found[111].lang_pred == "und"
 
 
+def test_every_language_is_learned(spark):
+    rows = [(i, f"text number {i}", f"l{i % 230:03}") for i in range(2300)]  # invented languages
+    net = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), language_id.Settings(updates=1, draws=1))
+    assert net.languages == [f"l{k:03}" for k in range(230)]
+
+
 def test_language_model_learns_from_texts_outside_its_first_sample(spark):
     # Invented texts: in all of them, each word fixes the next.
     rows = [(i, " ".join(f"w{(i + k) % 50}" for k in range(200))) for i in range(400)]
