@@ -12,18 +12,12 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import fundlake
 from fundlake.functions.text import python_fold
 
-# Ship this package's worker code inside the task closure, so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(fundlake)
-
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr basefont bgsound frame spacer".split()
 )
