@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, chat_perspectives, embedding_duplicates, language_id, language_model, near_duplicates, packing, quality_classifier, quality_rules, sharding
+from fundlake.llm import byte_bpe, chat_perspectives, embedding_duplicates, filter_audit, language_id, language_model, near_duplicates, packing, quality_classifier, quality_rules, sharding, spelling_variants, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,26 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a recurrent language model, beside a unigram base."""
     return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order they could run in."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back: each page's payload, and the page it repeats."""
+    records = warc.archive_pages(_table(spark, folder, "pages"))
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    payload = F.col("payload")
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.coalesce(F.octet_length(payload), "payload_length").cast("long").alias("payload_bytes"),
+        F.coalesce(warc.base32_sha1(payload), "digest").alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"), "archive", "offset", "length")
+
+
+def spelling_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, grouped by spelling; one run of letters in 97 first loses a letter, as a typing error would."""
+    words = spelling_variants.count_words(_table(spark, folder, "documents"), typo_one_in=97)
+    return spelling_variants.group_variants(words)
