@@ -35,7 +35,7 @@ def text_filters() -> dict[str, Column]:
 
 
 def _may_repeat(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of `texts` whose hash may occur under two ids; few others get through.
+    """The rows of `texts` whose hash may occur under two ids, with their `bucket`; few others get through.
 
     The repeated hashes are marked in a bitmap of fixed size, so it is safe to broadcast however many there are,
     and texts that stand alone are dropped where they are read. A full bitmap only lets more of them through.
@@ -45,8 +45,8 @@ def _may_repeat(rows: DataFrame, texts: DataFrame) -> DataFrame:
     marks = again.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
     at = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "bucket").where(
-        F.getbit(byte, at % 8) == 1).select(texts.columns)
+    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket")).where(
+        F.getbit(byte, at % 8) == 1).select(*texts.columns, "bucket")
 
 
 def repeated_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
@@ -57,11 +57,12 @@ def repeated_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     many rows share.
     """
     copies = _may_repeat(rows, texts)
-    firsts = materialize(copies.groupBy("text_hash", "text").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")).where(
-        "doc_id < last_id").drop("last_id"), "first_copies")
+    firsts = materialize(copies.groupBy("bucket", "text_hash", "text").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")).where("doc_id < last_id").drop("last_id"), "first_copies")
     row, first = copies.alias("row"), firsts.alias("first")
-    return row.join(first, (F.col("row.text_hash") == F.col("first.text_hash")) & (F.col("row.text") == F.col("first.text"))
-                    & (F.col("first.doc_id") < F.col("row.doc_id")), "left_semi").select("doc_id", "text_hash", "part")
+    # `bucket` comes from the bitmap: with it in the condition, this join stays behind the bitmap's and reads few texts.
+    return row.join(first, (F.col("row.bucket") == F.col("first.bucket")) & (F.col("row.text_hash") == F.col("first.text_hash"))
+                    & (F.col("row.text") == F.col("first.text")) & (F.col("first.doc_id") < F.col("row.doc_id")), "left_semi").select("doc_id", "text_hash", "part")
 
 
 def count_failures(docs: DataFrame, labels: DataFrame, filters: dict[str, Column], part: str = "lang") -> DataFrame:
