@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import fold
 from fundlake.operators import analytics as AN
+from fundlake.operators import backtest as B
 from fundlake.operators import capital as C
 from fundlake.operators import graph as G
 from fundlake.operators import income as I
+from fundlake.operators import layouts as LY
 from fundlake.operators import listings as L
 from fundlake.operators import name_model as NM
 from fundlake.operators import quotes as Q
 from fundlake.operators import resolution as R
+from fundlake.operators import valuation as V
 from fundlake.plans import daily as D
 from fundlake.plans.annual import ANNUAL_FLOOR, AS_OF_YEAR, SOURCE_LABEL, AnnualPlan, snapshot_document, snapshot_rows
 from fundlake.plans.annual import run_metrics as run_metrics_of
+from fundlake.plans.history import QuoteHistory, merge_stats
 from fundlake.plans.publish import new_version, publish_text
 from fundlake.session import run_folder
 from fundlake.sources import archives as A
@@ -55,9 +59,21 @@ def fund_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Builds the quotes of every landed capture and merges them into the history table at `target`."""
-    history = AnnualPlan(spark, folder, staging=False).quote_history
-    return D.merge_history(spark, history, target or f"{run_folder(spark, 'quote_history')}/quote_history")
+    """Merges the landed pages and name feeds into the history at `target` (a fresh one by default) and returns it."""
+    landed, history = Landed(spark, folder), QuoteHistory(spark, target or run_folder(spark, "quote_history"))
+    merge = new_version()
+    history.merge_feeds(landed.name_feeds, merge)
+    history.merge_pages(landed.screener_pages, merge)
+    return history.read()
+
+
+def quote_history_merge_stats(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """What each day's merge did to the quote history, written to an audit table below `target` by merge date."""
+    landed, target = Landed(spark, folder), target or run_folder(spark, "merge_stats")
+    stats = merge_stats(landed.screener_pages, landed.name_feeds)
+    audit = f"{target}/merge_audit/{new_version()}"
+    stats.repartition("merge_date").write.partitionBy("merge_date").parquet(audit)
+    return spark.read.schema(stats.schema).parquet(audit).select(stats.columns)
 
 
 def active_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,6 +308,21 @@ def fund_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return AN.fund_segment_summary(AnnualPlan(spark, folder, staging=False).fund_quotes)
 
 
+def page_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table layout the screener pages have shown, and the needed columns that it lacks."""
+    return LY.page_layouts(Landed(spark, folder).screener_pages)
+
+
+def row_count_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures whose stock or fund table is far smaller than usual."""
+    return AN.row_count_alarms(quote_publish_gate(spark, folder))
+
+
+def factor_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What cheap, profitable and growing stocks earned, in five groups for each indicator and capture day."""
+    return B.factor_backtest(AnnualPlan(spark, folder).stock_quotes)
+
+
 def price_returns(spark: SparkSession, folder: str) -> DataFrame:
     return AN.price_returns(AnnualPlan(spark, folder, staging=False).quote_history)
 
@@ -340,6 +371,20 @@ def filing_valuation(spark: SparkSession, folder: str) -> DataFrame:
     return AN.filing_valuation(plan.fundamentals, plan.latest_stocks)
 
 
+def valuation_history(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Every stock on every capture day, valued from the shares and income filed by then."""
+    plan = AnnualPlan(spark, folder, as_of_year)
+    archives = V.landed_archives(plan.t.archive_members, as_of_year)
+    return V.valuation_history(plan.stock_quotes, plan.ticker_company_map, capital_by_year(spark, folder, as_of_year),
+                               income_history_backfill(spark, folder, as_of_year), archives)
+
+
+def sector_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active stock beside the medians of its registered sector."""
+    plan = AnnualPlan(spark, folder)
+    return V.sector_peers(plan.latest_stocks, plan.ticker_company_map, V.company_sectors(plan.t.registry_rows))
+
+
 def screener_vs_filing_eps(spark: SparkSession, folder: str) -> DataFrame:
     plan = AnnualPlan(spark, folder)
     return AN.screener_vs_filing_eps(plan.latest_stocks, AN.filing_eps_by_year(plan.fundamentals))

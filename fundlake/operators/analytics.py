@@ -91,6 +91,20 @@ def approx_distinct_tickers(parsed: DataFrame) -> DataFrame:
         F.approx_count_distinct(_row_ticker(), DISTINCT_RSD).cast("double").alias("tickers_est"))
 
 
+def row_count_alarms(gate: DataFrame, before: int = 20, least: float = 0.75) -> DataFrame:
+    """(capture_date, dataset, n_rows, usual, alarm): captures far smaller than the median of the `before` ones ahead of them.
+
+    The median hardly moves with one bad capture, and follows a slow decline. A dataset has one row for each capture day.
+    """
+    earlier = Window.partitionBy("dataset").orderBy("capture_date").rowsBetween(-before, -1)
+    counts = F.array_sort(F.collect_list("n_rows").over(earlier))  # at most `before` of them
+    middle = lambda at: F.try_element_at("counts", F.floor(at).cast("int") + 1)
+    usual = (middle((F.size("counts") - 1) / 2) + middle(F.size("counts") / 2)) / 2
+    return gate.select("capture_date", "dataset", "n_rows", counts.alias("counts")).select(
+        "capture_date", "dataset", "n_rows", F.when(F.size("counts") > 0, usual).alias("usual")).withColumn(
+        "alarm", F.coalesce(F.col("n_rows") < least * F.col("usual"), F.lit(False)))
+
+
 # ------------------------------------------------------------------ quotes
 
 def top_k(df: DataFrame, keys: list[str], value: str, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ applied to them, defaulting to thousands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import dot_decimal
@@ -76,26 +76,32 @@ def parsed_capital(capital_rows: DataFrame, binding: DataFrame, files: DataFrame
     )
 
 
+def _total() -> Column:
+    """A row's total shares: the total column, or ordinary and preferred ones where the file has none."""
+    return F.when(F.col("has_total"), F.col("total")).otherwise(F.col("ordinary") + F.col("preferred"))
+
+
 def latest_versions(parsed: DataFrame) -> DataFrame:
     """Per year and trimmed cnpj, the highest-version row (ties: later row), before any check.
 
-    A max_by aggregation, so one company with many restatements costs one
-    partial row per partition.
+    A file without a version column has no latest version: there, the last row with a positive total counts, and an
+    invalid one only if the company has no other. A max_by aggregation, so one company with many
+    restatements costs one partial row per partition.
     """
     value_cols = [c for c in parsed.columns if c not in ("year", "cnpj")]
+    eligible = F.col("has_version") | F.coalesce(_total() > 0, F.lit(False))
     return (
         parsed.groupBy("year", "cnpj")
-        .agg(F.max_by(F.struct(*value_cols), F.struct("version_num", "row_no")).alias("v"))
+        .agg(F.max_by(F.struct(*value_cols), F.struct(eligible.alias("eligible"), "version_num", "row_no")).alias("v"))
         .select("year", "cnpj", "v.*")
     )
 
 
 def valid_capital(latest: DataFrame) -> DataFrame:
     """(year, cnpj, total, treasury): drop blank ids and null or non-positive totals; missing treasury is 0."""
-    total = F.when(F.col("has_total"), F.col("total")).otherwise(F.col("ordinary") + F.col("preferred"))
     return (
         latest.where(F.coalesce("cnpj", F.lit("")) != "")
-        .select("year", "cnpj", total.alias("total"), F.coalesce("treasury", F.lit(0.0)).alias("treasury"))
+        .select("year", "cnpj", _total().alias("total"), F.coalesce("treasury", F.lit(0.0)).alias("treasury"))
         .where(F.col("total").isNotNull() & (F.col("total") > 0))
     )
 
@@ -193,11 +199,12 @@ sc AS ({COMPANY_CURRENCY_SCALE_SQL}),
 r AS (
   SELECT c.row_no, regexp_replace(c.cnpj_cia, '^\\s+|\\s+$', '', 'g') AS cnpj, cf.year,
          contains(cf.header, 'qt_acao_total_cap_integr') AS has_total,
+         list_contains(list_transform(string_split(cf.header, ';'), lambda h: trim(h)), 'versao') AS has_version,
          c.versao, c.qt_acao_total_cap_integr AS t, c.qt_acao_ordin_cap_integr AS o,
          c.qt_acao_pref_cap_integr AS p, c.qt_acao_total_tesouro AS tr
   FROM capital_rows c JOIN cf USING (source_file)
 ), n AS (
-  SELECT r.row_no, r.cnpj, r.year, r.has_total,
+  SELECT r.row_no, r.cnpj, r.year, r.has_total, r.has_version,
     coalesce(CASE WHEN regexp_full_match(trim(versao), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
                   THEN CAST(trim(versao) AS DOUBLE) END, 0) AS v,
     coalesce(sc.multiplier, 1000.0) AS m,
@@ -207,7 +214,8 @@ r AS (
     CASE WHEN regexp_full_match(trim(tr), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(trim(tr) AS DOUBLE) END AS tr
   FROM r LEFT JOIN sc ON sc.year = r.year AND sc.cnpj = r.cnpj
 ), latest AS (
-  SELECT year, cnpj, arg_max_null(row(has_total, t * m, o * m, p * m, tr * m), (v, row_no)) AS x
+  SELECT year, cnpj, arg_max_null(row(has_total, t * m, o * m, p * m, tr * m), 
+           (has_version OR coalesce(CASE WHEN has_total THEN t ELSE o + p END > 0, false), v, row_no)) AS x
   FROM n GROUP BY year, cnpj
 ), vals AS (
   SELECT year, cnpj, CASE WHEN x[1] THEN x[2] ELSE x[3] + x[4] END AS total, coalesce(x[5], 0.0) AS treasury

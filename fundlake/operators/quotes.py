@@ -23,6 +23,11 @@ FUND_COLUMNS = {
 TICKER_HEADER = "papel"
 SEGMENT_HEADER = "segmento"
 
+NEEDED_HEADERS = {
+    STOCKS: [TICKER_HEADER, *STOCK_COLUMNS],
+    FUNDS: [TICKER_HEADER, *FUND_COLUMNS, SEGMENT_HEADER],
+}
+
 STOCK_OUTPUT = ["capture_date", "ticker", "price", "pe", "pb", "dividend_yield", "eps", "bvps",
                 "growth", "roe", "liquidity", "name"]
 FUND_OUTPUT = ["capture_date", "ticker", "price", "pb", "dividend_yield", "eps", "bvps", "growth",
@@ -31,6 +36,11 @@ HISTORY_OUTPUT = ["capture_date", "kind", "ticker", "price", "pe", "pb", "divide
                   "growth", "roe", "liquidity", "segment", "name"]
 
 
+def utc_date(column: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / 86_400_000_000).cast("int"))
+
+
 def page_meta(pages: DataFrame) -> DataFrame:
     """One row of page attributes per page_id (html dropped before the shuffle)."""
     return distinct_pages(pages.select("page_id", "kind", "capture_date", "fetched_at", "url", "http_status"))
@@ -84,6 +94,26 @@ def last_tradable_rows(typed: DataFrame) -> DataFrame:
     )
 
 
+def tradable_rows(pages: DataFrame) -> DataFrame:
+    """Every tradable row of the stock and fund pages, with its place in the order of fetches.
+
+    Columns that a kind's pages do not have are null.
+    """
+    parts = []
+    for kind in (STOCKS, FUNDS):
+        typed = typed_rows(kind_rows(pages, kind), kind)
+        parts.append(typed.where(tradable(typed)).withColumn("kind", F.lit(kind)))
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return rows.select("capture_date", "kind", "ticker", "fetched_at", "page_id", "row_pos", "price", "pe", "pb",
+                       "dividend_yield", "growth", "roe", "liquidity", "segment")
+
+
+def history_columns(rows: DataFrame) -> DataFrame:
+    """The history's columns from stored rows and names: eps for stocks and bvps are derived from the price."""
+    eps = F.when(F.col("kind") == STOCKS, F.try_divide("price", "pe"))
+    return rows.select("*", eps.alias("eps"), F.try_divide("price", "pb").alias("bvps")).select(*HISTORY_OUTPUT)
+
+
 def _with_names(df: DataFrame, names: DataFrame) -> DataFrame:
     return df.join(names.select("capture_date", "ticker", "name"), ["capture_date", "ticker"], "left")
 

@@ -105,17 +105,24 @@ def snapshot_documents(rows: DataFrame, stamp: str) -> DataFrame:
     return docs.select("capture_date", F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def publish_captures(spark: SparkSession, rows: DataFrame, target: str) -> None:
+def publish_captures(spark: SparkSession, rows: DataFrame, target: str, batch: str | None = None) -> None:
     """Write the documents of the captures in `rows` as one new version below `target`, then switch to it.
 
     The marker names the live capture. Without rows nothing is published, and a version whose latest
-    capture is older than the live one stays unmarked, so readers keep what they have.
+    capture is older than the live one stays unmarked, so readers keep what they have. With `batch`, the version
+    carries that name, and a batch that was published before is not published again. Names must sort in
+    the order of the batches.
     """
     latest = rows.agg(F.max("capture_date")).first()[0]
     if latest is None:
         return
+    version = publish.new_version()
+    if batch is not None:
+        if any(name.startswith(f"{batch}-") for name in publish.committed_versions(spark, target)):
+            return
+        version = f"{batch}-{version}"
     live = publish.live_version(spark, target)
-    folder = f"{target}/{publish.new_version()}"
+    folder = f"{target}/{version}"
     snapshot_documents(rows, run_stamp()).repartition("capture_date").write.partitionBy("capture_date").text(folder)
     if live is None or str(latest) >= publish.read_marker(spark, f"{target}/{live}"):
         publish.write_marker(spark, folder, str(latest))
@@ -140,21 +147,3 @@ def run_daily(spark: SparkSession, stocks: DataFrame, funds: DataFrame, meta: Da
     status = spark.read.schema(status.schema).parquet(f"{target}/refresh_status")
     publish_captures(spark, export_rows(s, f, status.where("passed").select("capture_date")), f"{target}/snapshots")
     return status
-
-
-def merge_history(spark: SparkSession, history: DataFrame, target: str) -> DataFrame:
-    """Merge quote rows into the history table at `target`, keyed by (capture_date, kind, ticker).
-
-    A landed row replaces the stored row of its key; other tickers of the capture stay. The merged days
-    are written aside first, so the table is never read and overwritten at once.
-    """
-    keys = ["capture_date", "kind", "ticker"]
-    merged = history
-    if publish.exists(spark, target):
-        stored = spark.read.schema(history.schema).parquet(target).select(*history.columns)
-        merged = history.unionByName(
-            stored.join(history.select("capture_date").distinct(), "capture_date", "left_semi")
-            .join(history.select(*keys), keys, "left_anti").select(*history.columns))
-    aside = f"{target}_merges/{publish.new_version()}"
-    merged.write.parquet(aside)
-    return _replace_days(spark.read.schema(history.schema).parquet(aside), target)

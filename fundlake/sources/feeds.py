@@ -13,11 +13,12 @@ BODY_SCHEMA = "struct<stocks: array<string>, results: array<string>>"
 
 
 def is_object(body: Column) -> Column:
-    """Whether the whole text is one JSON object, with nothing after it."""
-    # The parser stops after the first value; inside brackets, anything that follows is an error or an item.
-    alone = F.concat(F.lit("["), body, F.lit("]"))
-    kind = F.schema_of_variant(F.try_parse_json(alone))
-    return F.coalesce(kind.startswith("ARRAY<OBJECT") & (F.json_array_length(alone) == 1), F.lit(False))
+    """Whether the whole text is one JSON object, with nothing after it. Repeated keys are allowed; the last one counts."""
+    # The parser stops after the first value. A bracket that ends it early inside an array breaks an object, and
+    # the other way round, so text that is a single value in both has nothing after it.
+    listed = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    held = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))))
+    return F.coalesce(body.rlike(r"^\s*\{") & (listed == 1) & (held == 1), F.lit(False))
 
 
 def feed_items(feeds: DataFrame) -> DataFrame:

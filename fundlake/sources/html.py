@@ -114,13 +114,13 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(node)
 
 
-def parse_page(html: str | None):
-    """Return (rows, error): rows is a list of header->text dicts.
+def _main_table(html: str | None):
+    """(table, folded headers, error) of a page's main table.
 
     error is 'no_html', 'no_table' or 'no_header' when the page yields no table.
     """
     if html is None:
-        return [], "no_html"
+        return None, [], "no_html"
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
@@ -129,7 +129,7 @@ def parse_page(html: str | None):
     if table is None:
         table = root.find("table")
     if table is None:
-        return [], "no_table"
+        return None, [], "no_table"
     head = table.find("thead")
     if head is not None:
         header_cells = list(head.iter("th"))
@@ -137,8 +137,14 @@ def parse_page(html: str | None):
         first_tr = table.find("tr")
         header_cells = list(first_tr.iter("th")) if first_tr is not None else []
     headers = [python_fold(cell.text()) for cell in header_cells]
-    if not headers:
-        return [], "no_header"
+    return table, headers, None if headers else "no_header"
+
+
+def parse_page(html: str | None):
+    """Return (rows, error): rows is a list of header->text dicts; `error` as in `_main_table`."""
+    table, headers, error = _main_table(html)
+    if error:
+        return [], error
     body = table.find("tbody") or table
     rows = []
     for tr in body.iter("tr"):
@@ -216,3 +222,21 @@ def without_copies(rows: DataFrame) -> DataFrame:
 def screener_table_rows(pages: DataFrame) -> DataFrame:
     """Header-keyed cell text for every data row of every distinct page."""
     return without_copies(table_rows(pages.select("page_id", "html")))
+
+
+def page_headers(pages: DataFrame) -> DataFrame:
+    """The columns of `pages` except html, with `headers`: the folded headers of each readable page's main table.
+
+    Pages without data rows have headers too; unreadable pages are left out.
+    """
+    def parse(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                part = batch.slice(start, PAGES_AT_ONCE)
+                headers = [_main_table(html.as_py())[1] or None for html in part.column("html")]
+                attributes = part.select([c for c in part.schema.names if c != "html"])
+                yield pa.RecordBatch.from_arrays([*attributes.columns, pa.array(headers, pa.list_(pa.string()))],
+                                                 names=[*attributes.schema.names, "headers"])
+
+    schema = StructType([f for f in pages.schema.fields if f.name != "html"] + StructType.fromDDL("headers array<string>").fields)
+    return pages.hint("rebalance").mapInArrow(parse, schema).where(F.col("headers").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake import jobs
 from fundlake.plans import daily, publish
-from fundlake.sources.feeds import feed_names
+from fundlake.sources.feeds import feed_errors, feed_names
 from fundlake.sources.html import parse_page
 from fundlake.streaming.state import KeyedState
 
@@ -52,14 +52,6 @@ def test_a_failed_gate_keeps_the_live_snapshot(spark, tmp_path):
     assert publish.live_version(spark, f"{target}/snapshots") == live
 
 
-def test_a_late_page_keeps_the_captures_other_tickers(spark, tmp_path):
-    rows = lambda *x: spark.createDataFrame([(DAY, "acoes", t, p) for t, p in x], "capture_date date, kind string, ticker string, price double")
-    target = str(tmp_path / "history")
-    daily.merge_history(spark, rows(("AAAA3", 1.0), ("BBBB3", 1.0)), target)
-    merged = daily.merge_history(spark, rows(("BBBB3", 2.0)), target)
-    assert {(r.ticker, r.price) for r in merged.collect()} == {("AAAA3", 1.0), ("BBBB3", 2.0)}
-
-
 def test_a_replayed_batch_uses_its_staged_result(spark, tmp_path):
     state = KeyedState(spark, str(tmp_path / "state"), ["k"], "day", ["o"])
     rows = lambda *x: spark.createDataFrame([(k, DAY, o) for k, o in x], "k string, day date, o int")
@@ -81,3 +73,14 @@ def test_feeds_with_trailing_text_or_one_odd_item(spark):
     feeds = spark.createDataFrame([(i, DAY, datetime.datetime(2026, 1, 5), 200, b) for i, b in enumerate(bodies)],
                                   "feed_id long, capture_date date, fetched_at timestamp, http_status int, body string")
     assert [(r.ticker, r.name) for r in feed_names(feeds).collect()] == [("BBBB3", "B")]
+
+
+def test_feeds_with_repeated_keys_give_their_names(spark):
+    # Made-up bodies: the first two are objects with a repeated key, the others only look like objects.
+    bodies = ['{"stocks": [{"stock": "AAAA3", "name": "x", "name": "A"}]}', '{"stocks": [], "stocks": [{"stock": "BBBB3", "name": "B"}]}',
+              '{"stocks": [{"stock": "CCCC3", "name": "C"}]}] {', '{"stocks": [{"stock": "DDDD3", "name": "D"}]}, {}',
+              '{"stocks": [{"stock": "EEEE3", "name": "E"}]}}', '[{"stock": "FFFF3", "name": "F"}]', '{"stocks": [{"stock": "GGGG3", "na', None]
+    feeds = spark.createDataFrame([(i, DAY, datetime.datetime(2026, 1, 5), 200, b) for i, b in enumerate(bodies)],
+                                  "feed_id long, capture_date date, fetched_at timestamp, http_status int, body string")
+    assert sorted((r.ticker, r.name) for r in feed_names(feeds).collect()) == [("AAAA3", "A"), ("BBBB3", "B")]
+    assert {r.feed_id: r.reason for r in feed_errors(feeds).collect()} == {i: "bad_json" for i in range(2, 8)}
