@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # Python's str.strip() whitespace: Unicode white space plus the ASCII
 # separators \x1c-\x1f, which Java's \s does not cover.
 _WS = r"[\s\x{1c}-\x{1f}]"
+_NOT_ASCII = r"[^\x{00}-\x{7f}]"
 _STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
 
 # Company-name noise removed by plain substring replacement, in this order:
@@ -32,9 +33,9 @@ def pystrip(col: Column) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, str, str]:
-    """NFKD folding derived from unicodedata: (from, to) for `translate`, then a character class and a
-    JSON map of all characters beyond it, which expand to several ASCII characters or lie above U+FFFF."""
+def _fold_tables() -> tuple[str, str, str]:
+    """NFKD folding derived from unicodedata: (from, to) for `translate`, and a JSON map of all other
+    characters, which expand to several ASCII characters or lie above U+FFFF."""
     src, dst, rare = [], [], {}
     for cp in range(0x80, sys.maxunicode + 1):
         if 0xD800 <= cp <= 0xDFFF:
@@ -45,27 +46,21 @@ def _fold_tables() -> tuple[str, str, str, str]:
             dst.append(ascii_form)
         elif ascii_form:
             rare[chr(cp)] = ascii_form
-    ranges: list[list[int]] = []
-    for cp in map(ord, rare):
-        if ranges and ranges[-1][1] == cp - 1:
-            ranges[-1][1] = cp
-        else:
-            ranges.append([cp, cp])
-    any_rare = "[" + "".join(f"\\x{{{low:x}}}-\\x{{{high:x}}}" for low, high in ranges) + "]"
-    return "".join(src), "".join(dst), any_rare, json.dumps(rare)
+    return "".join(src), "".join(dst), json.dumps(rare)
 
 
 def ascii_fold(col: Column) -> Column:
     """NFKD-decompose and drop every non-ASCII character (no strip, no case change).
 
-    Rare characters are looked up one by one, but only in texts that hold any.
+    ASCII texts stay as they are, and common characters are translated at once. Rare ones are looked up one by
+    one, but only in texts that still hold any.
     """
-    src, dst, any_rare, expansions = _fold_tables()
+    src, dst, expansions = _fold_tables()
+    common = F.when(F.octet_length(col) == F.length(col), col).otherwise(F.translate(col, src, dst))
     table = F.from_json(F.lit(expansions), "map<string,string>")
-    spelled = F.array_join(F.transform(F.regexp_extract_all(col, F.lit("(?s)."), F.lit(0)),
+    spelled = F.array_join(F.transform(F.regexp_extract_all(common, F.lit("(?s)."), F.lit(0)),
                                        lambda c: F.coalesce(F.element_at(table, c), c)), "")
-    out = F.translate(F.when(col.rlike(any_rare), spelled).otherwise(col), src, dst)
-    return F.regexp_replace(out, r"[^\x{00}-\x{7f}]", "")
+    return F.when(common.rlike(_NOT_ASCII), F.regexp_replace(spelled, _NOT_ASCII, "")).otherwise(common)
 
 
 def fold(col: Column) -> Column:

@@ -17,6 +17,8 @@ over the largest table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,10 +93,8 @@ def scaled_statement_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _any_contains(col, words) -> F.Column:
-    cond = F.lit(False)
-    for w in words:
-        cond = cond | col.contains(w)
-    return cond
+    """Whether the text holds any of the words. One pattern, as each use of a folded text folds it again."""
+    return col.rlike("|".join(map(re.escape, words)))
 
 
 def net_income(scaled: DataFrame) -> DataFrame:
