@@ -22,6 +22,10 @@ from fundlake.llm.storage import materialize
 from fundlake.llm.words import hash_words, mix, ngrams, text_blocks
 
 
+#: Set members that one step of a comparison holds.
+MEMBERS = 1 << 19
+
+
 @dataclass(frozen=True)
 class Settings:
     shingle: int = 5
@@ -32,6 +36,8 @@ class Settings:
     #: Texts compared with each other in one go. Larger buckets are dealt into parts anew in each band, and
     #: links between the parts are found by rare shingles.
     together: int = 1024
+    #: Texts signed in one go. Each throws about a thousand darts, however short it is.
+    signed: int = 256
 
 
 def shingle_sets(block: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,21 +70,29 @@ def band_keys(block: list[bytes], s: Settings) -> np.ndarray:
 
 
 def linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """For each set, the position of the first set of its group; groups are chained by exact similarity."""
+    """For each set, the position of the first set of its group; groups are chained by exact similarity.
+
+    Sets are sorted arrays of 32-bit numbers. Shared numbers are counted range by range, so long sets need no more memory.
+    """
     n, size = len(sets), np.array([len(x) for x in sets])
-    words, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(n), size)
-    shared = np.bincount(column, minlength=len(words)) > 1
-    place = np.cumsum(shared) - 1
-    row, column = row[shared[column]], place[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
     common = np.zeros((n, n), dtype=np.float32)
-    for low in range(0, int(shared.sum()), 1024):  # in slabs of columns, so long texts need no more memory
-        part = slice(*np.searchsorted(column, (low, low + 1024)))
-        slab = np.zeros((n, 1024), dtype=np.float32)
-        slab[row[part], column[part] - low] = 1
-        common += slab @ slab.T
+    ranges = 1 + int(size.sum()) // MEMBERS
+    bounds = np.linspace(0, 1 << 32, ranges + 1).astype(np.uint64)
+    cuts = np.array([np.searchsorted(x, bounds) for x in sets])
+    for k in range(ranges):
+        parts = [x[a:b] for x, a, b in zip(sets, cuts[:, k], cuts[:, k + 1], strict=True)]
+        words, column = np.unique(np.concatenate(parts), return_inverse=True)
+        row = np.repeat(np.arange(n), [len(x) for x in parts])
+        shared = np.bincount(column, minlength=len(words)) > 1
+        place = np.cumsum(shared) - 1
+        row, column = row[shared[column]], place[column[shared[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for low in range(0, int(shared.sum()), 1024):
+            part = slice(*np.searchsorted(column, (low, low + 1024)))
+            slab = np.zeros((n, 1024), dtype=np.float32)
+            slab[row[part], column[part] - low] = 1
+            common += slab @ slab.T
     alike = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-3
     group = np.full(n, -1)
     for k in range(n):
@@ -206,7 +220,7 @@ def near_duplicate_classes(docs: DataFrame, s: Settings = Settings()) -> DataFra
     @F.pandas_udf("array<long>")
     def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([keys for block in text_blocks(texts) for keys in band_keys(block, s)], dtype=object)
+            yield pd.Series([keys for block in text_blocks(texts, most=s.signed) for keys in band_keys(block, s)], dtype=object)
 
     @F.pandas_udf("binary")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -260,9 +274,11 @@ def near_duplicate_classes(docs: DataFrame, s: Settings = Settings()) -> DataFra
 
 
 def without_near_duplicates(docs: DataFrame, s: Settings = Settings()) -> DataFrame:
-    """One row of `docs`, with all its columns, for each class."""
-    best = near_duplicate_classes(docs, s).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    return docs.join(best, docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_text"))).dropDuplicates(
-        ["_id", "_text"]).select(*[docs[c] for c in docs.columns])
+    """One row of `docs`, with all its columns, for each class; of repeated rows, one stays.
+
+    Null and empty texts are one class, and an empty table stays empty.
+    """
+    best = near_duplicate_classes(docs, s).where("kept").select(F.struct("doc_id", "text_key").alias("kept")).distinct()
+    row = docs.select(F.struct(*docs.columns).alias("row"))
+    key = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64(F.coalesce("row.text", F.lit(""))).alias("text_key"))
+    return row.select("row", key.alias("key")).join(best, F.col("key").eqNullSafe(F.col("kept"))).dropDuplicates(["key"]).select("row.*")

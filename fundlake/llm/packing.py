@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import pyarrow as pa
 import sentencepiece
@@ -75,9 +75,11 @@ class WordEncoder:
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
-        """(word, marks at its end); marks are tokens of their own after a letter."""
+        """(word, marks at its end); marks are tokens of their own after what the tokenizer sees as a letter."""
         stem = word.rstrip(_MARKS)
-        if not stem[-1:].isalpha():
+        last = stem[-1:]
+        # Some letters end in a combining mark once normalised or in lower case, which joins the marks after it.
+        if not last.isalpha() or not (last.isascii() or normalize("NFC", last).lower()[-1].isalpha()):
             return word, ""
         # A capital sigma's lower case depends on its place; the tokenizer has a rule of its own for it.
         return stem if "\u03a3" in stem else stem.lower(), word[len(stem):]

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 _SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
@@ -55,12 +55,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(texts: Iterable[str | None], limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
-    """Texts as UTF-8 (null: empty), in lists of about `limit` bytes; a longer text stands alone."""
+def text_blocks(texts: Iterable[str | None], limit: int = BLOCK_BYTES, most: int = 1 << 14) -> Iterator[list[bytes]]:
+    """Texts as UTF-8 (null: empty), in lists of about `limit` bytes and at most `most` texts; a longer text stands alone."""
     block, size = [], 0
     for text in texts:
         data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
-        if block and size + len(data) > limit:
+        if block and (size + len(data) > limit or len(block) == most):
             yield block
             block, size = [], 0
         block.append(data)
