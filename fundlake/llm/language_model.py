@@ -126,11 +126,14 @@ def train_everywhere(docs: DataFrame, vocabulary: Vocabulary, network: Network,
 
     def mean(rows: pd.DataFrame) -> pd.DataFrame:
         weights = np.average([np.frombuffer(x, dtype=np.float32) for x in rows["weights"]], axis=0, weights=rows["tokens"])
-        return pd.DataFrame({"piece": rows["piece"][:1], "weights": [weights.astype(np.float32).tobytes()]})
+        return pd.DataFrame({"piece": rows["piece"][:1], "tokens": [rows["tokens"].sum()], "weights": [weights.astype(np.float32).tobytes()]})
 
+    # Averaged in two steps, so no task holds a piece from every task of a large cluster.
+    columns = "piece int, tokens long, weights binary"
+    copies = docs.select("text").mapInPandas(train, columns).withColumn("part", F.spark_partition_id() % 64)
     found = (
-        docs.select("text").mapInPandas(train, "piece int, tokens long, weights binary")
-        .groupBy("piece").applyInPandas(mean, "piece int, weights binary").toPandas().sort_values("piece")
+        copies.groupBy("piece", "part").applyInPandas(lambda rows: mean(rows), columns)
+        .groupBy("piece").applyInPandas(mean, columns).toPandas().sort_values("piece")
     )
     if found.empty:
         return network

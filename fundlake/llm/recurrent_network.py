@@ -16,12 +16,33 @@ RARE = CLASSES * CLASS_WORDS
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    y = np.exp(-x)
+    y += 1
+    return np.reciprocal(y, out=y)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _largest(weights: np.ndarray, bias: np.ndarray) -> float:
+    """No output of states within -1 and 1 is larger than this."""
+    return float((np.abs(weights).sum(axis=-2) + np.abs(bias)).max())
+
+
+def _choose(x: np.ndarray, target: np.ndarray, slopes: bool, largest: float) -> np.ndarray:
+    """Log-probability of each row's target column under a softmax of `x`, whose values are lost.
+
+    With `slopes`, `x` becomes the gradient of the negative log-probability. Values up to `largest` need no
+    scaling if their exponentials fit a 32-bit float.
+    """
+    rows = np.arange(len(x))
+    if largest > 80:
+        x -= x.max(axis=1, keepdims=True)
+    found = x[rows, target]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    found -= np.log(total)
+    if slopes:
+        x *= (1 / total)[:, None]
+        x[rows, target] -= 1
+    return found
 
 
 @dataclass
@@ -55,26 +76,28 @@ class Network:
 
     def output(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each target; with `grads`, also adds the loss gradients and returns those of the states."""
-        w, rows, group = self.weights, np.arange(len(targets)), targets // CLASS_WORDS
-        logs = _log_softmax(states @ w["classes"] + w["class_bias"])
-        found, back = logs[rows, group], None
-        if grads is not None:
-            d = np.exp(logs)
-            d[rows, group] -= 1
-            grads["classes"], grads["class_bias"], back = states.T @ d, d.sum(axis=0), d @ w["classes"].T
+        w, learn = self.weights, grads is not None
+        order = np.argsort(targets, kind="stable")
+        states, targets = states[order], targets[order]
+        group, word = np.divmod(targets, CLASS_WORDS)
+        x = states @ w["classes"]
+        x += w["class_bias"]
+        found = _choose(x, group, learn, _largest(w["classes"], w["class_bias"]))
+        if learn:
+            grads["classes"], grads["class_bias"], back = states.T @ x, x.sum(axis=0), x @ w["classes"].T
             grads["words"], grads["word_bias"] = np.zeros_like(w["words"]), np.zeros_like(w["word_bias"])
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+        edges, largest = np.searchsorted(group, np.arange(CLASSES + 1)), _largest(w["words"], w["word_bias"])
         for k in np.flatnonzero(np.diff(edges)):
-            at = order[edges[k]:edges[k + 1]]
-            inner, word = _log_softmax(states[at] @ w["words"][k] + w["word_bias"][k]), targets[at] % CLASS_WORDS
-            found[at] += inner[np.arange(len(at)), word]
-            if grads is not None:
-                d = np.exp(inner)
-                d[np.arange(len(at)), word] -= 1
-                grads["words"][k], grads["word_bias"][k] = states[at].T @ d, d.sum(axis=0)
-                back[at] += d @ w["words"][k].T
-        return found, back
+            own = slice(edges[k], edges[k + 1])
+            x = states[own] @ w["words"][k]
+            x += w["word_bias"][k]
+            found[own] += _choose(x, word[own], learn, largest)
+            if learn:
+                grads["words"][k], grads["word_bias"][k] = states[own].T @ x, x.sum(axis=0)
+                back[own] += x @ w["words"][k].T
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return found[place], back[place] if learn else None
 
     def _window(self, x: np.ndarray, y: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, dict, float]:
         """(last state, gradients, mean loss) of one window; time runs along the first axis."""
@@ -90,20 +113,23 @@ class Network:
         grads: dict = {}
         logs, back = self.output(np.concatenate([k[0] for k in kept]), y.ravel(), grads)
         back = back.reshape(len(x), -1, n)
-        d_into, d_state, carry = np.zeros_like(into), np.zeros_like(w["state"]), 0
+        d_into, d_back, d_state, carry = np.empty_like(into), np.empty_like(into[0]), np.zeros_like(w["state"]), 0
         for t in range(len(x) - 1, -1, -1):
             _, update, reset, candidate, recurrent = kept[t]
             d = back[t] + carry
             d_candidate = d * (1 - update) * (1 - candidate**2)
             d_update = d * (past[t] - candidate) * update * (1 - update)
             d_reset = d_candidate * recurrent * reset * (1 - reset)
-            d_into[t] = np.concatenate([d_update, d_reset, d_candidate], axis=1)
-            d_back = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
+            d_into[t, :, :n], d_into[t, :, n:2 * n], d_into[t, :, 2 * n:] = d_update, d_reset, d_candidate
+            d_back[:, :2 * n] = d_into[t, :, :2 * n]
+            np.multiply(d_candidate, reset, out=d_back[:, 2 * n:])
             d_state += past[t].T @ d_back
             carry = (d * update + d_back @ w["state"].T) * (x[t] != self.end)[:, None]
         flat = d_into.reshape(-1, 3 * n)
         grads |= {"state": d_state, "input": seen.reshape(-1, n).T @ flat, "input_bias": flat.sum(axis=0), "embed": np.zeros_like(w["embed"])}
-        np.add.at(grads["embed"], x.ravel(), flat @ w["input"].T)
+        order = np.argsort(x, axis=None, kind="stable")
+        words, first = np.unique(x.ravel()[order], return_index=True)
+        grads["embed"][words] = np.add.reduceat((flat @ w["input"].T)[order], first)
         return h, {k: g / y.size for k, g in grads.items()}, -float(logs.mean())
 
     def train(self, tokens: np.ndarray, epochs: int = 2, streams: int = 64, window: int = 32, rate: float = 0.01) -> None:
@@ -125,9 +151,17 @@ class Network:
                 pace = rate * (1 - step / (steps + 1))
                 for k, g in grads.items():
                     g *= min(1.0, 1.0 / max(size, 1e-9))
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.weights[k] -= pace * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-7)
+                    first[k] *= 0.9
+                    first[k] += 0.1 * g
+                    second[k] *= 0.99
+                    g *= g
+                    g *= 0.01
+                    second[k] += g
+                    np.sqrt(second[k], out=g)
+                    g += 1e-7 * (1 - 0.99**step)**0.5
+                    np.divide(first[k], g, out=g)
+                    g *= pace * (1 - 0.99**step)**0.5 / (1 - 0.9**step)
+                    self.weights[k] -= g
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray, at_once: int = 1 << 15) -> np.ndarray:
         """Natural log-probability of each whole text tokens[offsets[i]:offsets[i + 1]].
