@@ -38,6 +38,8 @@ STEP_TOKENS = 16_384
 #: Steps whose sequences are balanced against each other.
 STEPS_AT_ONCE = 4
 PART_CHARS = 1 << 20
+#: Words that a worker remembers, in about 100 MB.
+WORDS_KNOWN = 600_000
 _MARKS = ".,!?;:"
 
 
@@ -60,6 +62,8 @@ class WordEncoder:
     """
 
     WORD_END = "\u0400"
+    #: A sigma's lower case depends on its place, a dotted capital I gives two characters, and special tokens have a case.
+    CASED = ("\u03a3", "\u0130", "<|")
 
     def __init__(self, tokenizer: str):
         self.model = Tokenizer.from_str(tokenizer)
@@ -70,8 +74,7 @@ class WordEncoder:
         self.letters = sentencepiece.SentencePieceProcessor(model_proto=to_model([*pieces, self.WORD_END]))
         self.byte_letters = dict(enumerate(_byte_letters()))
         self.packed = [k.to_bytes(ID_BYTES, "little") for k in range(self.model.get_vocab_size(True))]
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {"": b""}
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
@@ -91,24 +94,28 @@ class WordEncoder:
         rest = list(stems.difference(plain))
         found += [(x, e.ids) for x, e in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False), strict=True)]
         packed = self.packed.__getitem__
-        self.stems.update((x, b"".join(map(packed, ids))) for x, ids in found)
+        self.words.update((x, b"".join(map(packed, ids))) for x, ids in found)
 
     def _learn(self, words: list[str]) -> None:
+        """Remember the ids of `words`, and of their stems, which are words themselves."""
         split = [self._stem(x) for x in words]
-        self._learn_stems(set(chain.from_iterable(split)).difference(self.stems))
-        stems = self.stems
-        self.words.update((x, stems[a] + stems[b] if b else stems[a]) for x, (a, b) in zip(words, split, strict=True))
+        known = self.words
+        self._learn_stems(set(chain.from_iterable(split)).difference(known))
+        known.update([(x, known[a] + known[b] if b else known[a]) for x, (a, b) in zip(words, split, strict=True) if x != a])
 
     def encode(self, text: str) -> bytes:
+        # In lower case, most words have one form. Where that could change ids, words keep their case until they are learned.
+        if not any(x in text for x in self.CASED):
+            text = text.lower()
         out, at = [], 0
         while at < len(text):
             to = text.find(" ", at + PART_CHARS)
             to = len(text) if to < 0 else to
             words = text[at:to].replace("\n", " ").split(" ")
-            self._learn(list(set(words).difference(self.words)))
+            if new := set(words).difference(self.words):
+                self._learn(list(new))
             out.append(b"".join(map(self.words.__getitem__, words)))
-            forget_rare(self.words)
-            forget_rare(self.stems)
+            forget_rare(self.words, WORDS_KNOWN)
             at = to
         return b"".join(out)
 
