@@ -21,6 +21,7 @@ from fundlake.operators import listings as L
 from fundlake.operators import name_model as NM
 from fundlake.operators import quotes as Q
 from fundlake.operators import resolution as R
+from fundlake.operators import typos as TY
 from fundlake.operators import valuation as V
 from fundlake.plans import daily as D
 from fundlake.plans.annual import ANNUAL_FLOOR, AS_OF_YEAR, SOURCE_LABEL, AnnualPlan, snapshot_document, snapshot_rows
@@ -34,6 +35,7 @@ from fundlake.sources import html as H
 from fundlake.sources import registry as RG
 from fundlake.sources.tables import Landed
 from fundlake.streaming import jobs as S
+from fundlake.streaming import monitoring as M
 
 
 # ---------------------------------------------------------------- daily side
@@ -127,6 +129,13 @@ def name_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return R.name_match_candidates(plan.resolution[1], plan.registry)
 
 
+def name_typo_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies with a word spelled almost like one in the name of a ticker that no name tier matched."""
+    plan = AnnualPlan(spark, folder)
+    pending = plan.resolution[1]
+    return TY.name_typo_candidates(pending, R.name_match_candidates(pending, plan.registry), plan.registry)
+
+
 def ambiguous_name_matches(spark: SparkSession, folder: str) -> DataFrame:
     plan = AnnualPlan(spark, folder)
     mapping, pending, exact, tokens = plan.resolution
@@ -440,6 +449,16 @@ def capture_completeness_stream(spark: SparkSession, folder: str) -> DataFrame:
     return S.capture_completeness_stream(spark, folder, run_folder(spark, "capture_completeness_stream"))
 
 
+def capture_deadline_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures whose stock or fund pages were not all readable a day after their date."""
+    return M.capture_deadline_stream(spark, folder, run_folder(spark, "capture_deadline_stream"))
+
+
+def rolling_distinct_tickers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Distinct tickers over the last 30 captures; with a lasting `target`, a run reads only pages that landed since the last one."""
+    return M.rolling_distinct_tickers(spark, folder, target or run_folder(spark, "rolling_distinct_tickers"))
+
+
 def net_income_stream(spark: SparkSession, folder: str) -> DataFrame:
     return S.net_income_stream(spark, folder, run_folder(spark, "net_income_stream"))
 

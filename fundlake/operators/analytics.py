@@ -33,7 +33,7 @@ def locale_number_typing(rows: DataFrame) -> DataFrame:
     )
 
 
-def _row_ticker() -> Column:
+def row_ticker() -> Column:
     """The row's ticker; null when blank."""
     return F.nullif(clean_ticker(F.try_element_at(F.col("cells"), F.lit(TICKER_HEADER))), F.lit(""))
 
@@ -62,7 +62,7 @@ def page_facts(parsed: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in attributes],
         F.coalesce(F.max("row_pos") + 1, F.lit(0)).alias("rows"),
         F.max(F.col("error").isNotNull()).alias("failed"),
-        F.collect_set(_row_ticker()).alias("tickers"),
+        F.collect_set(row_ticker()).alias("tickers"),
     )
 
 
@@ -88,7 +88,7 @@ def capture_completeness(facts: DataFrame) -> DataFrame:
 def approx_distinct_tickers(parsed: DataFrame) -> DataFrame:
     """Sketch estimate of distinct tickers per capture day and kind (HyperLogLog++)."""
     return parsed.groupBy("capture_date", "kind").agg(
-        F.approx_count_distinct(_row_ticker(), DISTINCT_RSD).cast("double").alias("tickers_est"))
+        F.approx_count_distinct(row_ticker(), DISTINCT_RSD).cast("double").alias("tickers_est"))
 
 
 def row_count_alarms(gate: DataFrame, before: int = 20, least: float = 0.75) -> DataFrame:
