@@ -14,11 +14,10 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.llm.membership import maybe_among
 from fundlake.llm.storage import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-#: Bits of the bitmap that marks repeated texts: 16 MB.
-MARKS = 1 << 27
 
 
 def text_filters() -> dict[str, Column]:
@@ -34,21 +33,6 @@ def text_filters() -> dict[str, Column]:
     }
 
 
-def _may_repeat(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of `texts` whose hash may occur under two ids, with their `bucket`; few others get through.
-
-    The repeated hashes are marked in a bitmap of fixed size, so it is safe to broadcast however many there are,
-    and texts that stand alone are dropped where they are read. A full bitmap only lets more of them through.
-    """
-    place = F.pmod("text_hash", F.lit(MARKS)) + 1
-    again = rows.groupBy("text_hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    marks = again.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
-    at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket")).where(
-        F.getbit(byte, at % 8) == 1).select(*texts.columns, "bucket")
-
-
 def repeated_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """The (doc_id, text_hash, part) of `rows` whose text also stands under a smaller doc_id.
 
@@ -56,11 +40,11 @@ def repeated_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     there are. It is written first: the join then reads two plain exchanges, and Spark can split a text that
     many rows share.
     """
-    copies = _may_repeat(rows, texts)
+    again = rows.groupBy("text_hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    copies = maybe_among(texts, F.col("text_hash"), again, F.col("text_hash"))
     firsts = materialize(copies.groupBy("bucket", "text_hash", "text").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")).where("doc_id < last_id").drop("last_id"), "first_copies")
     row, first = copies.alias("row"), firsts.alias("first")
-    # `bucket` comes from the bitmap: with it in the condition, this join stays behind the bitmap's and reads few texts.
     return row.join(first, (F.col("row.bucket") == F.col("first.bucket")) & (F.col("row.text_hash") == F.col("first.text_hash"))
                     & (F.col("row.text") == F.col("first.text")) & (F.col("first.doc_id") < F.col("row.doc_id")), "left_semi").select("doc_id", "text_hash", "part")
 

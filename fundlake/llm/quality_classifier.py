@@ -28,8 +28,6 @@ class Settings:
     bits: int = 20
     #: About this many labelled texts of each class train the model.
     texts_per_class: int = 4000
-    #: Longest part of the sample's features that one text may bring; longer texts are thinned evenly.
-    features_per_text: int = 4096
     #: Passes over the sample; a small sample is repeated until this many updates are made.
     epochs: int = 3
     least_updates: int = 12_000
@@ -39,8 +37,8 @@ class Settings:
     l2: float = 0.1
 
 
-def train(samples: list[tuple[np.ndarray, int]], s: Settings) -> tuple[np.ndarray, float]:
-    """(weights, bias) after FTRL-proximal updates, one text at a time.
+def train(samples: list[tuple[np.ndarray, np.ndarray, int]], s: Settings) -> tuple[np.ndarray, float]:
+    """(weights, bias) after FTRL-proximal updates, one text (distinct features, their counts, label) at a time.
 
     The bias is a weight of its own. With no sample, or with one class only, weights are zero and the
     bias gives that class's (or even) odds.
@@ -53,13 +51,12 @@ def train(samples: list[tuple[np.ndarray, int]], s: Settings) -> tuple[np.ndarra
         return np.where(np.abs(z[i]) <= s.l1, 0.0, shrunk / ((s.beta + np.sqrt(n[i])) / s.alpha + s.l2))
 
     # Both classes weigh the same in total, whatever their shares.
-    share = np.bincount([label for _, label in samples], minlength=2) / max(1, len(samples))
+    share = np.bincount([label for *_, label in samples], minlength=2) / max(1, len(samples))
     balance = 0.5 / np.maximum(share, 0.01)
     order = np.random.default_rng(7)
     for _ in range(max(s.epochs, -(-s.least_updates // len(samples))) if samples else 0):
         for k in order.permutation(len(samples)):
-            ids, label = samples[k]
-            at, count = np.unique(ids, return_counts=True)
+            at, count, label = samples[k]
             at, x = np.append(at, size), np.append(count / max(1.0, np.sqrt(np.square(count, dtype=float).sum())), 1.0)
             w = weight(at)
             p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
@@ -102,15 +99,11 @@ def fit(docs: DataFrame, labels: DataFrame, s: Settings = Settings()) -> tuple[n
     The sample's ids are few by construction, so they are broadcast and no text is shuffled; of rows
     that share an id, the smallest text stands for all.
     """
-    step = s.features_per_text
-
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            ids = quality_features([text.encode("utf-8", "surrogatepass")], s.bits)[0]
-            out.append(ids[:: max(1, -(-len(ids) // step))].astype(np.int32).tobytes())
-        return pd.Series(out, dtype=object)
+        """The distinct features of a whole text, 2**bits at most, followed by their counts."""
+        whole = (np.unique(quality_features([x.encode("utf-8", "surrogatepass")], s.bits)[0], return_counts=True) for x in texts)
+        return pd.Series([np.concatenate(x).astype(np.int32).tobytes() for x in whole], dtype=object)
 
     ids = sample_labels(labels, s.texts_per_class, fold("doc_id", HELD_OUT_FOLDS) == 0)
     rows = (
@@ -118,7 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, s: Settings = Settings()) -> tuple[n
         .groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
         .select("doc_id", "quality", features("text").alias("ids")).toPandas().sort_values("doc_id")
     )
-    samples = [(np.frombuffer(x, dtype=np.int32), int(q)) for x, q in zip(rows["ids"], rows["quality"], strict=True)]
+    samples = [(*np.frombuffer(x, dtype=np.int32).reshape(2, -1), int(q)) for x, q in zip(rows["ids"], rows["quality"], strict=True)]
     return train(samples, s)
 
 

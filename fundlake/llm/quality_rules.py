@@ -1,7 +1,7 @@
 """Quality rules for whole texts, with a log-likelihood ratio between trusted texts and the corpus.
 
-Hashed n-grams are counted once over the whole corpus (the raw multinomial) and over a bounded sample
-of texts labelled good (the trusted one). A text's verdict is its mean log ratio per n-gram against a
+Hashed n-grams are counted over the whole corpus (the raw multinomial) and over all texts labelled good
+(the trusted one). A text's verdict is its mean log ratio per n-gram against a
 fixed threshold, so the same text always gets the same verdict whatever its length. Base rules on
 length and repetition come first.
 """
@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.words import hash_sample, hash_words, ngrams, quality_features, text_blocks
+from fundlake.llm.membership import maybe_among
+from fundlake.llm.words import hash_words, ngrams, quality_features, text_blocks
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -31,8 +32,6 @@ _VISIBLE = np.array([not (x == 0x20 or 0x09 <= x <= 0x0D or 0x80 <= x < 0xC0) fo
 @dataclass(frozen=True)
 class Settings:
     bits: int = 16
-    #: About this many labelled texts define the trusted multinomial.
-    trusted_texts: int = 20_000
     #: Trusted counts are smoothed with this many n-grams drawn from the raw multinomial.
     prior: float = 20_000.0
     #: Least mean log ratio per n-gram of a kept text.
@@ -85,40 +84,42 @@ def text_counts(block: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
-def fit(docs: DataFrame, labels: DataFrame, s: Settings = Settings()) -> np.ndarray:
-    """Log ratio of the trusted to the raw multinomial for each hashed n-gram.
+def count_ngrams(texts: DataFrame, bits: int) -> np.ndarray:
+    """How often each hashed n-gram occurs in all of `texts`.
 
-    Every text is counted. Tasks add up their own counts and send one row for each n-gram number, so the
-    shuffle does not grow with the texts' length. Without trusted texts all ratios are 0.
+    Tasks add up their own counts and send one row for each n-gram number, so the shuffle does not grow with the
+    texts' length.
     """
-    trusted = hash_sample(
-        labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-        .where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)),
-        "doc_id", s.trusted_texts).select("doc_id", F.lit(True).alias("trusted"))
-    size = 1 << s.bits
+    size = 1 << bits
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        raw, good = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+        found = np.zeros(size, dtype=np.int64)
         for rows in batches:
-            at, flags = 0, rows["trusted"].to_numpy(dtype=bool)
             for block in text_blocks(rows["text"]):
-                ids, owner = quality_features(block, s.bits)
-                raw += np.bincount(ids, minlength=size)
-                good += np.bincount(ids[flags[at:at + len(block)][owner]], minlength=size)
-                at += len(block)
-        seen = np.flatnonzero(raw)
-        yield pd.DataFrame({"ngram": seen, "raw": raw[seen], "good": good[seen]})
-
-    flagged = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left").select(
-        F.coalesce("trusted", F.lit(False)).alias("trusted"), "text")
-    sums = (
-        flagged.mapInPandas(count, "ngram long, raw long, good long")
-        .groupBy("ngram").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
+                found += np.bincount(quality_features(block, bits)[0], minlength=size)
+        seen = np.flatnonzero(found)
+        yield pd.DataFrame({"ngram": seen, "n": found[seen]})
+
+    sums = texts.select("text").mapInPandas(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(size)
+    total[sums["ngram"]] = sums["n"]
+    return total
+
+
+def fit(docs: DataFrame, labels: DataFrame, s: Settings = Settings()) -> np.ndarray:
+    """Log ratio of the trusted to the raw multinomial for each hashed n-gram.
+
+    Every text counts in the raw one, and every text labelled good and not toxic in the trusted one. Without trusted
+    texts all ratios are 0.
+    """
+    trusted = (
+        labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+        .where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id")
     )
-    raw, good = np.ones(size), np.zeros(size)
-    raw[sums["ngram"]] += sums["raw"]
-    good[sums["ngram"]] = sums["good"]
+    key = F.col("doc_id").cast("long")
+    good = count_ngrams(maybe_among(docs.select("doc_id", "text"), key, trusted, key).join(trusted, "doc_id"), s.bits)
+    raw = 1 + count_ngrams(docs, s.bits)
     raw /= raw.sum()
     return np.log((good + s.prior * raw) / (good.sum() + s.prior) / raw).astype(np.float32)
 

@@ -48,11 +48,9 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of near-equal bytes; 16 bytes stand for a row's other columns."""
-    rows = _table(spark, folder, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return sharding.shard_rows(rows, "size", 40).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long")
+    return sharding.shard_rows(_table(spark, folder, "documents"), size, 40).select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

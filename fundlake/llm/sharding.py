@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.llm.storage import materialize
@@ -69,29 +69,30 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
     return [s.splitter for s in searches]
 
 
-def shard_rows(rows: DataFrame, size: str, shards: int = 40, tolerance: float = 0.001,
+def shard_rows(rows: DataFrame, size: Column, shards: int = 40, tolerance: float = 0.001,
                rows_per_cell: int = 250_000) -> DataFrame:
     """`rows` with `shard` and `slot`, the row's place in its shard (gapless from 0).
 
-    Shards hold the same sum of column `size`, to within `tolerance` of a shard or one row. The order is
-    that of a hash of the whole row; equal rows are told apart by their place in the input, so a boundary
-    can also fall between copies. An input column called shard, slot, _key, _size or _cell is replaced.
+    Shards hold the same sum of `size`, a column of `rows`, to within `tolerance` of a shard or one row; null counts as 0.
+    The order is that of a hash of the whole row. Equal rows are told apart by their place in the input, so a boundary
+    can also fall between copies. Whole rows are exchanged, once. Input columns called shard or slot are replaced.
     """
-    columns = [c for c in rows.columns if c not in ("shard", "slot", "_key", "_size", "_cell")]
+    columns = [c for c in rows.columns if c not in ("shard", "slot")]
     content = F.shiftrightunsigned(F.xxhash64(*columns), 24)
     place = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 41)
-    keyed = materialize(rows.select(*columns, F.shiftleft(content, 23).bitwiseOR(place).alias("_key"),
-                                    F.col(size).cast("long").alias("_size")), "shards")
+    keyed = materialize(rows.select(F.struct(*columns).alias("row"), F.shiftleft(content, 23).bitwiseOR(place).alias("_key"),
+                                    F.coalesce(size.cast("long"), F.lit(0)).alias("_size")), "shards")
     splitters = find_splitters(keyed, shards, tolerance)
     starts = F.array(*[F.lit(min(x, (1 << KEY_BITS) - 1)).cast("long") for x in splitters]) if splitters else None
     shard = F.size(F.filter(starts, lambda x: x <= F.col("_key"))) if splitters else F.lit(0)
-    # Slots are counted in cells of bounded size, so that no task sorts a whole shard.
-    bits = min(20, max(0, (keyed.count() // rows_per_cell).bit_length()))
-    placed = keyed.withColumn("shard", shard.cast("int")).withColumn("_cell", F.shiftrightunsigned("_key", KEY_BITS - bits))
+    # Slots are counted in cells of bounded size, so that no task sorts a whole shard. Copies of a row lie close
+    # together by key, so cells are dealt by its hash.
+    cells = 1 << min(20, max(0, (keyed.count() // (shards * rows_per_cell)).bit_length()))
+    placed = keyed.withColumn("shard", shard.cast("int")).withColumn("_cell", F.pmod(F.xxhash64("_key"), F.lit(cells)))
     before = placed.groupBy("shard", "_cell").agg(F.count("*").alias("_n")).select(
         "shard", "_cell",
         (F.sum("_n").over(Window.partitionBy("shard").orderBy("_cell")) - F.col("_n")).alias("_before"))
     number = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_key"))
-    # At most 2**20 cells and one more for each shard: a few megabytes.
+    # One row for each cell of about `rows_per_cell` rows: a few megabytes even for the largest tables.
     return placed.withColumn("_number", number).join(F.broadcast(before), ["shard", "_cell"]).select(
-        *columns, "shard", (F.col("_before") + F.col("_number") - 1).alias("slot"))
+        "row.*", "shard", (F.col("_before") + F.col("_number") - 1).alias("slot"))

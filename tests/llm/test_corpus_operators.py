@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundlake.llm import (byte_bpe, chat_perspectives, embedding_duplicates, language_id, language_model, near_duplicates,
@@ -60,6 +61,20 @@ def test_quality_rules_count_words_and_repeats(docs, labels):
     assert found[0].kept and not found[60].kept
 
 
+def test_every_trusted_text_counts(spark, docs, labels):
+    """The trusted counts are those of all texts labelled good, made here one by one."""
+    s, texts = quality_rules.Settings(prior=1.0), _texts()
+    good, raw = np.zeros(1 << s.bits), np.ones(1 << s.bits)
+    trusted = {r.doc_id for r in labels.collect() if r.quality == 1 and r.doc_id is not None and r.doc_id != 5} | {5}
+    for i, text in [*enumerate(texts), (0, texts[0]), (None, "no id")]:
+        ids = quality_rules.quality_features([(text or "").encode()], s.bits)[0]
+        np.add.at(raw, ids, 1)
+        if i in trusted:
+            np.add.at(good, ids, 1)
+    raw /= raw.sum()
+    assert np.allclose(quality_rules.fit(docs, labels, s), np.log((good + raw) / (good.sum() + 1) / raw), atol=1e-4)
+
+
 def test_languages(docs):
     found = {r.doc_id: r for r in language_id.identify(docs).collect()}
     assert all(found[i].lang_pred == ("xx" if 60 <= i < 90 else "yy") for i in range(90))
@@ -148,13 +163,17 @@ def test_near_duplicates_are_found_across_parts_of_a_large_family(spark):
 
 
 def test_shards_have_gapless_slots_and_even_bytes(docs, spark):
-    rows = docs.selectExpr("doc_id", "coalesce(octet_length(text), 0) + 16 size")
-    found = sharding.shard_rows(rows, "size", 4).collect()
-    assert len(found) == docs.count()
+    clashing = docs.withColumns({c: F.lit(5) for c in ("_key", "_size", "_cell", "_before", "_number", "row", "slot")})
+    size = F.octet_length("text") + 16
+    found = sharding.shard_rows(clashing, size, 4).collect()
+    assert sorted((tuple(r)[:7], r._before, r._number) for r in found if r.doc_id is not None) == sorted(
+        (tuple(r)[:7], 5, 5) for r in clashing.drop("shard").collect() if r.doc_id is not None)
+    held = [sum(len((r.text or "").encode()) + 16 for r in found if r.shard == k) for k in range(4)]
+    assert max(held) - min(held) <= 2 * max(len((r.text or "").encode()) + 16 for r in found)
     for k in range(4):
         assert sorted(r.slot for r in found if r.shard == k) == list(range(sum(r.shard == k for r in found)))
     copies = spark.range(10_000).selectExpr("1L doc_id", "100L size")  # one row repeated
-    counts = [r["count"] for r in sharding.shard_rows(copies, "size", 4).groupBy("shard").count().collect()]
+    counts = [r["count"] for r in sharding.shard_rows(copies, F.col("size"), 4, rows_per_cell=100).groupBy("shard").count().collect()]
     assert len(counts) == 4 and max(counts) - min(counts) <= 10
 
 
@@ -190,7 +209,7 @@ def test_empty_tables(spark):
         quality_classifier.score_documents(docs, labels), quality_rules.judge_documents(docs, labels), language_id.identify(docs),
         language_model.score_documents(docs), byte_bpe.encode_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")),
         packing.pack_documents(docs, os.path.join(folder, "word_bpe_49k.json")), near_duplicates.near_duplicate_classes(docs),
-        sharding.shard_rows(docs.selectExpr("doc_id", "1L size"), "size"),
+        sharding.shard_rows(docs, F.lit(1)),
         chat_perspectives.render_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
         embedding_duplicates.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")),
     ):
