@@ -70,7 +70,7 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
 
 
 def shard_rows(rows: DataFrame, size: Column, shards: int = 40, tolerance: float = 0.001,
-               rows_per_cell: int = 250_000) -> DataFrame:
+               rows_per_cell: int = 50_000) -> DataFrame:
     """`rows` with `shard` and `slot`, the row's place in its shard (gapless from 0).
 
     Shards hold the same sum of `size`, a column of `rows`, to within `tolerance` of a shard or one row; null counts as 0.
