@@ -127,6 +127,15 @@ def test_fundamentals_gate_and_coverage(spark, folder):
                    ("BBBB4", "no_capital"), ("DELT3", "no_capital")}
 
 
+def test_run_metrics(spark, folder):
+    got = {(r.stage, r.metric): r.n for r in jobs.run_metrics(spark, folder).collect()}
+    income = {("income", f"{y}_{m}"): 0 for y in range(2021, 2026) for m in ("con_code", "con_description", "ind")}
+    assert got == income | {
+        ("quotes", "stocks_kept"): 10, ("quotes", "stocks_discarded"): 0, ("quotes", "funds_kept"): 0, ("quotes", "funds_discarded"): 0,
+        ("resolution", "listing"): 3, ("resolution", "alias"): 2, ("resolution", "name"): 4, ("capital", "companies"): 3,
+        ("income", "2025_con_code"): 2, ("income", "2025_con_description"): 1, ("income", "2025_ind"): 2}
+
+
 def test_whole_words_option(spark, folder):
     got = {r.ticker: (r.cnpj, r.method) for r in jobs.ticker_company_map(spark, folder, whole_words=True).collect()}
     assert got["SAFI3"] == ("K10", "token_name")
