@@ -14,13 +14,16 @@ from fundlake.functions.text import fold
 from fundlake.operators import analytics as AN
 from fundlake.operators import backtest as B
 from fundlake.operators import capital as C
+from fundlake.operators import companies as CO
 from fundlake.operators import graph as G
 from fundlake.operators import income as I
+from fundlake.operators import indices as IX
 from fundlake.operators import layouts as LY
 from fundlake.operators import listings as L
 from fundlake.operators import name_model as NM
 from fundlake.operators import quotes as Q
 from fundlake.operators import resolution as R
+from fundlake.operators import statements as ST
 from fundlake.operators import typos as TY
 from fundlake.operators import valuation as V
 from fundlake.plans import daily as D
@@ -162,15 +165,41 @@ def net_income_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def income_history_backfill(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Net income for every closed archive year on record (not only the last five)."""
-    t = Landed(spark, folder)
-    files = I.statement_files(t.archive_members).where(F.col("year") < as_of_year)
-    return I.net_income(I.scaled_lines(t.statement_lines, files))
+    return I.net_income(_filed_lines(spark, folder, as_of_year))
 
 
 def restated_statements(spark: SparkSession, folder: str) -> DataFrame:
     return I.restated_statements(AnnualPlan(spark, folder, staging=False).scaled_lines)
 
 
+def _filed_lines(spark: SparkSession, folder: str, as_of_year: int, periods: tuple[str, ...] = (I.CURRENT_PERIOD,)) -> DataFrame:
+    """Scaled lines of every closed year on record."""
+    t = Landed(spark, folder)
+    return I.scaled_lines(t.statement_lines, I.statement_files(t.archive_members).where(F.col("year") < as_of_year), periods)
+
+
+def revenue_by_year(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Revenue, growth and net margin of every company and closed year."""
+    return ST.revenue_by_year(_filed_lines(spark, folder, as_of_year))
+
+
+def prior_year_restatements(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Net income as the next year's filing repeats it, beside the figure first filed."""
+    return ST.prior_year_restatements(_filed_lines(spark, folder, as_of_year, (I.CURRENT_PERIOD, I.PRIOR_PERIOD)))
+
+
+def statement_rollup_check(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Whether the accounts of every filed income statement add up to the accounts above them."""
+    return ST.statement_rollup_check(_filed_lines(spark, folder, as_of_year))
+
+
+def company_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One reference record for each company: names, sector, status, tickers, filing years and the tables that hold it."""
+    plan = AnnualPlan(spark, folder)
+    t = plan.t
+    return CO.company_master(t.registry_rows, t.listing_rows, t.statement_lines, t.capital_rows, t.archive_members, plan.ticker_company_map)
+
+
 def duplicate_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
     return I.duplicate_statement_lines(Landed(spark, folder).statement_lines)
 
@@ -382,10 +411,26 @@ def filing_valuation(spark: SparkSession, folder: str) -> DataFrame:
 
 def valuation_history(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Every stock on every capture day, valued from the shares and income filed by then."""
+    return _valuations(AnnualPlan(spark, folder, as_of_year))
+
+
+def _valuations(plan: AnnualPlan) -> DataFrame:
+    year = plan.as_of_year
+    archives = V.landed_archives(plan.t.archive_members, year)
+    return V.valuation_history(plan.stock_quotes, plan.ticker_company_map, capital_by_year(plan.spark, plan.t.folder, year),
+                               income_history_backfill(plan.spark, plan.t.folder, year), archives)
+
+
+def market_indices(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Daily value-weighted price index of the whole market and of each registered sector."""
     plan = AnnualPlan(spark, folder, as_of_year)
-    archives = V.landed_archives(plan.t.archive_members, as_of_year)
-    return V.valuation_history(plan.stock_quotes, plan.ticker_company_map, capital_by_year(spark, folder, as_of_year),
-                               income_history_backfill(spark, folder, as_of_year), archives)
+    valued = plan.staged("valuations", _valuations(plan).select("capture_date", "ticker", "price", "market_cap"))
+    return IX.market_indices(valued, plan.ticker_company_map, V.company_sectors(plan.t.registry_rows))
+
+
+def magic_formula_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stocks ranked on each capture day by cheapness and return on capital together."""
+    return V.magic_formula_ranks(Q.kind_rows(Landed(spark, folder).screener_pages, Q.STOCKS))
 
 
 def sector_peers(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import dot_decimal
@@ -37,8 +37,9 @@ DESCRIPTION_RULE_PHRASES = ("lucro liquido", "prejuizo liquido", "lucro/prejuizo
 # Reporting scale of amounts: multiplier to whole reais; anything else counts as thousands.
 SCALE_MULTIPLIERS = {"MIL": 1000.0, "UNIDADE": 1.0}
 DEFAULT_MULTIPLIER = 1000.0
-# Current-period marker of ORDEM_EXERC, compared after strip and upper-casing.
+# Period markers of ORDEM_EXERC, compared after strip and upper-casing: the year filed, and the year before repeated beside it.
 CURRENT_PERIOD = "ÚLTIMO"
+PRIOR_PERIOD = "PENÚLTIMO"
 
 
 def closed_years(as_of_year: int, n: int = 5) -> list[int]:
@@ -69,19 +70,20 @@ def scale_multiplier(col) -> F.Column:
     return out
 
 
-def scaled_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Current-period lines with cleaned keys and amounts in whole reais (copies not removed)."""
+def scaled_lines(lines: DataFrame, files: DataFrame, periods: tuple[str, ...] = (CURRENT_PERIOD,)) -> DataFrame:
+    """The lines of `periods` with cleaned keys and amounts in whole reais (copies not removed)."""
     period = F.upper(pystrip(F.col("ordem_exerc")))
     mult = F.coalesce(scale_multiplier(F.col("escala_moeda")), F.lit(DEFAULT_MULTIPLIER))
     # The file list has one row per chosen archive member, however many rows the files hold: safe to broadcast.
     return (
         lines.where(in_files(files))
         .join(F.broadcast(files), "source_file")
-        .where(period == CURRENT_PERIOD)
+        .where(period.isin(*periods))
         .select(
             "source_file", "row_no", pystrip(F.col("cnpj_cia")).alias("cnpj"), "year", "scope",
             pystrip(F.col("cd_conta")).alias("code"), fold(F.col("ds_conta")).alias("description"),
             (dot_decimal(F.col("vl_conta")) * mult).alias("amount"), pystrip(F.col("versao")).alias("versao"),
+            period.alias("period"),
         )
     )
 
@@ -97,33 +99,53 @@ def _any_contains(col, words) -> F.Column:
     return col.rlike("|".join(map(re.escape, words)))
 
 
-def net_income(scaled: DataFrame) -> DataFrame:
-    """(cnpj, year, value, scope, rule): one net income per company and year with a value."""
-    code, desc, amount = F.col("code"), F.col("description"), F.col("amount")
-    code_rule = code.isin(*NET_INCOME_CODES) & _any_contains(desc, CODE_RULE_WORDS) & amount.isNotNull()
-    desc_rule = code.startswith("3.") & _any_contains(desc, DESCRIPTION_RULE_PHRASES)
+def _income_rules() -> tuple[Column, Column]:
+    """Whether a scaled line can give net income by its code, and by its description."""
+    code, desc = F.col("code"), F.col("description")
+    by_code = code.isin(*NET_INCOME_CODES) & _any_contains(desc, CODE_RULE_WORDS) & F.col("amount").isNotNull()
+    return by_code, code.startswith("3.") & _any_contains(desc, DESCRIPTION_RULE_PHRASES)
+
+
+def may_be_income() -> Column:
+    """Whether a scaled line can give net income by any rule."""
+    by_code, by_description = _income_rules()
+    return by_code | by_description
+
+
+def income_picks() -> list[Column]:
+    """Aggregates of scaled lines that `picked_income` chooses from: the best line for each scope and rule."""
+    by_code, by_description = _income_rules()
+    code, amount = F.col("code"), F.col("amount")
     depth = F.length(code) - F.length(F.replace(code, F.lit("."), F.lit("")))
     desc_order = F.struct(depth.alias("d"), code.alias("c"), F.col("row_no").alias("r"))
-
     aggs = []
     for scope in ("con", "ind"):
         in_scope = F.col("scope") == scope
         aggs += [
-            F.max_by(F.when(in_scope & code_rule, amount), F.when(in_scope & code_rule, F.col("row_no"))).alias(f"{scope}_code"),
-            F.max_by(F.when(in_scope & desc_rule, amount), F.when(in_scope & desc_rule, desc_order)).alias(f"{scope}_desc"),
+            F.max_by(F.when(in_scope & by_code, amount), F.when(in_scope & by_code, F.col("row_no"))).alias(f"{scope}_code"),
+            F.max_by(F.when(in_scope & by_description, amount), F.when(in_scope & by_description, desc_order)).alias(f"{scope}_desc"),
         ]
-    # Few lines can be net income; only those are grouped.
-    per_year = scaled.where(code_rule | desc_rule).groupBy("cnpj", "year").agg(*aggs)
+    return aggs
+
+
+def picked_income() -> Column:
+    """(value, scope, rule) of the first tier with a value among `income_picks`; null when none has one."""
     tiers = [("con", "code", "con_code"), ("con", "description", "con_desc"),
              ("ind", "code", "ind_code"), ("ind", "description", "ind_desc")]
-    picked = F.coalesce(*[
+    return F.coalesce(*[
         F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("value"), F.lit(s).alias("scope"), F.lit(r).alias("rule")))
         for s, r, c in tiers
     ])
+
+
+def net_income(scaled: DataFrame, *keys: str) -> DataFrame:
+    """(cnpj, year, value, scope, rule): one net income per company and year with a value, and per further `keys`."""
+    # Few lines can be net income; only those are grouped.
+    per_year = scaled.where(may_be_income()).groupBy("cnpj", "year", *keys).agg(*income_picks())
     return (
-        per_year.select("cnpj", "year", picked.alias("p"))
+        per_year.select("cnpj", "year", *keys, picked_income().alias("p"))
         .where(F.col("p").isNotNull())
-        .select("cnpj", F.col("year").cast("int").alias("year"), "p.value", "p.scope", "p.rule")
+        .select("cnpj", F.col("year").cast("int").alias("year"), *keys, "p.value", "p.scope", "p.rule")
     )
 
 
@@ -160,8 +182,8 @@ def duplicate_statement_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_period_lines_sql(years: str) -> str:
-    """Reference SQL (DuckDB): distinct current-period lines of the statement files whose archive year
+def current_period_lines_sql(years: str, period: str = CURRENT_PERIOD) -> str:
+    """Reference SQL (DuckDB): distinct lines of `period` of the statement files whose archive year
     `f.year` meets the predicate `years`; keys trimmed, description folded, amount and scale still text."""
     return r"""
 WITH files AS (
@@ -184,9 +206,9 @@ WITH files AS (
          upper(regexp_replace(ordem_exerc, '^\s+|\s+$', '', 'g')) AS period,
          regexp_replace(versao, '^\s+|\s+$', '', 'g') AS versao
   FROM l JOIN files f USING (source_file)
-  WHERE """ + years + r"""
+  WHERE """ + years + rf"""
 )
-SELECT * FROM t WHERE period = 'ÚLTIMO'
+SELECT * FROM t WHERE period = '{period}'
 """
 
 

@@ -51,14 +51,17 @@ def kind_rows(pages: DataFrame, kind: str) -> DataFrame:
     return table_rows(pages.where(F.col("kind") == kind).select("page_id", "capture_date", "fetched_at", "html"))
 
 
-def typed_rows(rows: DataFrame, kind: str) -> DataFrame:
-    """`kind_rows` with a ticker, its numbers typed, before any other filter; a missing header gives null."""
-    return typed_cells(rows, kind).where(F.coalesce(F.col("ticker"), F.lit("")) != "")
+def typed_rows(rows: DataFrame, kind: str, further: dict[str, str] | None = None) -> DataFrame:
+    """`kind_rows` with a ticker, its numbers typed, before any other filter; a missing header gives null.
+
+    `further` names more number columns by their folded headers.
+    """
+    return typed_cells(rows, kind, further).where(F.coalesce(F.col("ticker"), F.lit("")) != "")
 
 
-def typed_cells(rows: DataFrame, kind: str) -> DataFrame:
+def typed_cells(rows: DataFrame, kind: str, further: dict[str, str] | None = None) -> DataFrame:
     """`kind_rows` as typed columns, rows without a ticker included."""
-    columns = STOCK_COLUMNS if kind == STOCKS else FUND_COLUMNS
+    columns = (STOCK_COLUMNS if kind == STOCKS else FUND_COLUMNS) | (further or {})
     def cell(header):
         return F.try_element_at(F.col("cells"), F.lit(header))
 

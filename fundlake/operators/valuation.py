@@ -1,14 +1,17 @@
-"""Valuations from filings: over time with what was known then, and beside the medians of a sector."""
+"""Valuations: over time from the filings known then, beside the medians of a sector, and by price and return on capital."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import pystrip
-from fundlake.operators.quotes import utc_date
+from fundlake.operators.quotes import STOCKS, last_tradable_rows, typed_rows, utc_date
 from fundlake.sources.archives import archive_year
 
+# Folded screener header -> column of the two figures that the magic formula ranks.
+MAGIC_FORMULA_COLUMNS = {"ev/ebit": "ev_ebit", "roic": "roic"}
+
 
 def landed_archives(members: DataFrame, before_year: int) -> Column:
     """An array of (year, landed): each statement archive before `before_year`, and the UTC day its last member landed.
@@ -72,3 +75,15 @@ def sector_peers(latest_stocks: DataFrame, companies: DataFrame, sectors: DataFr
     gap = lambda c: (positive(c) / F.col(f"sector_{c}") - 1).alias(f"{c}_gap")
     return stocks.join(medians, "sector").select(
         "ticker", "sector", "n_stocks", "pe", "sector_pe", gap("pe"), "pb", "sector_pb", gap("pb"), "dividend_yield", "sector_yield")
+
+
+def magic_formula_ranks(rows: DataFrame) -> DataFrame:
+    """Stocks ranked on each capture day by cheapness and return on capital together, from the rows of the stock pages.
+
+    A stock takes part with positive enterprise value to operating profit and any return on capital. Equal values share a
+    rank and leave the next ones out. A capture day holds one row for each listed stock, so its ranking fits one task.
+    """
+    quotes = last_tradable_rows(typed_rows(rows, STOCKS, MAGIC_FORMULA_COLUMNS)).where((F.col("ev_ebit") > 0) & F.col("roic").isNotNull())
+    rank = lambda *order: F.rank().over(Window.partitionBy("capture_date").orderBy(*order)).cast("long")
+    ranked = quotes.select("capture_date", "ticker", "ev_ebit", "roic", rank("ev_ebit").alias("value_rank"), rank(F.desc("roic")).alias("quality_rank"))
+    return ranked.withColumn("total_rank", rank(F.col("value_rank") + F.col("quality_rank")))

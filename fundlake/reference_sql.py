@@ -9,6 +9,7 @@ from fundlake.operators.income import (
 )
 from fundlake.operators.graph import ALIAS_CLOSURE_SQL, ISSUER_COMPONENTS_SQL
 from fundlake.operators.capital import CAPITAL_ANOMALIES_SQL, CAPITAL_BY_YEAR_SQL, COMPANY_CURRENCY_SCALE_SQL, SHARE_CAPITAL_SQL
+from fundlake.operators.statements import PRIOR_YEAR_RESTATEMENTS_SQL, REVENUE_BY_YEAR_SQL, STATEMENT_ROLLUP_CHECK_SQL
 from fundlake.operators.listings import LISTING_CHANGES_SQL, MERGED_LISTINGS_SQL, TICKER_ALIAS_OUTCOMES_SQL
 from fundlake.functions.text import TEXT_FOLDING_SQL
 from fundlake.sources.archives import ARCHIVE_MEMBER_CHOICE_SQL
@@ -32,6 +33,9 @@ REFERENCE_SQL = {
     "net_income_by_year": NET_INCOME_BY_YEAR_SQL,
     "income_history_backfill": INCOME_HISTORY_BACKFILL_SQL,
     "restated_statements": RESTATED_STATEMENTS_SQL,
+    "revenue_by_year": REVENUE_BY_YEAR_SQL,
+    "prior_year_restatements": PRIOR_YEAR_RESTATEMENTS_SQL,
+    "statement_rollup_check": STATEMENT_ROLLUP_CHECK_SQL,
     "duplicate_statement_lines": DUPLICATE_STATEMENT_LINES_SQL,
     "income_yoy_change": INCOME_YOY_CHANGE_SQL,
     "earnings_growth_5y": EARNINGS_GROWTH_5Y_SQL,

@@ -12,7 +12,8 @@ from fundlake.sources.tables import PROJECT_TABLES
 
 def norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        # Sums of large amounts differ in their last bits with the order of the terms.
+        return "nan" if math.isnan(v) else float(f"{round(v, 6):.14g}")
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:
