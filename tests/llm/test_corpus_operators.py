@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundlake.llm import (byte_bpe, chat_perspectives, embedding_duplicates, language_id, language_model, near_duplicates,
-                          packing, quality_classifier, quality_rules, sharding)
+from fundlake.llm import (byte_bpe, chat_perspectives, embedding_duplicates, language_id, language_model,
+                          near_duplicates, packing, quality_classifier, quality_rules, sharding, small_world)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, shard int, text_key string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -202,6 +202,15 @@ def test_embedding_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(100, 105))
 
 
+def test_searches_widen_until_they_find_unlinked_neighbours():
+    """Vectors far apart have no links, so only their nearest neighbours can show what a search misses."""
+    vectors = embedding_duplicates.unit_vectors(list(np.random.default_rng(4).normal(size=(600, 24))))
+    graph, narrow = small_world.build(vectors), embedding_duplicates.Settings(width=2, audited=50)
+    assert np.triu(vectors @ vectors.T, 1).max() < narrow.cosine
+    links, recalled, wanted = embedding_duplicates.find_links(graph, vectors, narrow)
+    assert (links == np.eye(600, dtype=bool)).all() and wanted == 500 and recalled >= 450
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], DOCS), spark.createDataFrame([], LABELS)
     folder = os.environ["TOKENIZER_DIR"]
