@@ -5,6 +5,9 @@ place is then a pair of numbers, its prefix's node and its suffix's node. Two wo
 exactly if such pairs meet once a letter is skipped: in both words for a replaced letter, in the longer one
 for an inserted or deleted letter. Words that share a pair differ in one letter at one place, so no group
 holds more words than the alphabet has letters, plus one.
+
+Every table here grows with the vocabulary. As Parquet files they are a fraction of their size in memory, so joins ask
+for a merge: a broadcast, chosen by file size, would gather them on the driver.
 """
 
 from __future__ import annotations
@@ -63,7 +66,7 @@ def trie_nodes(words: DataFrame) -> DataFrame:
     inner = parts.where("text <> ''")
     shared = inner.groupBy("forward", "text").agg(F.count("*").alias("words")).where("words > 1")
     numbered = materialize(shared.select("forward", "text", F.monotonically_increasing_id().alias("node")), "trie_nodes")
-    found = inner.join(numbered, ["forward", "text"]).select("id", "forward", "at", "node").unionByName(
+    found = inner.join(numbered.hint("merge"), ["forward", "text"]).select("id", "forward", "at", "node").unionByName(
         parts.where("text = ''").select("id", "forward", "at", F.lit(-1).cast("long").alias("node")))
     nodes = lambda side: F.map_from_entries(F.collect_list(F.when(side, F.struct("at", "node"))))  # one entry for each letter of one word
     return found.groupBy("id").agg(nodes(F.col("forward")).alias("prefixes"), nodes(~F.col("forward")).alias("suffixes"))
@@ -74,7 +77,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     `words` has (id, word, n), with ids in the order of the words.
     """
-    letters = words.select("id", "n", "word").join(trie_nodes(words), "id")
+    letters = words.select("id", "n", "word").join(trie_nodes(words).hint("merge"), "id")
     # A letter dropped from a row of equal ones gives the same word wherever it stood; only the first one counts.
     first = (F.col("at") == 0) | (F.substring("word", F.col("at") + 1, F.lit(1)) != F.substring("word", F.col("at"), F.lit(1)))
     cuts = letters.select("*", F.explode(F.map_keys("prefixes")).alias("at"))
@@ -106,7 +109,7 @@ def follow(links: DataFrame) -> DataFrame:
     ends = materialize(links.select("id", F.col("to").alias("last")), "chains")
     while True:
         further = ends.select(F.col("id").alias("last"), F.col("last").alias("beyond"))
-        ends = materialize(ends.join(further, "last", "left").select(
+        ends = materialize(ends.join(further.hint("merge"), "last", "left").select(
             "id", F.coalesce("beyond", "last").alias("last"), F.col("beyond").isNotNull().alias("moved")), "chains")
         if ends.where("moved").isEmpty():
             return ends.select("id", "last")
@@ -121,14 +124,14 @@ def group_variants(words: DataFrame, times: float = 2) -> DataFrame:
     """
     counted = materialize(words, "words")
     numbered = materialize(counted.orderBy("word").select(F.monotonically_increasing_id().alias("id"), "word", "n"), "numbered_words")
-    near = numbered.join(near_words(numbered), "id", "left")
+    near = numbered.join(near_words(numbered).hint("merge"), "id", "left")
     formed = F.col("best.n") >= times * F.col("n")
     near = materialize(near.select(
         "id", "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(formed, -F.col("best.rest")).alias("form_id"), F.when(formed, F.col("best.n")).alias("form_n")), "near_words")
     roots = follow(near.where(F.col("form_id").isNotNull()).select("id", F.col("form_id").alias("to")))
-    forms, ends = (numbered.select(F.col("id").alias(f"{x}_id"), F.col("word").alias(x)) for x in ("form", "root"))
+    forms, ends = (numbered.select(F.col("id").alias(f"{x}_id"), F.col("word").alias(x)).hint("merge") for x in ("form", "root"))
     return (
-        near.join(roots.withColumnRenamed("last", "root_id"), "id", "left").join(forms, "form_id", "left").join(ends, "root_id", "left")
+        near.join(roots.withColumnRenamed("last", "root_id").hint("merge"), "id", "left").join(forms, "form_id", "left").join(ends, "root_id", "left")
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
     )

@@ -57,3 +57,10 @@ def test_variants_match_all_pairs(spark):
 def test_no_words(spark):
     assert SV.group_variants(SV.count_words(spark.createDataFrame([], SCHEMA))).count() == 0
     assert SV.group_variants(SV.count_words(spark.createDataFrame([(None, None, None, None, None)], SCHEMA))).count() == 0
+
+
+def test_no_vocabulary_is_broadcast(spark, capfd):
+    words = spark.createDataFrame([("house", 9), ("hause", 3), ("horse", 4)], "word string, n long")
+    for df in (SV.group_variants(words), SV.near_words(words.selectExpr("n AS id", "word", "n"))):
+        df.explain()
+        assert "Broadcast" not in capfd.readouterr().out
