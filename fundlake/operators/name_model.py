@@ -74,10 +74,11 @@ def candidate_pairs(names: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def training_pairs(named_listed: DataFrame, registry: DataFrame) -> DataFrame:
-    """Candidate pairs of listing-resolved tickers, labelled by the listed company."""
+    """Candidate pairs of listing-resolved tickers, labelled by the listed company; a row without a company id is another one."""
     pairs = candidate_pairs(named_listed.select("ticker", "std_name"), registry)
     truth = named_listed.select("ticker", F.col("cnpj").alias("true_cnpj"))
-    return pairs.join(truth, "ticker").withColumn("label", (F.col("cnpj") == F.col("true_cnpj")).cast("double"))
+    return pairs.join(truth, "ticker").withColumn(
+        "label", F.coalesce((F.col("cnpj") == F.col("true_cnpj")).cast("double"), F.lit(0.0)))
 
 
 def split_by_ticker(df: DataFrame, test_share: int = 20):
@@ -87,18 +88,25 @@ def split_by_ticker(df: DataFrame, test_share: int = 20):
 
 
 def fit(train: DataFrame):
+    """The feature assembler and the fitted model, which is None if there is no pair to learn from."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    return assembler, model.fit(assembler.transform(train))
+    return assembler, None if train.isEmpty() else model.fit(assembler.transform(train))
 
 
 def score(assembler, model, pairs: DataFrame) -> DataFrame:
-    """(ticker, row_no, cnpj, legal_name, score, rank): rank 1 is the best candidate of each ticker."""
-    scored = model.transform(assembler.transform(pairs))
-    out = scored.select("ticker", "row_no", "cnpj", "legal_name",
-                        vector_to_array(F.col("probability"))[1].alias("score"))
-    w = Window.partitionBy("ticker").orderBy(F.col("score").desc(), F.col("row_no"))
-    return out.withColumn("rank", F.row_number().over(w).cast("int"))
+    """(ticker, row_no, cnpj, legal_name, score, rank): rank 1 is the best candidate of each ticker.
+
+    Without a model the scores are null and candidates rank by the words they share with the name.
+    """
+    columns = ["ticker", "row_no", "cnpj", "legal_name"]
+    if model is None:
+        out, best = pairs.select(*columns, F.lit(None).cast("double").alias("score"), "jaccard"), "jaccard"
+    else:
+        scored = model.transform(assembler.transform(pairs))
+        out, best = scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("score")), "score"
+    w = Window.partitionBy("ticker").orderBy(F.col(best).desc(), F.col("row_no"))
+    return out.select(*columns, "score", F.row_number().over(w).cast("int").alias("rank"))
 
 
 def held_out_accuracy(assembler, model, test: DataFrame) -> float:

@@ -35,3 +35,21 @@ def test_every_candidate_of_the_word_rule_is_scored(spark):
                                      "row_no long, cnpj string, legal_name string, trade_name string")
     wanted = spark.createDataFrame([("ABGE3", "ALFA BETA GAMA ENERGIA")], "ticker string, std_name string")
     assert {r.legal_name for r in NM.candidate_pairs(wanted, registry).collect()} == set(names)
+
+
+def test_candidates_are_ranked_without_anything_to_learn_from(spark):
+    # Company names made up for the test.
+    registry = spark.createDataFrame([(1, "1", "BETA ENERGIA", ""), (2, "2", "ALFA BETA", "")],
+                                     "row_no long, cnpj string, legal_name string, trade_name string")
+    named = spark.createDataFrame([("ABET3", "ALFA BETA")], "ticker string, std_name string")
+    listed = spark.createDataFrame([], "ticker string, std_name string, cnpj string")
+    ranked = NM.score(*NM.fit(NM.training_pairs(listed, registry)), NM.candidate_pairs(named, registry)).collect()
+    assert [(r.row_no, r.score) for r in sorted(ranked, key=lambda r: r.rank)][0] == (2, None)
+
+
+def test_a_registry_row_without_company_id_is_no_match(spark):
+    # Company names made up for the test.
+    registry = spark.createDataFrame([(1, "1", "BETA ENERGIA", ""), (2, None, "BETA LOGISTICA", "")],
+                                     "row_no long, cnpj string, legal_name string, trade_name string")
+    listed = spark.createDataFrame([("BETA3", "BETA", "1")], "ticker string, std_name string, cnpj string")
+    assert {r.row_no: r.label for r in NM.training_pairs(listed, registry).collect()} == {1: 1.0, 2: 0.0}
