@@ -4,7 +4,7 @@ import datetime as dt
 from fundlake.operators import quotes as Q
 from fundlake.operators.analytics import capture_completeness, delisting_candidates, page_facts
 from fundlake.sources import feeds as FD
-from fundlake.sources.html import parse_page, screener_table_rows, parse_pages
+from fundlake.sources.html import _TreeBuilder, parse_page, screener_table_rows, parse_pages
 
 STOCK_HEAD = ["Papel", "Cotação", "P/L", "P/VP", "Liq.2meses"]
 GOLDEN_ROWS = [
@@ -144,3 +144,24 @@ def test_completeness_counts_copies_and_empty_pages_once(spark):
                                  (3, "acoes", day, t, "u2", 503, None)])
     (r,) = capture_completeness(page_facts(parse_pages(pages))).collect()
     assert (r.pages, r.urls, r.failed, r.refetched, r.rows, r.tickers, r.late) == (3, 2, 1, 1, 8, 5, 1)
+
+
+def test_plain_rows_are_read_whole(monkeypatch):
+    started = []
+    start = _TreeBuilder.handle_starttag
+    monkeypatch.setattr(_TreeBuilder, "handle_starttag", lambda self, tag, attrs: (started.append(tag), start(self, tag, attrs))[1])
+    rows, _ = parse_page(page(table(["Papel", "Nome"], [[f"AAAA{k}", " A &amp; B "] for k in range(1000)])))
+    assert rows == [{"papel": f"AAAA{k}", "nome": "A & B"} for k in range(1000)]
+    assert len(started) < 1100
+
+
+def test_rows_in_comments_scripts_and_open_attributes():
+    head, row = "<table><tr><th>A</th></tr>", "<tr><td>1</td></tr>"
+    one = [{"a": "1"}]
+    assert parse_page(f"{head}<!-- {row} -->{row}</table>")[0] == one
+    assert parse_page(f"{head}<script>'{row}'</script>{row}</table>")[0] == one
+    assert parse_page(f'{head}<p title="{row}">{row}</table>')[0] == one
+    # The quote opened before the first row ends in the second one.
+    assert parse_page(f'{head}<p title="{row}<tr><td class="x">2</td></tr>{row}</table>')[0] == one
+    # A row that is never closed holds the next one's cell too.
+    assert parse_page(f"{head}<tr><td>0{row}</table>")[0] == one
