@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.operators.analytics import row_ticker
-from fundlake.operators.quotes import FUNDS, STOCKS
+from fundlake.operators.quotes import FUNDS, STOCKS, TICKER_HEADER
 from fundlake.sources.html import parse_pages
 from fundlake.streaming.state import KeyedState, landed_stream, run_available
 
@@ -32,7 +32,7 @@ class DeadlineWatch:
         return self.clock.read().agg(F.max("fetched_at")).first()[0]
 
     def on_pages(self, pages: DataFrame, batch_id: int) -> None:
-        parsed = parse_pages(pages.select("page_id", "kind", "capture_date", "fetched_at", "url", "html"))
+        parsed = parse_pages(pages.select("page_id", "kind", "capture_date", "fetched_at", "url", "html"), ())
         known = self.reports.read().agg(F.max("capture_date")).first()[0] if self.reports.exists() else None
         days = self.urls.merge(parsed.select(
             "capture_date", "kind", "url", F.when(F.col("error").isNull(), F.col("fetched_at")).alias("readable_at")), batch_id)
@@ -82,7 +82,7 @@ def rolling_distinct_tickers(spark: SparkSession, folder: str, root: str, captur
     state = KeyedState(spark, f"{root}/ticker_sketches", ["capture_date", "kind"], "capture_date", combine={"tickers": F.hll_union_agg})
 
     def on_pages(pages: DataFrame, batch_id: int) -> None:
-        rows = parse_pages(pages.select("page_id", "kind", "capture_date", "html"))
+        rows = parse_pages(pages.select("page_id", "kind", "capture_date", "html"), (TICKER_HEADER,))
         state.merge(rows.groupBy("capture_date", "kind").agg(F.hll_sketch_agg(row_ticker(), F.lit(SKETCH_BITS)).alias("tickers")), batch_id)
 
     run_available(landed_stream(spark, folder, "screener_pages", max_files), on_pages, f"{root}/_checkpoints/ticker_sketches")

@@ -1,9 +1,10 @@
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.functions.numbers import br_number, dot_decimal
+from fundlake.functions.numbers import arrow_br_number, br_number, dot_decimal
 from fundlake.functions.text import fold, python_fold, standardize_company_name
 
 
@@ -24,6 +25,12 @@ def test_brazilian_numbers(spark):
         assert value == pytest.approx(want) if want is not None else value is None, raw
 
 
+def test_brazilian_numbers_in_a_worker(spark):
+    texts = ["1.234,56", "8,50%", "-5,00", "1.5", "%5", " 12 ", ",5", "5,", "+7", "-,5%", "5 %", "\x1c3\u2003", "\u200b3", "9" * 400, "0," + "0" * 400 + "1",
+             None, "", "-", "--", "N/A", "%", "1d", "nan", "inf", "1_000", "- 5", "++5", "1e5", "0x1p3", "4,9E-324", "123456789012345678,9"]
+    assert arrow_br_number(pa.array(texts)).to_pylist() == _map(spark, br_number, texts)
+
+
 def test_dot_decimal(spark):
     cases = {"100.5": 100.5, "-7": -7.0, " 3 ": 3.0, "x": None, "": None, "1.234,5": None, "1,5": None, None: None}
     got = _map(spark, dot_decimal, list(cases))

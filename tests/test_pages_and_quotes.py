@@ -165,3 +165,28 @@ def test_rows_in_comments_scripts_and_open_attributes():
     assert parse_page(f'{head}<p title="{row}<tr><td class="x">2</td></tr>{row}</table>')[0] == one
     # A row that is never closed holds the next one's cell too.
     assert parse_page(f"{head}<tr><td>0{row}</table>")[0] == one
+
+
+def test_runs_of_plain_rows_are_found_at_once(monkeypatch):
+    started = []
+    start = _TreeBuilder.handle_starttag
+    monkeypatch.setattr(_TreeBuilder, "handle_starttag", lambda self, tag, attrs: (started.append(tag), start(self, tag, attrs))[1])
+    odd = "<tr><td>x<br></td><td> y <b> z</b></td></tr>"
+    rows = "".join(f"<tr><td><a> AAAA{k}</a></td>\n<td>{k} <b>&lt; </b>1</td></tr>\n" for k in range(500))
+    found, _ = parse_page(f"<table><tr><th>Papel</th><th>Nome</th></tr>{rows}{odd}{rows}</table>")
+    plain = [{"papel": f"AAAA{k}", "nome": f"{k}<1"} for k in range(500)]
+    assert found == [*plain, {"papel": "x", "nome": "yz"}, *plain]
+    assert len(started) < 15
+
+
+def test_only_the_cells_asked_for_leave_the_worker(spark):
+    day, t = dt.date(2026, 3, 2), dt.datetime(2026, 3, 2, 6, 0)
+    pages = landed_pages(spark, [(1, "acoes", day, t, "u1", 200, page(table(["Papel", "P/L", "P/L", "ROE"], [["A", "1", "2,5", "3"], ["B"]]))),
+                                 (2, "acoes", day, t, "u2", 200, page(table(["Papel"], []))), (3, "acoes", day, t, "u3", 503, None)])
+    rows = lambda *a: [(r.page_id, r.row_pos, r.cells, r.error) for r in parse_pages(pages, *a).orderBy("page_id").collect()]
+    rest = [(2, None, None, None), (3, None, None, "no_html")]
+    assert rows() == [(1, 0, {"papel": "A", "p/l": "2,5", "roe": "3"}, None), *rest]
+    assert rows(["p/l", "absent"]) == [(1, 0, {"p/l": "2,5"}, None), *rest]
+    assert rows([]) == [(1, 0, {}, None), *rest]
+    (row,) = Q.kind_rows(pages, Q.STOCKS, ["papel", "p/l"]).collect()
+    assert (row.cells, row.numbers) == ({"papel": "A", "p/l": "2,5"}, {"papel": None, "p/l": 2.5})
