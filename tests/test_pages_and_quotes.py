@@ -190,3 +190,9 @@ def test_only_the_cells_asked_for_leave_the_worker(spark):
     assert rows([]) == [(1, 0, {}, None), *rest]
     (row,) = Q.kind_rows(pages, Q.STOCKS, ["papel", "p/l"]).collect()
     assert (row.cells, row.numbers) == ({"papel": "A", "p/l": "2,5"}, {"papel": None, "p/l": 2.5})
+
+
+def test_feeds_are_spread_before_they_are_read(spark, sf001):
+    plan = FD.feed_items(spark.read.parquet(f"{sf001}/name_feeds.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "json" in above and "json" not in below
