@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -25,6 +26,8 @@ from fundlake.llm.words import LOWER_CASE, SPACED, fold, hash_words, text_blocks
 HELD_OUT_FOLDS, HELD_OUT = 7, 2
 #: Stands for the end of a text among the words' hashes.
 END = 0
+#: Words are looked up by their first bits, so many at once that the results stay in a processor's cache.
+SLOT_BITS, AT_ONCE = 20, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,11 @@ def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found) if found else np.zeros(0, dtype=np.int64), bounds
 
 
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    """The first bits of signed hashes, counted from the smallest."""
+    return (hashes >> (64 - SLOT_BITS)) + (1 << (SLOT_BITS - 1))
+
+
 @dataclass
 class Vocabulary:
     """The common words' hashes (sorted), counts and network numbers, and the totals over all words."""
@@ -81,9 +89,28 @@ class Vocabulary:
         """(network number, count) of each word; count -1 if the word is not a common one."""
         if not len(self.words):
             return np.full(len(hashes), RARE), np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        hit = self.words[at] == hashes
-        return np.where(hit, self.numbers[at], RARE), np.where(hit, self.counts[at], -1)
+        number, count = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
+        for start in range(0, len(hashes), AT_ONCE):
+            own = slice(start, start + AT_ONCE)
+            at = self._places(hashes[own])
+            hit = self.words[at] == hashes[own]
+            number[own], count[own] = np.where(hit, self.numbers[at], RARE), np.where(hit, self.counts[at], -1)
+        return number, count
+
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash is among the words, if it is one of them: its first bits lead to the few words that share them."""
+        at = self._first[_slot(hashes)]
+        behind = np.flatnonzero(self.words[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[at[behind] < len(self.words) - 1]
+            behind = behind[self.words[at[behind]] < hashes[behind]]
+        return np.minimum(at, len(self.words) - 1)
+
+    @cached_property
+    def _first(self) -> np.ndarray:
+        """For each slot, the place of the first word in it or after it."""
+        return np.minimum(np.searchsorted(_slot(self.words), np.arange(1 << SLOT_BITS)), len(self.words) - 1)
 
     @property
     def rare_total(self) -> int:
@@ -186,8 +213,7 @@ def score_documents(docs: DataFrame, s: Settings = Settings()) -> DataFrame:
         for texts in batches:
             words, at = _tokens(texts)
             number, count = vocabulary.find(words)
-            owner = np.repeat(np.arange(len(texts)), np.diff(at))
-            add = lambda x: np.bincount(owner, x, minlength=len(texts))
+            add = lambda x: np.add.reduceat(x, at[:-1], dtype=np.float64)  # every text has a token, its end
             logs, rare, unknown = np.log10(np.maximum(count, 0) + 1), number == RARE, np.flatnonzero(count < 0)
             edges = np.searchsorted(unknown, at)
             yield pd.DataFrame({

@@ -101,7 +101,7 @@ def hash_words(block: Sequence[bytes], classes: np.ndarray = SPACED,
         starts.append(begin + low)
         for found, table in zip(hashes, maps, strict=True):
             total = np.zeros(len(raw) + 1, dtype=np.uint64)
-            np.cumsum((table[raw].astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(raw)), out=total[1:])
+            np.cumsum((table.astype(np.uint64) + np.uint64(1))[raw] * _power_table(_BASE, len(raw)), out=total[1:])
             found.append(mix((total[end] - total[begin]) * _power_table(_INVERSE, len(raw) + 1)[begin]))
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, dtype=kind)
     bounds = np.zeros(len(block) + 1, dtype=np.int64)

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from fundlake.llm import (byte_bpe, chat_perspectives, embedding_duplicates, language_id, language_model,
                           near_duplicates, packing, quality_classifier, quality_rules, sharding, small_world)
+from fundlake.llm.recurrent_network import RARE, Network
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, shard int, text_key string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -95,6 +96,25 @@ def test_language_model_learns_from_texts_outside_its_first_sample(spark):
     assert all(r.score > 0.9 * r.base_score for r in found)
 
 
+def test_texts_score_the_same_beside_others_and_alone():
+    draw, end = np.random.default_rng(2), 5
+    network = Network.start(end, np.ones(RARE + 1))
+    texts = [np.append(draw.integers(6, RARE + 1, n), end) for n in [*draw.integers(0, 300, 600), 9000]]
+    offsets = np.cumsum([0, *map(len, texts)])
+    together = network.log_likelihoods(np.concatenate(texts), offsets)
+    alone = [network.log_likelihoods(x, np.array([0, len(x)]))[0] for x in texts]
+    np.testing.assert_allclose(together, alone, rtol=1e-5)
+
+
+def test_vocabulary_finds_exactly_its_own_words():
+    draw, low, high = np.random.default_rng(3), -(1 << 63), (1 << 63) - 1
+    words = np.unique([*draw.integers(low, high, 50_000), low, 0, 1, 2, 3, high])
+    found = language_model.Vocabulary(words, np.arange(len(words)), np.arange(len(words)) % 7, 1, 1)
+    others = np.setdiff1d(np.concatenate([words[:-1] + 1, draw.integers(low, high, 50_000)]), words)
+    assert (found.find(words)[1] == np.arange(len(words))).all() and (found.find(words)[0] == np.arange(len(words)) % 7).all()
+    assert (found.find(others)[1] == -1).all() and (found.find(others)[0] == RARE).all()
+
+
 def test_language_model_beats_the_unigram_base_on_prose(docs):
     found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     assert found[110].n_tokens == 1 and found[0].n_tokens == len(_texts()[0].split()) + 1
