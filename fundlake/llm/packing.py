@@ -17,9 +17,10 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from unicodedata import is_normalized, normalize
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
@@ -72,13 +73,17 @@ class WordEncoder:
         suffix = bpe["end_of_word_suffix"]
         pieces = [x.removesuffix(suffix) + self.WORD_END if x.endswith(suffix) else x for x in pieces]
         self.letters = sentencepiece.SentencePieceProcessor(model_proto=to_model([*pieces, self.WORD_END]))
-        self.byte_letters = dict(enumerate(_byte_letters()))
+        self.ends_word = np.array([x.endswith(self.WORD_END) for x in [*pieces, self.WORD_END]])
+        # Words of letters hold no line end, so it can stand for a word's end.
+        self.byte_letters = dict(enumerate(_byte_letters())) | {ord("\n"): self.WORD_END}
         self.packed = [k.to_bytes(ID_BYTES, "little") for k in range(self.model.get_vocab_size(True))]
         self.words: dict[str, bytes] = {"": b""}
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
         """(word, marks at its end); marks are tokens of their own after what the tokenizer sees as a letter."""
+        if word.isascii() and word.isalpha():
+            return word.lower(), ""
         stem = word.rstrip(_MARKS)
         last = stem[-1:]
         # Some letters end in a combining mark once normalised or in lower case, which joins the marks after it.
@@ -89,12 +94,17 @@ class WordEncoder:
 
     def _learn_stems(self, stems: set[str]) -> None:
         plain = [x for x in stems if x.isalpha() and x.islower() and (x.isascii() or is_normalized("NFC", x))]
-        mapped = [x.encode().decode("latin-1").translate(self.byte_letters) + self.WORD_END for x in plain]
-        found = list(zip(plain, self.letters.encode(mapped, num_threads=1), strict=True)) if plain else []
-        rest = list(stems.difference(plain))
-        found += [(x, e.ids) for x, e in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False), strict=True)]
-        packed = self.packed.__getitem__
-        self.words.update((x, b"".join(map(packed, ids))) for x, ids in found)
+        if plain:
+            # No piece reaches past a word's end, so all words are merged as one text, which is faster than one by one.
+            text = "\n".join([*plain, ""]).encode().decode("latin-1").translate(self.byte_letters)
+            ids = np.array(self.letters.encode(text), dtype="<u4")
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
+            data = ids.tobytes()
+            self.words.update(zip(plain, [data[a:b] for a, b in pairwise([0, *ends])], strict=True))
+        if rest := list(stems.difference(plain)):
+            packed = self.packed.__getitem__
+            found = self.model.encode_batch_fast(rest, add_special_tokens=False)
+            self.words.update([(x, b"".join(map(packed, e.ids))) for x, e in zip(rest, found, strict=True)])
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of `words`, and of their stems, which are words themselves."""

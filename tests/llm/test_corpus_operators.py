@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import zlib
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -247,3 +249,13 @@ def test_empty_tables(spark):
 
 def test_checksums_are_of_little_endian_ids():
     assert zlib.crc32((1).to_bytes(packing.ID_BYTES, "little")) == zlib.crc32(b"\1\0\0\0")
+
+
+def test_new_words_are_merged_as_one_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, merged = packing.WordEncoder(Path(path).read_text(encoding="utf-8")), []
+    model = encoder.letters
+    encoder.letters = SimpleNamespace(encode=lambda text: merged.append(text) or model.encode(text))
+    text = "Uma palavra, straße łódź überzwölf ação. palavrão 漢字 a zzzqqqxxy слово über"
+    assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert len(merged) == 1
