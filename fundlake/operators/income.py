duplicate_statement_lines: count repeated lines by a digest of their content

Symptom: the query shuffled about twenty times the size of the statement lines it read, and read them twice.
Evidence: over 1,190,137 lines (10.5 MB of files), every text column of every line moved and was sorted in two exchanges, 98 and 120 MB; a second scan and a join only added the row counts.
Fix: the scan reduces a line's texts to a 128-bit digest before anything moves, and the row counts travel with the lines, so the second scan and the join are gone.
Effect: at 1 GB of input CPU 441 -> 269 s, shuffle 2.66 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 1699 -> 801 s, shuffle 16.04 -> 3.40 GB, spill 2.83 -> 0.00 GB, read 0.66 -> 0.63 GB, longest task 52 -> 38 s, peak JVM execution memory of a task 1007 -> 772 MB; with hot keys, at 1 GB of input CPU 422 -> 254 s, shuffle 2.66 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -165,20 +165,19 @@ def duplicate_statement_lines(lines: DataFrame) -> DataFrame:
     """Per statement file: rows, distinct lines, rows landed twice and lines repeating an earlier line.
 
     A repeated line equals an earlier line of the same file in every column but
-    row_no; counting them groups on the full line content, never pairs rows.
+    row_no; counting them groups on a digest of the content, never pairs rows.
     """
-    content = [c for c in lines.columns if c not in ("source_file", "row_no")]
-    distinct_lines = lines.select("source_file", "row_no", *content).dropDuplicates(["source_file", "row_no"])
-    per_content = (
-        distinct_lines.groupBy("source_file", *content)
-        .agg(F.count("*").alias("n"))
+    # Each text stands after its length, so neither nulls nor the border between two columns can be mistaken.
+    texts = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), F.col(c)), F.lit("-"))
+             for c in lines.columns if c not in ("source_file", "row_no")]
+    return (
+        lines.where(F.col("source_file").isNotNull())
+        .select("source_file", "row_no", F.unhex(F.md5(F.concat(*texts))).alias("content"))
+        .groupBy("source_file", "row_no").agg(F.first("content").alias("content"), F.count("*").alias("landed"))
+        .groupBy("source_file", "content").agg(F.count("*").alias("n"), F.sum("landed").alias("landed"))
         .groupBy("source_file")
-        .agg(F.sum(F.col("n") - 1).alias("repeated_lines"), F.sum("n").alias("lines"))
-    )
-    totals = lines.groupBy("source_file").agg(F.count("*").alias("rows"))
-    return totals.join(per_content, "source_file").select(
-        "source_file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("landed_twice"),
-        F.col("repeated_lines").cast("long"),
+        .agg(F.sum("landed").alias("rows"), F.sum("n").alias("lines"), F.sum(F.col("n") - 1).alias("repeated_lines"))
+        .select("source_file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("landed_twice"), "repeated_lines")
     )
 
 

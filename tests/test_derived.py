@@ -3,6 +3,7 @@
 import pytest
 
 from fundlake import jobs
+from fundlake.operators.income import duplicate_statement_lines
 
 
 def test_filing_eps_and_valuation(spark, sf001):
@@ -49,3 +50,16 @@ def test_graham_values(spark, sf001):
             assert r.margin == pytest.approx(r.graham_value / w.price - 1)
         else:
             assert r.graham_value is None and r.margin is None
+
+
+def test_duplicate_statement_lines(spark):
+    # Made-up lines: source_file, row_no, cd_conta, ds_conta.
+    lines = spark.createDataFrame([
+        ("a", 1, "3.01", "Receita"), ("a", 1, "3.01", "Receita"), ("a", 2, "3.01", "Receita"),
+        ("a", 3, None, "x"), ("a", 4, "x", None), ("a", 5, None, "x"), ("a", 6, "", "x"),
+        ("a", 7, "x", "1:y"), ("a", 8, "x1:", "y"), ("a", 9, None, None), ("a", 10, None, None),
+        ("b", 1, "3.01", "Receita"), ("b", None, "3.02", "Custo"), ("b", None, "3.02", "Custo"), (None, 1, "3.01", "Receita"),
+    ], "source_file string, row_no long, cd_conta string, ds_conta string")
+    found = {r.source_file: tuple(r[1:]) for r in duplicate_statement_lines(lines).collect()}
+    assert found == {"a": (11, 10, 1, 3), "b": (3, 2, 1, 0)}
+    assert duplicate_statement_lines(lines.limit(0)).collect() == []

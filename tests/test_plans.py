@@ -27,3 +27,10 @@ def test_statement_scan_is_pruned(spark, sf001):
     text = jobs.net_income_by_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "In(source_file" in text or "source_file IN" in text
     assert "denom_cia" not in text and "st_conta_fixa" not in text
+
+
+def test_duplicate_lines_are_counted_without_moving_their_texts(spark, sf001):
+    text = plan_text(jobs.duplicate_statement_lines(spark, sf001))
+    assert text.count("FileScan") == 1 and "Join" not in text
+    above_the_first_exchange = text[:text.rindex("Exchange")]
+    assert "ds_conta" not in above_the_first_exchange and "denom_cia" not in above_the_first_exchange
