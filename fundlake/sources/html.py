locale_number_typing: bring copies of a page together before the parse, not its rows after it

Symptom: the query shuffled almost five times the size of the screener pages it read.
Evidence: over 10,161 pages (32 MB of files) the HTML moved once for the parse (55 MB); then every parsed row moved again (92 MB) and was sorted twice, only to drop rows of pages that had landed more than once.
Fix: the HTML now moves by page id, so all copies of a page meet in the task that parses it, and that task reads one of them; the second exchange and both sorts are gone. The parse has at most spark.sql.shuffle.partitions tasks here, as the removed exchange had; it streams, so larger partitions hold no more memory.
Effect: at 1 GB of input CPU 739 -> 613 s, shuffle 1.52 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 26 -> 44 s, peak JVM execution memory of a task 319 -> 0 MB; at 6 GB of input CPU 3432 -> 2662 s, shuffle 9.28 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 30 -> 48 s, peak JVM execution memory of a task 352 -> 0 MB; with hot keys, at 1 GB of input CPU 768 -> 613 s, shuffle 1.52 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 27 -> 43 s, peak JVM execution memory of a task 319 -> 0 MB.

@@ -310,7 +310,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame, keep: Collection[str] | None = None, typed: bool = False) -> DataFrame:
+def parse_pages(pages: DataFrame, keep: Collection[str] | None = None, typed: bool = False, placed: bool = False) -> DataFrame:
     """The columns of `pages` except html, with row_pos, cells and error: one row per kept data row.
 
     `cells` holds the texts below the headers in `keep`, or below all of them. The rows are the same either way.
@@ -318,7 +318,8 @@ def parse_pages(pages: DataFrame, keep: Collection[str] | None = None, typed: bo
 
     A page without data rows gives one row with null row_pos and cells, and the reason as `error` when it
     is unreadable. The HTML moves once, into partitions that follow its size; a task parses a page's
-    copies once, but copies that large partitions spread over tasks give their rows again.
+    copies once, but copies that large partitions spread over tasks give their rows again. With `placed`, the
+    pages are parsed in the partitions they are in.
     """
     schema = StructType([f for f in pages.schema.fields if f.name != "html"]
                         + StructType.fromDDL(PARSED_COLUMNS + (", numbers map<string,double>" if typed else "")).fields)
@@ -329,22 +330,27 @@ def parse_pages(pages: DataFrame, keep: Collection[str] | None = None, typed: bo
             for start in range(0, batch.num_rows, PAGES_AT_ONCE):
                 yield _parse_part(batch.slice(start, PAGES_AT_ONCE), seen, keep, typed)
 
-    return pages.hint("rebalance", F.col("page_id")).mapInArrow(parse, schema)
+    return (pages if placed else pages.hint("rebalance", F.col("page_id"))).mapInArrow(parse, schema)
 
 
-def table_rows(pages: DataFrame, keep: Collection[str] | None = None, typed: bool = False) -> DataFrame:
-    """Data rows of the readable pages; see `parse_pages` on copies, `keep` and `typed`."""
-    return parse_pages(pages, keep, typed).where(F.col("row_pos").isNotNull()).drop("error")
+def table_rows(pages: DataFrame, keep: Collection[str] | None = None, typed: bool = False, placed: bool = False) -> DataFrame:
+    """Data rows of the readable pages; see `parse_pages` on copies, `keep`, `typed` and `placed`."""
+    return parse_pages(pages, keep, typed, placed).where(F.col("row_pos").isNotNull()).drop("error")
 
 
-def without_copies(rows: DataFrame) -> DataFrame:
-    """Each page's rows once."""
-    return rows.dropDuplicates(["page_id", "row_pos"])
+def without_copies(table: DataFrame) -> DataFrame:
+    """Each page's rows once, given the parsed rows or, which moves less, the pages that `table_rows` is to parse as `placed`.
+
+    Pages need no comparison: all copies of a page go to one task, and the parse reads the first that a task sees.
+    """
+    if "html" in table.columns:
+        return table.repartition("page_id")
+    return table.dropDuplicates(["page_id", "row_pos"])
 
 
 def screener_table_rows(pages: DataFrame) -> DataFrame:
     """Header-keyed cell text for every data row of every distinct page."""
-    return without_copies(table_rows(pages.select("page_id", "html")))
+    return table_rows(without_copies(pages.select("page_id", "html")), placed=True)
 
 
 def page_headers(pages: DataFrame) -> DataFrame:

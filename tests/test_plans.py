@@ -34,3 +34,10 @@ def test_duplicate_lines_are_counted_without_moving_their_texts(spark, sf001):
     assert text.count("FileScan") == 1 and "Join" not in text
     above_the_first_exchange = text[:text.rindex("Exchange")]
     assert "ds_conta" not in above_the_first_exchange and "denom_cia" not in above_the_first_exchange
+
+
+@pytest.mark.parametrize("name", ["locale_number_typing"])
+def test_pages_move_once_and_their_rows_never(spark, sf001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    assert text.count("Exchange") == 1 and text.index("MapInArrow") < text.index("Exchange")
+    assert "hashpartitioning(page_id" in text and "Sort" not in text
