@@ -84,6 +84,23 @@ def test_golden_stock_quotes(spark):
     assert [(r.page_id, r.error) for r in errors] == [(2, "no_html")]
 
 
+def test_each_page_gives_its_rows_once(spark):
+    def html(*tickers):
+        return page(table(["Papel"], [[t] for t in tickers]))
+
+    day, t = dt.date(2026, 3, 2), dt.datetime(2026, 3, 2, 6, 0)
+    # Made-up landings: pages that came many times, two versions under one id, and pages without rows or without an id.
+    landed = [(1, html("A", "B")), (2, html("C")), (1, html("A", "B")), (3, None), (3, None), (4, html()), (5, html("D")),
+              (5, html("E", "F")), (None, html("G")), (None, html("G"))] + [(6, html("H"))] * 50
+    pages = landed_pages(spark, [(i, "acoes", day, t, "u", 200, h) for i, h in landed]).repartition(7)
+    found = {}
+    for r in screener_table_rows(pages).orderBy("page_id", "row_pos").collect():
+        found.setdefault(r.page_id, []).append((r.row_pos, r.cells["papel"]))
+    assert found.pop(5) in ([(0, "D")], [(0, "E"), (1, "F")])
+    assert found == {1: [(0, "A"), (1, "B")], 2: [(0, "C")], None: [(0, "G")], 6: [(0, "H")]}
+    assert screener_table_rows(pages.limit(0)).collect() == []
+
+
 def test_golden_fund_quotes(spark):
     day = dt.date(2026, 3, 2)
     t = dt.datetime(2026, 3, 2, 6, 0)

@@ -36,7 +36,7 @@ def test_duplicate_lines_are_counted_without_moving_their_texts(spark, sf001):
     assert "ds_conta" not in above_the_first_exchange and "denom_cia" not in above_the_first_exchange
 
 
-@pytest.mark.parametrize("name", ["locale_number_typing"])
+@pytest.mark.parametrize("name", ["screener_table_rows", "locale_number_typing"])
 def test_pages_move_once_and_their_rows_never(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     assert text.count("Exchange") == 1 and text.index("MapInArrow") < text.index("Exchange")
